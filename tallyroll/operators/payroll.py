@@ -155,7 +155,7 @@ def payroll_rows(payable: DataFrame, kept_attendance: DataFrame, processed: Data
     rows = priced_rows(rows, wd, pen, policy)
     rows = (rows.withColumn("days_worked", F.col("days_worked").cast("int"))
                 .withColumn("days_absent", F.col("days_absent").cast("int"))
-                .withColumn("processed_on", F.lit(as_of).cast("timestamp_ntz"))
+                .withColumn("processed_on", timestamp_literal(as_of))
                 .withColumn("payment_status",
                             F.when(attendance_hold("days_worked", "days_absent", policy),
                                    F.lit("On-Hold")).otherwise(F.lit("Pending")))
@@ -166,6 +166,11 @@ def payroll_rows(payable: DataFrame, kept_attendance: DataFrame, processed: Data
                 .select(*LEDGER_COLUMNS))
 
 
+def timestamp_literal(ts: dt.datetime) -> Column:
+    """A zone-free timestamp literal, independent of the session time zone."""
+    return F.lit(ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def processed_keys(*ledgers: DataFrame) -> DataFrame:
     """(employee_id, pay_year, pay_month) of every stored ledger row, any validity."""
     out = None
@@ -197,8 +202,7 @@ def salary_pay_preview(payable: DataFrame, policy: PayrollPolicy = DEFAULT_POLIC
 
 
 def policy_sweep(payable: DataFrame, kept_attendance: DataFrame, processed: DataFrame,
-                 year: int, month: int, as_of: dt.datetime,
-                 settings: Sequence[tuple[int, Decimal]],
+                 year: int, month: int, settings: Sequence[tuple[int, Decimal]],
                  policy: PayrollPolicy = DEFAULT_POLICY) -> DataFrame:
     """Totals of one month's run under alternative working days and penalties.
 
@@ -206,14 +210,6 @@ def policy_sweep(payable: DataFrame, kept_attendance: DataFrame, processed: Data
     with a negative net is reported as rejected with NULL totals and zero counts.
     Nothing is written.
     """
-    base = payroll_rows(payable, kept_attendance, processed, [(year, month)], as_of, policy)
-    # Re-price from the unpriced inputs: recover late minutes and absent days.
-    unpriced = base.select("employee_id", "basic_salary", "gross_salary", "days_worked",
-                           "days_absent", "late_deduction")
-    # Late minutes = late deduction / default penalty; exact because the default
-    # deduction is minutes x penalty with no rounding (penalty has 2 places).
-    del unpriced
-    start, end = month_range(year, month)
     att = period_attendance(kept_attendance, year, month)
     todo = payable.join(processed.where((F.col("pay_year") == year)
                                         & (F.col("pay_month") == month))
@@ -276,10 +272,6 @@ def restatement_diff(ledger: DataFrame, salaries: DataFrame, kept_attendance: Da
                                              "left")
     for c in ("days_worked", "days_absent", "total_late_minutes"):
         rows = rows.withColumn(c, F.coalesce(F.col(c), F.lit(0)))
-    rows = priced_rows(rows.drop("net_salary").join(led.select("payroll_id", "net_salary"),
-                                                    "payroll_id"),
-                       policy.working_days, policy.late_penalty_per_minute, policy,
-                       other_deductions=F.col("_other")) if False else rows
     priced = priced_rows(rows.withColumnRenamed("net_salary", "_stored_net"),
                          policy.working_days, policy.late_penalty_per_minute, policy,
                          other_deductions=F.col("_other"))

@@ -151,3 +151,9 @@ FOREIGN_KEYS: tuple[tuple[str, str, str, str], ...] = (
 )
 
 SECONDS_PER_DAY = 86_400
+
+# A ledger row as the payroll run and the posting load write it: the posting
+# columns plus the derived gross, total deductions and net.
+_LEDGER_TYPES = {f.name: f.dataType for f in SCHEMAS["payroll_records"].fields}
+_LEDGER_TYPES.update(gross_salary=MONEY, total_deductions=MONEY, net_salary=MONEY)
+LEDGER_SCHEMA = T.StructType([_f(c, _LEDGER_TYPES[c]) for c in LEDGER_COLUMNS])
