@@ -81,7 +81,7 @@ def _time_ok(c: str) -> Column:
 
 def attendance_checks(rows: DataFrame, employees: DataFrame) -> DataFrame:
     """Distinct attendance rows with ``rule`` (NULL when valid) and canonical status."""
-    raw = rows.select(*ATTENDANCE_COLUMNS).distinct()
+    raw = rows.select(*ATTENDANCE_COLUMNS).dropDuplicates(["attendance_id"])
     checked = with_known(raw, employees, "employee_id")
     return checked.withColumn(
         "rule",
@@ -146,7 +146,7 @@ def with_ledger_totals(df: DataFrame) -> DataFrame:
 
 def posting_checks(postings: DataFrame, employees: DataFrame) -> DataFrame:
     """Distinct ledger postings with derived totals and ``rule`` (NULL when valid)."""
-    raw = postings.distinct()
+    raw = postings.dropDuplicates(["payroll_id"])
     checked = with_ledger_totals(with_known(raw, employees, "employee_id"))
     return checked.withColumn(
         "rule",

@@ -54,13 +54,20 @@ def staffed(df: DataFrame, employees: DataFrame, departments: DataFrame,
 
 # ---------------------------------------------------------------- views
 
+PAYSLIP_COLUMNS: list[str] = [*LEDGER_COLUMNS, "employee_name", "department_name", "job_title"]
+
+
 def payroll_summary(ledger: DataFrame, employees: DataFrame, departments: DataFrame
                     ) -> DataFrame:
-    """Every ledger row with employee name, current department name and job title."""
+    """Every ledger row with employee name, current department name and job title.
+
+    The rows also carry the employee's ``department_id``, which the department
+    reports group on; :data:`PAYSLIP_COLUMNS` is the published column list.
+    """
     rows = staffed(ledger, employees, departments,
                    ("first_name", "last_name", "job_title"), ("department_name",))
     return rows.select(*LEDGER_COLUMNS, employee_name().alias("employee_name"),
-                       "department_name", "job_title")
+                       "department_name", "job_title", "department_id")
 
 
 def department_salary_summary(summary: DataFrame) -> DataFrame:

@@ -10,7 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyroll.operators.loads import kept_attendance, kept_ledger, valid_salaries
+from tallyroll.operators.loads import (
+    kept_attendance,
+    kept_ledger,
+    leave_request_load,
+    salary_structure_load,
+    valid_salaries,
+)
 from tallyroll.operators.reports import payroll_summary
 from tallyroll.sources import read_table, read_tables
 
@@ -41,3 +47,15 @@ def summary_of(spark: SparkSession, root: str) -> DataFrame:
 
 def valid_salaries_of(spark: SparkSession, root: str) -> DataFrame:
     return valid_salaries(table(spark, root, "salaries"))
+
+
+def kept_leave_of(spark: SparkSession, root: str) -> DataFrame:
+    """Leave requests as the leave load keeps them: valid, canonical, with day counts."""
+    return leave_request_load(table(spark, root, "leave_requests"),
+                              table(spark, root, "employees"))[0]
+
+
+def kept_salaries_of(spark: SparkSession, root: str) -> DataFrame:
+    """Salary structures as the salary load keeps them: one valid row per employee."""
+    return salary_structure_load(table(spark, root, "salaries"),
+                                 table(spark, root, "employees"))[0]

@@ -14,7 +14,7 @@ def _dims(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
 
 
 def payroll_summary(spark: SparkSession, root: str) -> DataFrame:
-    return summary_of(spark, root)
+    return summary_of(spark, root).select(*R.PAYSLIP_COLUMNS)
 
 
 def department_salary_summary(spark: SparkSession, root: str) -> DataFrame:

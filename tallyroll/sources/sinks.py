@@ -41,3 +41,12 @@ def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` holds a readable Parquet table."""
+    try:
+        spark.read.parquet(path).schema
+    except AnalysisException:
+        return False
+    return True

@@ -43,3 +43,16 @@ def default_tax_brackets(spark: SparkSession) -> DataFrame:
                      f"{rate}% band"))
         lower = (upper + 1) if upper is not None else None
     return spark.createDataFrame(rows, SCHEMAS["tax_brackets"])
+
+
+def read_stream(spark: SparkSession, path: str, name: str,
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """A file stream of the Parquet files arriving in ``path``, typed as ``name``.
+
+    The schema is declared (a stream cannot infer it safely); files are taken
+    oldest first, at most ``max_files_per_trigger`` per micro-batch.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    return reader.parquet(path)
