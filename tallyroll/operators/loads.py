@@ -308,3 +308,130 @@ def leave_request_load(leave_requests: DataFrame, employees: DataFrame
 def leave_days_expr() -> Column:
     """Inclusive calendar days from start to end; order is not checked."""
     return (F.datediff("end_date", "start_date") + F.lit(1)).cast("int")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the loaders keep, over the raw tables registered
+# as views under their names. Each constant is a list of common table
+# expressions that the reference SQL of the reports builds on. Money stays in
+# exact decimals; divisions are done on integers so nothing passes through a
+# double.
+
+TRIM_SQL = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+
+KEPT_ATTENDANCE_SQL = f"""
+att_raw AS (
+  SELECT * FROM attendance QUALIFY row_number() OVER (PARTITION BY attendance_id) = 1),
+att_valid AS (
+  SELECT *, CASE lower(trim(status, {TRIM_SQL}))
+      WHEN 'present' THEN 'Present' WHEN 'absent' THEN 'Absent'
+      WHEN 'half-day' THEN 'Half-Day' WHEN 'leave' THEN 'Leave'
+      WHEN 'holiday' THEN 'Holiday' END AS canonical_status
+  FROM att_raw
+  WHERE employee_id IN (SELECT employee_id FROM employees)
+    AND (status IS NULL OR lower(trim(status, {TRIM_SQL}))
+         IN ('present', 'absent', 'half-day', 'leave', 'holiday'))
+    AND (check_in IS NULL OR check_in BETWEEN 0 AND 86399)
+    AND (check_out IS NULL OR check_out BETWEEN 0 AND 86399)),
+kept_attendance AS (
+  SELECT attendance_id, employee_id, attendance_date, check_in, check_out,
+         canonical_status AS status,
+         CAST(CASE WHEN canonical_status = 'Present' AND check_in > 32400
+                   THEN check_in // 60 - 540 ELSE 0 END AS INTEGER) AS late_minutes,
+         recorded_at
+  FROM att_valid
+  QUALIFY row_number() OVER (PARTITION BY employee_id, attendance_date
+                             ORDER BY attendance_id) = 1)"""
+
+KEPT_LEDGER_SQL = f"""
+led_raw AS (
+  SELECT * FROM payroll_records QUALIFY row_number() OVER (PARTITION BY payroll_id) = 1),
+led_totals AS (
+  SELECT *, CAST(basic_salary + total_allowances AS DECIMAL(12,2)) AS gross_salary,
+         CAST(tax_deduction + provident_fund + late_deduction + absence_deduction
+              + other_deductions AS DECIMAL(12,2)) AS total_deductions
+  FROM led_raw),
+led_valid AS (
+  SELECT *, CAST(gross_salary - total_deductions AS DECIMAL(12,2)) AS net_salary
+  FROM led_totals
+  WHERE employee_id IN (SELECT employee_id FROM employees)
+    AND pay_month BETWEEN 1 AND 12 AND pay_year IS NOT NULL AND basic_salary IS NOT NULL
+    AND (payment_status IS NULL OR lower(trim(payment_status, {TRIM_SQL}))
+         IN ('pending', 'paid', 'on-hold'))
+    AND (gross_salary - total_deductions IS NULL OR gross_salary - total_deductions >= 0)),
+kept_ledger AS (
+  SELECT payroll_id, employee_id, pay_month, pay_year, basic_salary, total_allowances,
+         gross_salary, tax_deduction, provident_fund, late_deduction, absence_deduction,
+         other_deductions, total_deductions, net_salary, days_worked, days_absent,
+         processed_on,
+         CASE WHEN days_worked IS NOT NULL AND days_absent IS NOT NULL
+                   AND days_absent > days_worked THEN 'On-Hold'
+              ELSE CASE lower(trim(payment_status, {TRIM_SQL}))
+                     WHEN 'pending' THEN 'Pending' WHEN 'paid' THEN 'Paid'
+                     WHEN 'on-hold' THEN 'On-Hold' END END AS payment_status
+  FROM led_valid
+  QUALIFY row_number() OVER (PARTITION BY employee_id, pay_month, pay_year
+                             ORDER BY payroll_id) = 1)"""
+
+KEPT_SALARIES_SQL = """
+kept_salaries AS (
+  SELECT * FROM salaries
+  WHERE employee_id IN (SELECT employee_id FROM employees)
+    AND basic_salary >= 0 AND effective_date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY salary_id) = 1)"""
+
+KEPT_LEAVE_SQL = f"""
+kept_leave AS (
+  SELECT leave_id, employee_id,
+         CASE lower(trim(leave_type, {TRIM_SQL}))
+           WHEN 'annual' THEN 'Annual' WHEN 'sick' THEN 'Sick'
+           WHEN 'maternity' THEN 'Maternity' WHEN 'paternity' THEN 'Paternity'
+           WHEN 'unpaid' THEN 'Unpaid' END AS leave_type,
+         start_date, end_date, CAST(end_date - start_date + 1 AS INTEGER) AS total_days,
+         CASE lower(trim(status, {TRIM_SQL}))
+           WHEN 'pending' THEN 'Pending' WHEN 'approved' THEN 'Approved'
+           WHEN 'rejected' THEN 'Rejected' END AS status,
+         approved_by, requested_on
+  FROM leave_requests
+  WHERE employee_id IN (SELECT employee_id FROM employees)
+    AND lower(trim(leave_type, {TRIM_SQL}))
+        IN ('annual', 'sick', 'maternity', 'paternity', 'unpaid')
+    AND start_date IS NOT NULL AND end_date IS NOT NULL
+    AND (status IS NULL OR lower(trim(status, {TRIM_SQL}))
+         IN ('pending', 'approved', 'rejected')))"""
+
+ATTENDANCE_BATCH_LOAD_SQL = f"WITH {KEPT_ATTENDANCE_SQL}\nSELECT * FROM kept_attendance"
+PAYROLL_POSTING_LOAD_SQL = f"WITH {KEPT_LEDGER_SQL}\nSELECT * FROM kept_ledger"
+SALARY_STRUCTURE_LOAD_SQL = f"WITH {KEPT_SALARIES_SQL}\nSELECT * FROM kept_salaries"
+LEAVE_REQUEST_LOAD_SQL = f"WITH {KEPT_LEAVE_SQL}\nSELECT * FROM kept_leave"
+
+EMPLOYEE_DIRECTORY_LOAD_SQL = f"""
+WITH kept_departments AS (
+  SELECT * FROM departments d
+  WHERE department_name IS NOT NULL AND length(department_name) <= 100
+    AND (location IS NULL OR length(location) <= 100)
+    AND (manager_id IS NULL OR manager_id IN (SELECT employee_id FROM employees))
+    AND NOT EXISTS (
+      SELECT 1 FROM departments o
+      WHERE lower(trim(o.department_name, {TRIM_SQL}))
+            = lower(trim(d.department_name, {TRIM_SQL}))
+        AND o.department_id < d.department_id))
+SELECT employee_id, first_name, last_name, email, phone, hire_date, department_id, job_title,
+       CASE lower(trim(employment_type, {TRIM_SQL}))
+         WHEN 'full-time' THEN 'Full-Time' WHEN 'part-time' THEN 'Part-Time'
+         WHEN 'contract' THEN 'Contract' END AS employment_type,
+       is_active, created_at
+FROM employees e
+WHERE first_name IS NOT NULL AND length(first_name) <= 50
+  AND last_name IS NOT NULL AND length(last_name) <= 50
+  AND email IS NOT NULL AND length(email) <= 100
+  AND NOT EXISTS (
+    SELECT 1 FROM employees o
+    WHERE lower(trim(o.email, {TRIM_SQL})) = lower(trim(e.email, {TRIM_SQL}))
+      AND o.employee_id < e.employee_id)
+  AND (phone IS NULL OR length(phone) <= 20)
+  AND (job_title IS NULL OR length(job_title) <= 100)
+  AND hire_date IS NOT NULL
+  AND department_id IN (SELECT department_id FROM kept_departments)
+  AND (employment_type IS NULL OR lower(trim(employment_type, {TRIM_SQL}))
+       IN ('full-time', 'part-time', 'contract'))"""

@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyroll.functions import canonical, percent_2dp, tax_band, tax_for_rate
+from tallyroll.operators.loads import KEPT_ATTENDANCE_SQL, KEPT_LEDGER_SQL
 from tallyroll.policy import DEFAULT_POLICY, PayrollPolicy
 from tallyroll.schemas import EMPLOYMENT_TYPES, LEDGER_COLUMNS, MONEY_SUM
 
@@ -398,3 +399,212 @@ def top_late_per_department(kept_attendance: DataFrame, employees: DataFrame,
     return ranked.select("department_id", F.col("attendance_year").cast("int"),
                          F.col("attendance_month").cast("int"), F.col("rank").cast("int"),
                          "employee_id", "total_late_minutes")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the reports over the raw tables, built on the loaders'
+# common table expressions. Sums are cast to decimal(22,2) and rounded figures
+# are computed on integers (hundredths, millionths), exactly as the reports
+# round them.
+
+SUMMARY_ROWS_SQL = f"""{KEPT_LEDGER_SQL},
+summary AS (
+  SELECT l.*, e.first_name || ' ' || e.last_name AS employee_name, d.department_name,
+         e.job_title, e.department_id
+  FROM kept_ledger l JOIN employees e USING (employee_id)
+  JOIN departments d ON e.department_id = d.department_id)"""
+
+PAYROLL_SUMMARY_SQL = f"""WITH {SUMMARY_ROWS_SQL}
+SELECT * EXCLUDE (department_id) FROM summary"""
+
+DEPARTMENT_SALARY_SUMMARY_SQL = f"""WITH {SUMMARY_ROWS_SQL}
+SELECT department_id, department_name, pay_month, pay_year,
+       count(DISTINCT employee_id) AS total_employees,
+       CAST(CAST((2 * sum(CAST(basic_salary * 100 AS HUGEINT)) * 10000 + count(basic_salary))
+                 // (2 * count(basic_salary)) AS DECIMAL(30,0)) * 0.000001
+            AS DECIMAL(16,6)) AS avg_basic_salary,
+       CAST(sum(gross_salary) AS DECIMAL(22,2)) AS total_gross_salary,
+       CAST(sum(total_deductions) AS DECIMAL(22,2)) AS total_deductions,
+       CAST(sum(net_salary) AS DECIMAL(22,2)) AS total_net_salary,
+       CAST(sum(tax_deduction) AS DECIMAL(22,2)) AS total_tax_collected
+FROM summary GROUP BY department_id, department_name, pay_month, pay_year"""
+
+ATTENDANCE_ROWS_SQL = f"""{KEPT_ATTENDANCE_SQL},
+att_summary AS (
+  SELECT a.employee_id, e.first_name || ' ' || e.last_name AS employee_name,
+         d.department_name, CAST(month(a.attendance_date) AS INTEGER) AS attendance_month,
+         CAST(year(a.attendance_date) AS INTEGER) AS attendance_year,
+         count(*) AS total_records,
+         count(*) FILTER (WHERE a.status = 'Present') AS days_present,
+         count(*) FILTER (WHERE a.status = 'Absent') AS days_absent,
+         count(*) FILTER (WHERE a.status = 'Half-Day') AS half_days,
+         count(*) FILTER (WHERE a.status = 'Leave') AS leave_days,
+         CAST(coalesce(sum(a.late_minutes), 0) AS BIGINT) AS total_late_minutes,
+         CAST(CAST((2 * count(*) FILTER (WHERE a.status = 'Present') * 10000 + count(*))
+                   // (2 * count(*)) AS DECIMAL(9,0)) * 0.01 AS DECIMAL(5,2)) AS attendance_pct
+  FROM kept_attendance a JOIN employees e USING (employee_id)
+  JOIN departments d ON e.department_id = d.department_id
+  GROUP BY a.employee_id, e.first_name, e.last_name, d.department_name,
+           month(a.attendance_date), year(a.attendance_date))"""
+
+ATTENDANCE_SUMMARY_SQL = f"WITH {ATTENDANCE_ROWS_SQL}\nSELECT * FROM att_summary"
+
+MONTHLY_TAX_REPORT_SQL = f"""WITH {SUMMARY_ROWS_SQL}
+SELECT pay_year, pay_month,
+       CAST(sum(tax_deduction) AS DECIMAL(22,2)) AS total_tax,
+       CAST(sum(provident_fund) AS DECIMAL(22,2)) AS total_provident_fund,
+       CAST(sum(net_salary) AS DECIMAL(22,2)) AS total_net_paid,
+       count(DISTINCT employee_id) AS employee_count
+FROM summary GROUP BY pay_year, pay_month ORDER BY pay_year, pay_month"""
+
+DEPARTMENT_YTD_SQL = f"""WITH {SUMMARY_ROWS_SQL}
+SELECT department_name,
+       CAST(sum(gross_salary) AS DECIMAL(22,2)) AS ytd_gross_salary,
+       CAST(sum(net_salary) AS DECIMAL(22,2)) AS ytd_net_salary,
+       CAST(sum(tax_deduction) AS DECIMAL(22,2)) AS ytd_tax_deducted,
+       count(DISTINCT employee_id) AS head_count
+FROM summary WHERE pay_year = 2024 GROUP BY department_name
+ORDER BY ytd_net_salary DESC NULLS LAST, department_name"""
+
+TOP_EARNERS_SQL = f"""WITH {SUMMARY_ROWS_SQL}
+SELECT employee_id, employee_name, department_name, job_title, gross_salary,
+       total_deductions, net_salary
+FROM summary WHERE pay_year = 2024 AND pay_month = 6 AND net_salary IS NOT NULL
+ORDER BY net_salary DESC, employee_id LIMIT 5"""
+
+LATE_PENALTY_REPORT_SQL = f"""WITH {SUMMARY_ROWS_SQL}
+SELECT payroll_id, employee_id, employee_name, department_name, pay_month, pay_year,
+       late_deduction, net_salary
+FROM summary WHERE late_deduction > 500 ORDER BY late_deduction DESC, payroll_id"""
+
+LOW_ATTENDANCE_REPORT_SQL = f"""WITH {ATTENDANCE_ROWS_SQL}
+SELECT employee_id, employee_name, department_name, attendance_month, attendance_year,
+       days_present, days_absent, attendance_pct
+FROM att_summary WHERE attendance_pct < 75
+ORDER BY attendance_pct, employee_id, attendance_year, attendance_month"""
+
+HELD_PAYMENTS_REPORT_SQL = f"""WITH {SUMMARY_ROWS_SQL}
+SELECT pay_year, pay_month, department_id,
+       count(*) FILTER (WHERE payment_status = 'On-Hold') AS held_rows,
+       count(DISTINCT employee_id) FILTER (WHERE payment_status = 'On-Hold') AS held_employees,
+       CAST(sum(net_salary) FILTER (WHERE payment_status = 'On-Hold') AS DECIMAL(22,2))
+         AS held_net,
+       count(*) AS all_rows
+FROM summary GROUP BY pay_year, pay_month, department_id
+HAVING count(*) FILTER (WHERE payment_status = 'On-Hold') > 0"""
+
+DEPARTMENT_COST_SHARE_SQL = f"""WITH {SUMMARY_ROWS_SQL},
+per_dept AS (
+  SELECT department_id, pay_year, pay_month,
+         CAST(sum(gross_salary) AS DECIMAL(22,2)) AS department_gross
+  FROM summary WHERE gross_salary IS NOT NULL
+  GROUP BY department_id, pay_year, pay_month)
+SELECT *, CAST(sum(department_gross) OVER (PARTITION BY pay_year, pay_month)
+               AS DECIMAL(22,2)) AS company_gross,
+       CAST(department_gross AS DOUBLE)
+         / nullif(CAST(sum(department_gross) OVER (PARTITION BY pay_year, pay_month)
+                       AS DOUBLE), 0) AS share
+FROM per_dept"""
+
+PAYROLL_COST_BY_LOCATION_SQL = f"""WITH {SUMMARY_ROWS_SQL},
+located AS (SELECT s.*, d.location FROM summary s JOIN departments d USING (department_id))
+SELECT location, pay_year, pay_month, count(DISTINCT department_id) AS departments,
+       count(DISTINCT employee_id) AS employees,
+       CAST(sum(gross_salary) AS DECIMAL(22,2)) AS gross,
+       CAST(sum(net_salary) AS DECIMAL(22,2)) AS net
+FROM located GROUP BY location, pay_year, pay_month"""
+
+TAX_BAND_DISTRIBUTION_SQL = f"""WITH {KEPT_LEDGER_SQL},
+banded AS (
+  SELECT *, CASE WHEN gross_salary <= 25000 THEN 0 WHEN gross_salary <= 50000 THEN 5
+                 WHEN gross_salary <= 100000 THEN 10 WHEN gross_salary <= 200000 THEN 20
+                 ELSE 30 END AS band
+  FROM kept_ledger WHERE gross_salary IS NOT NULL)
+SELECT pay_year, pay_month, band, count(*) AS row_count,
+       CAST(sum(tax_deduction) AS DECIMAL(22,2)) AS tax,
+       count(*) FILTER (WHERE tax_deduction IS DISTINCT FROM
+                        CAST(gross_salary * band / 100 AS DECIMAL(12,2))) AS mismatched
+FROM banded GROUP BY pay_year, pay_month, band"""
+
+DEPARTMENT_HEADCOUNT_SQL = """
+SELECT department_id,
+       coalesce(CASE lower(trim(employment_type, ' ' || chr(9) || chr(10) || chr(11)
+                                 || chr(12) || chr(13)))
+                  WHEN 'full-time' THEN 'Full-Time' WHEN 'part-time' THEN 'Part-Time'
+                  WHEN 'contract' THEN 'Contract' END, 'Other') AS employment_type,
+       department_id IN (SELECT department_id FROM departments) AS known_department,
+       count(*) FILTER (WHERE is_active) AS active,
+       count(*) FILTER (WHERE NOT is_active) AS inactive,
+       count(*) FILTER (WHERE is_active IS NULL) AS unknown
+FROM employees GROUP BY ALL"""
+
+MANAGER_CONSISTENCY_SQL = """
+SELECT d.department_id, d.manager_id,
+       CASE WHEN e.employee_id IS NULL THEN 'missing'
+            WHEN e.is_active IS NOT TRUE THEN 'inactive'
+            ELSE 'other_department' END AS issue,
+       e.department_id AS manager_department_id
+FROM departments d LEFT JOIN employees e ON e.employee_id = d.manager_id
+WHERE d.manager_id IS NOT NULL
+  AND (e.employee_id IS NULL OR e.is_active IS NOT TRUE
+       OR e.department_id IS DISTINCT FROM d.department_id)"""
+
+DEPARTMENT_ATTENDANCE_TREND_SQL = f"""WITH {KEPT_ATTENDANCE_SQL}
+SELECT e.department_id, CAST(year(a.attendance_date) AS INTEGER) AS attendance_year,
+       CAST(month(a.attendance_date) AS INTEGER) AS attendance_month,
+       count(DISTINCT a.employee_id) AS employees, count(*) AS records,
+       count(*) FILTER (WHERE a.status = 'Present') AS present,
+       count(*) FILTER (WHERE a.status = 'Absent') AS absent,
+       CAST(CAST((2 * count(*) FILTER (WHERE a.status = 'Present') * 10000 + count(*))
+                 // (2 * count(*)) AS DECIMAL(9,0)) * 0.01 AS DECIMAL(5,2)) AS attendance_pct
+FROM kept_attendance a JOIN employees e USING (employee_id)
+JOIN departments d ON e.department_id = d.department_id
+GROUP BY ALL"""
+
+LATE_ARRIVAL_HISTOGRAM_SQL = f"""WITH {KEPT_ATTENDANCE_SQL}
+SELECT e.department_id, CAST(year(a.attendance_date) AS INTEGER) AS attendance_year,
+       CAST(month(a.attendance_date) AS INTEGER) AS attendance_month,
+       CASE WHEN a.late_minutes = 0 THEN '0' WHEN a.late_minutes <= 15 THEN '1-15'
+            WHEN a.late_minutes <= 30 THEN '16-30' WHEN a.late_minutes <= 60 THEN '31-60'
+            ELSE '61+' END AS bucket,
+       count(*) AS days, CAST(sum(a.late_minutes) AS BIGINT) AS minutes
+FROM kept_attendance a JOIN employees e USING (employee_id)
+JOIN departments d ON e.department_id = d.department_id
+WHERE a.status = 'Present'
+GROUP BY ALL"""
+
+HOURS_WORKED_SQL = f"""WITH {KEPT_ATTENDANCE_SQL}
+SELECT employee_id, CAST(year(attendance_date) AS INTEGER) AS attendance_year,
+       CAST(month(attendance_date) AS INTEGER) AS attendance_month,
+       count(*) FILTER (WHERE check_in IS NOT NULL AND check_out IS NOT NULL
+                        AND check_out >= check_in) AS shifts,
+       CAST(coalesce(sum(check_out - check_in) FILTER (
+              WHERE check_in IS NOT NULL AND check_out IS NOT NULL
+                AND check_out >= check_in), 0) AS BIGINT) AS worked_seconds,
+       count(*) FILTER (WHERE NOT (check_in IS NOT NULL AND check_out IS NOT NULL
+                                   AND check_out >= check_in)) AS untimed
+FROM kept_attendance WHERE status IN ('Present', 'Half-Day')
+GROUP BY ALL"""
+
+TOP_EARNERS_PER_DEPARTMENT_SQL = f"""WITH {SUMMARY_ROWS_SQL}
+SELECT department_id, pay_year, pay_month,
+       CAST(row_number() OVER (PARTITION BY department_id, pay_year, pay_month
+                               ORDER BY net_salary DESC, employee_id) AS INTEGER) AS rank,
+       employee_id, net_salary
+FROM summary WHERE net_salary IS NOT NULL
+QUALIFY rank <= 3"""
+
+TOP_LATE_PER_DEPARTMENT_SQL = f"""WITH {KEPT_ATTENDANCE_SQL},
+per_emp AS (
+  SELECT employee_id, CAST(year(attendance_date) AS INTEGER) AS attendance_year,
+         CAST(month(attendance_date) AS INTEGER) AS attendance_month,
+         CAST(sum(late_minutes) AS BIGINT) AS total_late_minutes
+  FROM kept_attendance GROUP BY ALL HAVING sum(late_minutes) > 0)
+SELECT e.department_id, attendance_year, attendance_month,
+       CAST(row_number() OVER (PARTITION BY e.department_id, attendance_year, attendance_month
+                               ORDER BY total_late_minutes DESC, p.employee_id) AS INTEGER)
+         AS rank,
+       p.employee_id, total_late_minutes
+FROM per_emp p JOIN employees e USING (employee_id)
+JOIN departments d ON e.department_id = d.department_id
+QUALIFY rank <= 3"""

@@ -7,10 +7,10 @@ A run's new ledger rows are appended to a ledger folder of this library's own
 as "already processed", so a rerun, or a restart after a crash, only adds the
 employee-months still missing.
 
-Writing follows audit-then-write: the computed batch is checkpointed to the
-shared folder (so the rows that are checked are the rows that are written, and
-a lost executor does not recompute different ids), checked, given ids, and
-appended in one job.
+Writing follows audit-then-write: the computed batch is sorted by period and
+employee and checkpointed to the shared folder (so the rows that are checked
+are the rows that are written, and a lost executor does not recompute
+different ids), checked, given ids in that order, and appended in one job.
 """
 
 from __future__ import annotations
@@ -53,7 +53,9 @@ def run_periods(spark: SparkSession, root: str, ledger_path: str,
     payable = P.payable_employees(t["employees"], t["salaries"])
     att = kept_attendance(t["attendance"], t["employees"], policy)
     processed = P.processed_keys(t["payroll_records"], stored)
-    rows = P.payroll_rows(payable, att, processed, periods, as_of, policy).checkpoint()
+    # Sorted (a distributed range sort) so the new ids follow period, then employee.
+    rows = (P.payroll_rows(payable, att, processed, periods, as_of, policy)
+            .orderBy("pay_year", "pay_month", "employee_id").checkpoint())
     if rows.isEmpty():
         return rows
     above = max_id(t["payroll_records"], stored, id_col="payroll_id")
