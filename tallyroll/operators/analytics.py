@@ -15,7 +15,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyroll.functions import canonical, clean, late_minutes
-from tallyroll.operators.loads import leave_days_expr
+from tallyroll.operators.loads import (
+    KEPT_ATTENDANCE_SQL,
+    KEPT_LEAVE_SQL,
+    KEPT_LEDGER_SQL,
+    TRIM_SQL,
+    leave_days_expr,
+)
 from tallyroll.operators.payroll import attendance_rollup
 from tallyroll.schemas import ATTENDANCE_STATUSES, LEAVE_TYPES, MONEY_SUM
 
@@ -235,3 +241,150 @@ def late_attendance_after_payroll(kept_attendance: DataFrame, ledger: DataFrame)
 def present_flag(status: Column | str) -> Column:
     """True for a Present or Half-Day status, matched trimmed and case-blind."""
     return canonical(status, ATTENDANCE_STATUSES).isin("Present", "Half-Day")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the analyses over the raw tables.
+
+LATE_MINUTES_SQL = f"""
+WITH rows AS (
+  SELECT * FROM attendance QUALIFY row_number() OVER (PARTITION BY attendance_id) = 1)
+SELECT attendance_id, employee_id, attendance_date, status, check_in,
+       late_minutes AS device_late_minutes,
+       CAST(CASE WHEN lower(trim(status, {TRIM_SQL})) = 'present' AND check_in > 32400
+                 THEN check_in // 60 - 540 ELSE 0 END AS INTEGER) AS late_minutes
+FROM rows"""
+
+LEAVE_DAYS_SQL = """
+SELECT leave_id, employee_id, start_date, end_date,
+       CAST(end_date - start_date + 1 AS INTEGER) AS total_days
+FROM leave_requests"""
+
+DUPLICATE_ATTENDANCE_GROUPS_SQL = f"""
+WITH rows AS (
+  SELECT * FROM attendance WHERE employee_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY attendance_id) = 1)
+SELECT employee_id, attendance_date, count(*) AS records, min(attendance_id) AS first_id,
+       max(attendance_id) AS last_id,
+       count(DISTINCT lower(trim(status, {TRIM_SQL}))) AS statuses
+FROM rows GROUP BY employee_id, attendance_date HAVING count(*) > 1"""
+
+PAYROLL_ATTENDANCE_RECONCILIATION_SQL = f"""WITH {KEPT_LEDGER_SQL}, {KEPT_ATTENDANCE_SQL},
+counts AS (
+  SELECT employee_id, year(attendance_date) AS pay_year, month(attendance_date) AS pay_month,
+         count(*) FILTER (WHERE status IN ('Present', 'Half-Day')) AS worked,
+         count(*) FILTER (WHERE status = 'Absent') AS absent
+  FROM kept_attendance GROUP BY ALL),
+joined AS (
+  SELECT l.payroll_id, l.employee_id, l.pay_year, l.pay_month,
+         l.days_worked AS ledger_days_worked, l.days_absent AS ledger_days_absent,
+         coalesce(c.worked, 0) AS attendance_days_worked,
+         coalesce(c.absent, 0) AS attendance_days_absent
+  FROM kept_ledger l LEFT JOIN counts c USING (employee_id, pay_year, pay_month))
+SELECT * FROM joined
+WHERE ledger_days_worked IS NULL OR ledger_days_absent IS NULL
+   OR ledger_days_worked <> attendance_days_worked
+   OR ledger_days_absent <> attendance_days_absent"""
+
+APPROVED_LEAVE_SQL = f"""
+approved_leave AS (
+  SELECT leave_id, employee_id, start_date, end_date,
+         coalesce(CASE lower(trim(leave_type, {TRIM_SQL}))
+                    WHEN 'annual' THEN 'Annual' WHEN 'sick' THEN 'Sick'
+                    WHEN 'maternity' THEN 'Maternity' WHEN 'paternity' THEN 'Paternity'
+                    WHEN 'unpaid' THEN 'Unpaid' END, leave_type) AS leave_type
+  FROM leave_requests
+  WHERE lower(trim(status, {TRIM_SQL})) = 'approved' AND start_date IS NOT NULL
+    AND end_date IS NOT NULL AND end_date >= start_date)"""
+
+LEAVE_ATTENDANCE_CONFLICTS_SQL = f"""WITH {KEPT_ATTENDANCE_SQL}, {APPROVED_LEAVE_SQL}
+SELECT a.attendance_id, a.employee_id, a.attendance_date, a.status, l.leave_id, l.leave_type
+FROM kept_attendance a JOIN approved_leave l
+  ON a.employee_id = l.employee_id
+ AND a.attendance_date BETWEEN l.start_date AND l.end_date
+WHERE a.status IN ('Present', 'Half-Day')"""
+
+LEAVE_USAGE_BY_TYPE_SQL = f"""WITH {KEPT_LEAVE_SQL}
+SELECT employee_id, leave_type, CAST(year(start_date) AS INTEGER) AS leave_year,
+       count(*) AS requests, CAST(sum(total_days) AS BIGINT) AS total_days
+FROM kept_leave WHERE status = 'Approved' GROUP BY ALL"""
+
+ABSENCE_STREAKS_SQL = f"""WITH {KEPT_ATTENDANCE_SQL},
+numbered AS (
+  SELECT employee_id, attendance_date, coalesce(status = 'Absent', false) AS is_absent,
+         row_number() OVER (PARTITION BY employee_id ORDER BY attendance_date)
+         - row_number() OVER (PARTITION BY employee_id, coalesce(status = 'Absent', false)
+                              ORDER BY attendance_date) AS run
+  FROM kept_attendance),
+runs AS (
+  SELECT employee_id, run, count(*) AS len, min(attendance_date) AS s, max(attendance_date) AS e
+  FROM numbered WHERE is_absent GROUP BY employee_id, run)
+SELECT employee_id, max(len) AS longest_streak,
+       arg_min(s, (-len, s)) AS streak_start, arg_min(e, (-len, s)) AS streak_end,
+       CAST(sum(len) AS BIGINT) AS absent_rows
+FROM runs GROUP BY employee_id"""
+
+MERGED_LEAVE_PERIODS_SQL = f"""WITH {KEPT_LEAVE_SQL},
+approved AS (SELECT * FROM kept_leave WHERE status = 'Approved' AND end_date >= start_date),
+marked AS (
+  SELECT *, CASE WHEN max(end_date) OVER (PARTITION BY employee_id
+                     ORDER BY start_date, end_date, leave_id
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) IS NULL
+                   OR start_date > max(end_date) OVER (PARTITION BY employee_id
+                     ORDER BY start_date, end_date, leave_id
+                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) + 1
+                 THEN 1 ELSE 0 END AS opens
+  FROM approved),
+grouped AS (
+  SELECT *, sum(opens) OVER (PARTITION BY employee_id ORDER BY start_date, end_date, leave_id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS period
+  FROM marked)
+SELECT employee_id, min(start_date) AS period_start, max(end_date) AS period_end,
+       CAST(max(end_date) - min(start_date) + 1 AS INTEGER) AS days, count(*) AS requests
+FROM grouped GROUP BY employee_id, period"""
+
+NET_PAY_MONTH_CHANGE_SQL = f"""WITH {KEPT_LEDGER_SQL},
+paired AS (
+  SELECT employee_id, pay_year, pay_month, net_salary,
+         lag(pay_year) OVER w AS prev_year, lag(pay_month) OVER w AS prev_month,
+         lag(net_salary) OVER w AS prev_net
+  FROM kept_ledger WHERE pay_month BETWEEN 1 AND 12
+  WINDOW w AS (PARTITION BY employee_id ORDER BY pay_year, pay_month))
+SELECT employee_id, pay_year, pay_month, prev_year, prev_month, prev_net, net_salary,
+       CAST(net_salary - prev_net AS DECIMAL(13,2)) AS net_change,
+       CASE WHEN prev_net <> 0 THEN CAST(net_salary - prev_net AS DOUBLE)
+                                    / CAST(prev_net AS DOUBLE) * 100.0 END AS change_pct
+FROM paired
+WHERE prev_year IS NOT NULL AND prev_net IS NOT NULL AND net_salary IS NOT NULL"""
+
+RUNNING_YTD_NET_SQL = f"""WITH {KEPT_LEDGER_SQL}
+SELECT employee_id, pay_year, pay_month, net_salary,
+       CAST(sum(net_salary) OVER w AS DECIMAL(22,2)) AS ytd_net,
+       CAST(sum(gross_salary) OVER w AS DECIMAL(22,2)) AS ytd_gross
+FROM kept_ledger WHERE pay_year = 2024 AND pay_month BETWEEN 1 AND 12
+WINDOW w AS (PARTITION BY employee_id ORDER BY pay_month
+             RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+OVERDUE_LEAVE_REQUESTS_SQL = f"""WITH {KEPT_LEAVE_SQL}
+SELECT leave_id, employee_id, leave_type, requested_on,
+       CAST(DATE '2024-06-30' - CAST(requested_on AS DATE) AS INTEGER) AS age_days,
+       CAST(start_date - DATE '2024-06-30' AS INTEGER) AS starts_in_days
+FROM kept_leave
+WHERE status = 'Pending' AND requested_on < TIMESTAMP '2024-06-16 00:00:00'
+ORDER BY requested_on, leave_id"""
+
+LATE_ATTENDANCE_AFTER_PAYROLL_SQL = f"""WITH {KEPT_ATTENDANCE_SQL}, {KEPT_LEDGER_SQL}
+SELECT a.attendance_id, a.employee_id, a.attendance_date, a.status, a.recorded_at,
+       l.payroll_id, l.processed_on
+FROM kept_attendance a JOIN kept_ledger l
+  ON a.employee_id = l.employee_id AND l.pay_year = year(a.attendance_date)
+ AND l.pay_month = month(a.attendance_date)
+WHERE a.recorded_at > l.processed_on"""
+
+FREQUENT_BADGE_SWIPERS_SQL = """
+WITH counts AS (
+  SELECT employee_id, count(*) AS approx_rows FROM attendance
+  WHERE employee_id IS NOT NULL GROUP BY employee_id),
+total AS (SELECT sum(approx_rows) AS n FROM counts)
+SELECT employee_id, approx_rows, CAST(approx_rows AS DOUBLE) / n AS share
+FROM counts, total WHERE approx_rows > n * 0.01"""

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyroll.functions import canonical, clean
-from tallyroll.operators.loads import with_ledger_totals
+from tallyroll.operators.loads import TRIM_SQL, with_ledger_totals
 from tallyroll.schemas import (
     DOMAINS,
     FOREIGN_KEYS,
@@ -189,3 +189,113 @@ def data_quality_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
                                 F.lit("net_salary").alias("rule"),
                                 F.col("payroll_id").alias("row_id")))
     return _union(parts).distinct()
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the audits over the raw tables.
+
+
+def _null_sql() -> str:
+    parts = []
+    for name, cols in REQUIRED.items():
+        rid = _id_col(name)
+        for c in cols:
+            parts.append(f"SELECT '{name}' AS table_name, '{c}' AS rule, "
+                         f"CAST({rid} AS BIGINT) AS row_id FROM {name} WHERE {c} IS NULL")
+    return "SELECT DISTINCT * FROM (\n" + "\nUNION ALL ".join(parts) + ")"
+
+
+def _key_sql(name: str, c: str) -> str:
+    dtype = dict((f.name, f.dataType.simpleString()) for f in SCHEMAS[name].fields)[c]
+    return f"lower(trim({c}, {TRIM_SQL}))" if dtype == "string" else c
+
+
+def _unique_sql() -> str:
+    parts = []
+    for name, keys in UNIQUE_KEYS.items():
+        rid = _id_col(name)
+        for key in keys:
+            exprs = [_key_sql(name, c) for c in key]
+            cols = ", ".join(f"{e} AS k{i}" for i, e in enumerate(exprs))
+            nn = " AND ".join(f"{e} IS NOT NULL" for e in exprs)
+            parts.append(
+                f"SELECT '{name}' AS table_name, '{','.join(key)}' AS rule, row_id FROM ("
+                f"SELECT CAST({rid} AS BIGINT) AS row_id, {cols}, "
+                f"count(*) OVER (PARTITION BY {', '.join(exprs)}) AS n "
+                f"FROM {name} WHERE {nn}) WHERE n > 1")
+    return "SELECT DISTINCT * FROM (\n" + "\nUNION ALL ".join(parts) + ")"
+
+
+def _domain_sql() -> str:
+    parts = []
+    for name, domains in DOMAINS.items():
+        rid = _id_col(name)
+        for c, allowed in domains:
+            values = ", ".join(f"'{v.lower()}'" for v in allowed)
+            parts.append(f"SELECT '{name}' AS table_name, '{c}' AS rule, "
+                         f"CAST({rid} AS BIGINT) AS row_id, {c} AS value FROM {name} "
+                         f"WHERE {c} IS NOT NULL AND lower(trim({c}, {TRIM_SQL})) NOT IN ({values})")
+    return "SELECT DISTINCT * FROM (\n" + "\nUNION ALL ".join(parts) + ")"
+
+
+RANGE_VIOLATIONS_SQL = """
+SELECT DISTINCT * FROM (
+  SELECT 'salaries' AS table_name, 'basic_salary' AS rule, salary_id AS row_id
+  FROM salaries WHERE basic_salary < 0
+  UNION ALL
+  SELECT 'payroll_records', 'pay_month', payroll_id FROM payroll_records
+  WHERE pay_month < 1 OR pay_month > 12)"""
+
+
+def _fk_sql() -> str:
+    parts = []
+    for child, col, parent, pkey in FOREIGN_KEYS:
+        rid = _id_col(child)
+        parts.append(f"SELECT '{child}' AS table_name, '{col}' AS rule, "
+                     f"CAST({rid} AS BIGINT) AS row_id, {col} AS missing_id FROM {child} "
+                     f"WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {pkey} FROM {parent} "
+                     f"WHERE {pkey} IS NOT NULL)")
+    return "SELECT DISTINCT * FROM (\n" + "\nUNION ALL ".join(parts) + ")"
+
+
+def _type_sql() -> str:
+    parts = []
+    for name, limits in MAX_LENGTHS.items():
+        rid = _id_col(name)
+        for c, n in limits:
+            parts.append(f"SELECT '{name}' AS table_name, '{c}' AS rule, "
+                         f"CAST({rid} AS BIGINT) AS row_id FROM {name} WHERE length({c}) > {n}")
+    for c in ("check_in", "check_out"):
+        parts.append(f"SELECT 'attendance', '{c}', attendance_id FROM attendance "
+                     f"WHERE {c} < 0 OR {c} > {SECONDS_PER_DAY - 1}")
+    return "SELECT DISTINCT * FROM (\n" + "\nUNION ALL ".join(parts) + ")"
+
+
+NULL_VIOLATIONS_SQL = _null_sql()
+UNIQUE_VIOLATIONS_SQL = _unique_sql()
+DOMAIN_VIOLATIONS_SQL = _domain_sql()
+FOREIGN_KEY_VIOLATIONS_SQL = _fk_sql()
+TYPE_VIOLATIONS_SQL = _type_sql()
+
+NEGATIVE_NET_ROWS_SQL = """
+WITH rows AS (
+  SELECT * FROM payroll_records QUALIFY row_number() OVER (PARTITION BY payroll_id) = 1)
+SELECT payroll_id, employee_id, pay_month, pay_year,
+       CAST(CAST(basic_salary + total_allowances AS DECIMAL(12,2))
+            - CAST(tax_deduction + provident_fund + late_deduction + absence_deduction
+                   + other_deductions AS DECIMAL(12,2)) AS DECIMAL(12,2)) AS net_salary
+FROM rows
+WHERE CAST(basic_salary + total_allowances AS DECIMAL(12,2))
+      - CAST(tax_deduction + provident_fund + late_deduction + absence_deduction
+             + other_deductions AS DECIMAL(12,2)) < 0"""
+
+DATA_QUALITY_AUDIT_SQL = f"""
+SELECT DISTINCT * FROM (
+  SELECT 'null' AS kind, table_name, rule, row_id FROM ({NULL_VIOLATIONS_SQL})
+  UNION ALL SELECT 'unique', table_name, rule, row_id FROM ({UNIQUE_VIOLATIONS_SQL})
+  UNION ALL SELECT 'domain', table_name, rule, row_id FROM ({DOMAIN_VIOLATIONS_SQL})
+  UNION ALL SELECT 'range', table_name, rule, row_id FROM ({RANGE_VIOLATIONS_SQL})
+  UNION ALL SELECT 'foreign_key', table_name, rule, row_id FROM ({FOREIGN_KEY_VIOLATIONS_SQL})
+  UNION ALL SELECT 'type', table_name, rule, row_id FROM ({TYPE_VIOLATIONS_SQL})
+  UNION ALL SELECT 'negative_net', 'payroll_records', 'net_salary', payroll_id
+            FROM ({NEGATIVE_NET_ROWS_SQL}))"""

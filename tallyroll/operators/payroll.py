@@ -30,7 +30,7 @@ from tallyroll.functions import (
     tax_for_rate,
 )
 from tallyroll.functions.time import month_range
-from tallyroll.operators.loads import valid_salaries
+from tallyroll.operators.loads import KEPT_ATTENDANCE_SQL, KEPT_LEDGER_SQL, valid_salaries
 from tallyroll.policy import DEFAULT_POLICY, PayrollPolicy
 from tallyroll.schemas import LEDGER_COLUMNS
 
@@ -280,3 +280,214 @@ def restatement_diff(ledger: DataFrame, salaries: DataFrame, kept_attendance: Da
                   .select("payroll_id", "employee_id", "pay_year", "pay_month",
                           stored.alias("net_salary"), recomputed.alias("recomputed_net"),
                           (recomputed - stored).cast("decimal(13,2)").alias("difference")))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the payroll run and its previews. Rates are decimal
+# multipliers and the absence deduction is rounded on integer cents, so the
+# statements never pass money through a double. New ledger ids follow pay
+# period, then employee, above the largest stored id.
+
+PAYABLE_SQL = """
+valid_salaries AS (
+  SELECT * FROM salaries
+  WHERE basic_salary >= 0 AND effective_date IS NOT NULL AND employee_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY salary_id) = 1),
+payable AS (
+  SELECT e.employee_id, e.department_id, s.salary_id, s.basic_salary, s.house_allowance,
+         s.transport_allowance, s.medical_allowance, s.other_allowance,
+         CAST(s.house_allowance + s.transport_allowance + s.medical_allowance
+              + s.other_allowance AS DECIMAL(12,2)) AS total_allowances,
+         CAST(s.basic_salary + s.house_allowance + s.transport_allowance
+              + s.medical_allowance + s.other_allowance AS DECIMAL(12,2)) AS gross_salary
+  FROM employees e JOIN valid_salaries s USING (employee_id)
+  WHERE e.is_active)"""
+
+TAX_RATE_SQL = """CASE WHEN gross_salary <= 25000 THEN 0 WHEN gross_salary <= 50000 THEN 5
+     WHEN gross_salary <= 100000 THEN 10 WHEN gross_salary <= 200000 THEN 20
+     WHEN gross_salary IS NOT NULL THEN 30 END"""
+
+TAX_MULTIPLIER_SQL = """CASE WHEN gross_salary <= 25000 THEN 0.00 WHEN gross_salary <= 50000 THEN 0.05
+     WHEN gross_salary <= 100000 THEN 0.10 WHEN gross_salary <= 200000 THEN 0.20
+     ELSE 0.30 END"""
+
+PAYABLE_EMPLOYEES_SQL = f"WITH {PAYABLE_SQL}\nSELECT * FROM payable"
+
+SALARY_PAY_PREVIEW_SQL = f"""WITH {PAYABLE_SQL}
+SELECT employee_id, basic_salary, total_allowances, gross_salary,
+       CAST({TAX_RATE_SQL} AS INTEGER) AS tax_rate,
+       CAST(gross_salary * {TAX_MULTIPLIER_SQL} AS DECIMAL(12,2)) AS tax_deduction,
+       CAST(basic_salary * 0.05 AS DECIMAL(12,2)) AS provident_fund
+FROM payable"""
+
+UNPROCESSED_EMPLOYEES_SQL = f"""WITH {PAYABLE_SQL}
+SELECT employee_id, department_id, salary_id FROM payable p
+WHERE NOT EXISTS (SELECT 1 FROM payroll_records r WHERE r.employee_id = p.employee_id
+                  AND r.pay_month = 6 AND r.pay_year = 2024)"""
+
+UNPAID_ACTIVE_EMPLOYEES_SQL = """
+SELECT e.employee_id, e.department_id, e.hire_date,
+       (SELECT count(*) FROM salaries s WHERE s.employee_id = e.employee_id) AS salary_rows
+FROM employees e
+WHERE e.is_active AND NOT EXISTS (
+  SELECT 1 FROM salaries s WHERE s.employee_id = e.employee_id
+  AND s.basic_salary >= 0 AND s.effective_date IS NOT NULL)"""
+
+
+def _monthly_counts_sql() -> str:
+    return f"""{KEPT_ATTENDANCE_SQL},
+month_counts AS (
+  SELECT employee_id, CAST(year(attendance_date) AS INTEGER) AS pay_year,
+         CAST(month(attendance_date) AS INTEGER) AS pay_month,
+         count(*) FILTER (WHERE status IN ('Present', 'Half-Day')) AS days_worked,
+         count(*) FILTER (WHERE status = 'Absent') AS days_absent,
+         CAST(coalesce(sum(late_minutes), 0) AS BIGINT) AS total_late_minutes
+  FROM kept_attendance GROUP BY ALL)"""
+
+
+MONTH_COUNTS_SQL = _monthly_counts_sql()
+
+PERIOD_ATTENDANCE_SQL = f"""WITH {MONTH_COUNTS_SQL}
+SELECT employee_id, days_worked, days_absent, total_late_minutes
+FROM month_counts WHERE pay_year = 2024 AND pay_month = 6"""
+
+
+def run_rows_sql(periods: str) -> str:
+    """Common table expressions ending in ``run_rows``: the new ledger rows of
+    the periods in ``periods`` (a VALUES list of (pay_year, pay_month))."""
+    return f"""{PAYABLE_SQL}, {MONTH_COUNTS_SQL},
+periods AS (SELECT * FROM (VALUES {periods}) p(pay_year, pay_month)),
+todo AS (
+  SELECT p.*, per.pay_year, per.pay_month FROM payable p CROSS JOIN periods per
+  WHERE NOT EXISTS (SELECT 1 FROM payroll_records r WHERE r.employee_id = p.employee_id
+                    AND r.pay_year = per.pay_year AND r.pay_month = per.pay_month)),
+counted AS (
+  SELECT t.*, coalesce(c.days_worked, 0) AS worked, coalesce(c.days_absent, 0) AS absent,
+         coalesce(c.total_late_minutes, 0) AS late
+  FROM todo t LEFT JOIN month_counts c USING (employee_id, pay_year, pay_month)),
+parts AS (
+  SELECT *, CAST(gross_salary * {TAX_MULTIPLIER_SQL} AS DECIMAL(12,2)) AS tax_deduction,
+         CAST(basic_salary * 0.05 AS DECIMAL(12,2)) AS provident_fund,
+         CAST(late * 5.00 AS DECIMAL(12,2)) AS late_deduction,
+         CAST(CAST((2 * CAST(basic_salary * 100 AS HUGEINT) * absent + 22) // 44
+                   AS DECIMAL(18,0)) * 0.01 AS DECIMAL(12,2)) AS absence_deduction,
+         CAST(0 AS DECIMAL(12,2)) AS other_deductions
+  FROM counted),
+totals AS (
+  SELECT *, CAST(tax_deduction + provident_fund + late_deduction + absence_deduction
+                 + other_deductions AS DECIMAL(12,2)) AS total_deductions
+  FROM parts),
+priced AS (
+  SELECT *, CAST(gross_salary - total_deductions AS DECIMAL(12,2)) AS net_salary FROM totals),
+run_rows AS (
+  SELECT (SELECT coalesce(max(payroll_id), 0) FROM payroll_records)
+           + row_number() OVER (ORDER BY pay_year, pay_month, employee_id) AS payroll_id,
+         employee_id, pay_month, pay_year, basic_salary, total_allowances, gross_salary,
+         tax_deduction, provident_fund, late_deduction, absence_deduction, other_deductions,
+         total_deductions, net_salary, CAST(worked AS INTEGER) AS days_worked,
+         CAST(absent AS INTEGER) AS days_absent,
+         TIMESTAMP '2024-06-30 00:00:00' AS processed_on,
+         CASE WHEN absent > worked THEN 'On-Hold' ELSE 'Pending' END AS payment_status
+  FROM priced p
+  WHERE NOT EXISTS (SELECT 1 FROM priced n WHERE n.net_salary < 0
+                    AND n.pay_year = p.pay_year AND n.pay_month = p.pay_month))"""
+
+
+MONTHLY_PAYROLL_RUN_SQL = f"WITH {run_rows_sql('(2024, 6)')}\nSELECT * FROM run_rows"
+
+BACKFILL_PERIODS_SQL = ", ".join(
+    [f"(2023, {m})" for m in range(7, 13)] + [f"(2024, {m})" for m in range(1, 7)])
+
+PAYROLL_BACKFILL_SQL = f"WITH {run_rows_sql(BACKFILL_PERIODS_SQL)}\nSELECT * FROM run_rows"
+
+
+def _month_end_close_sql() -> str:
+    return f"""WITH {KEPT_LEDGER_SQL}, {run_rows_sql('(2024, 6)')},
+ledger AS (SELECT * FROM kept_ledger UNION ALL SELECT * FROM run_rows),
+summary AS (
+  SELECT l.* FROM ledger l JOIN employees e USING (employee_id)
+  JOIN departments d ON e.department_id = d.department_id)
+SELECT pay_year, pay_month,
+       CAST(sum(tax_deduction) AS DECIMAL(22,2)) AS total_tax,
+       CAST(sum(provident_fund) AS DECIMAL(22,2)) AS total_provident_fund,
+       CAST(sum(net_salary) AS DECIMAL(22,2)) AS total_net_paid,
+       count(DISTINCT employee_id) AS employee_count
+FROM summary GROUP BY pay_year, pay_month ORDER BY pay_year, pay_month"""
+
+
+MONTH_END_CLOSE_SQL = _month_end_close_sql()
+
+SWEEP_SETTINGS_SQL = "(20, 2.50), (20, 5.00), (21, 2.50), (21, 5.00), (22, 2.50), (22, 5.00)"
+
+
+def _policy_sweep_sql() -> str:
+    return f"""WITH {PAYABLE_SQL}, {MONTH_COUNTS_SQL},
+settings AS (
+  SELECT CAST(wd AS INTEGER) AS working_days, CAST(pen AS DECIMAL(8,4)) AS penalty_per_minute
+  FROM (VALUES {SWEEP_SETTINGS_SQL}) s(wd, pen)),
+todo AS (
+  SELECT p.*, coalesce(c.days_worked, 0) AS worked, coalesce(c.days_absent, 0) AS absent,
+         coalesce(c.total_late_minutes, 0) AS late
+  FROM payable p LEFT JOIN month_counts c
+    ON c.employee_id = p.employee_id AND c.pay_year = 2024 AND c.pay_month = 6
+  WHERE NOT EXISTS (SELECT 1 FROM payroll_records r WHERE r.employee_id = p.employee_id
+                    AND r.pay_year = 2024 AND r.pay_month = 6)),
+priced AS (
+  SELECT s.working_days, s.penalty_per_minute, t.worked, t.absent, t.gross_salary,
+         CAST(CAST(t.gross_salary * {TAX_MULTIPLIER_SQL.replace('gross_salary', 't.gross_salary')}
+                   AS DECIMAL(12,2))
+              + CAST(t.basic_salary * 0.05 AS DECIMAL(12,2))
+              + CAST(t.late * s.penalty_per_minute AS DECIMAL(12,2))
+              + CAST(CAST((2 * CAST(t.basic_salary * 100 AS HUGEINT) * t.absent
+                           + s.working_days) // (2 * s.working_days) AS DECIMAL(18,0)) * 0.01
+                     AS DECIMAL(12,2)) AS DECIMAL(12,2)) AS total_deductions
+  FROM todo t CROSS JOIN settings s),
+netted AS (SELECT *, CAST(gross_salary - total_deductions AS DECIMAL(12,2)) AS net_salary
+           FROM priced),
+agg AS (
+  SELECT working_days, penalty_per_minute, count(*) FILTER (WHERE net_salary < 0) AS negatives,
+         count(*) AS n, count(*) FILTER (WHERE absent > worked) AS held,
+         sum(net_salary) AS net, sum(total_deductions) AS ded
+  FROM netted GROUP BY working_days, penalty_per_minute)
+SELECT s.working_days, s.penalty_per_minute, coalesce(a.negatives, 0) > 0 AS rejected,
+       CASE WHEN coalesce(a.negatives, 0) > 0 THEN 0 ELSE coalesce(a.n, 0) END AS employees,
+       CASE WHEN coalesce(a.negatives, 0) > 0 THEN 0 ELSE coalesce(a.held, 0) END AS held,
+       CAST(CASE WHEN coalesce(a.negatives, 0) > 0 THEN NULL ELSE a.net END
+            AS DECIMAL(22,2)) AS total_net,
+       CAST(CASE WHEN coalesce(a.negatives, 0) > 0 THEN NULL ELSE a.ded END
+            AS DECIMAL(22,2)) AS total_deductions
+FROM settings s LEFT JOIN agg a USING (working_days, penalty_per_minute)"""
+
+
+PAYROLL_POLICY_SWEEP_SQL = _policy_sweep_sql()
+
+
+def _restatement_sql() -> str:
+    return f"""WITH {KEPT_LEDGER_SQL}, {PAYABLE_SQL}, {MONTH_COUNTS_SQL},
+current_pay AS (
+  SELECT employee_id, basic_salary,
+         CAST(basic_salary + house_allowance + transport_allowance + medical_allowance
+              + other_allowance AS DECIMAL(12,2)) AS gross_salary
+  FROM valid_salaries),
+rows AS (
+  SELECT l.payroll_id, l.employee_id, l.pay_year, l.pay_month, l.net_salary,
+         l.other_deductions AS other, c.basic_salary, c.gross_salary,
+         coalesce(m.days_absent, 0) AS absent, coalesce(m.total_late_minutes, 0) AS late
+  FROM kept_ledger l JOIN current_pay c USING (employee_id)
+  LEFT JOIN month_counts m USING (employee_id, pay_year, pay_month)
+  WHERE l.pay_month BETWEEN 1 AND 12),
+recomputed AS (
+  SELECT *, CAST(gross_salary - CAST(
+           CAST(gross_salary * {TAX_MULTIPLIER_SQL} AS DECIMAL(12,2))
+           + CAST(basic_salary * 0.05 AS DECIMAL(12,2))
+           + CAST(late * 5.00 AS DECIMAL(12,2))
+           + CAST(CAST((2 * CAST(basic_salary * 100 AS HUGEINT) * absent + 22) // 44
+                       AS DECIMAL(18,0)) * 0.01 AS DECIMAL(12,2))
+           + other AS DECIMAL(12,2)) AS DECIMAL(12,2)) AS recomputed_net
+  FROM rows)
+SELECT payroll_id, employee_id, pay_year, pay_month, net_salary, recomputed_net,
+       CAST(recomputed_net - net_salary AS DECIMAL(13,2)) AS difference
+FROM recomputed WHERE net_salary IS DISTINCT FROM recomputed_net"""
+
+
+PAYROLL_RESTATEMENT_DIFF_SQL = _restatement_sql()
