@@ -81,3 +81,28 @@ def reporting_chain(employees: DataFrame, departments: DataFrame) -> DataFrame:
     return (chains.unionByName(derived)
                   .select("employee_id", F.col("depth").cast("int"), "top_manager_id",
                           "cycle"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# A DuckDB statement of the chains: a recursive walk from every employee.
+
+REPORTING_CHAIN_SQL = """
+WITH RECURSIVE steps AS (
+  SELECT e.employee_id,
+         CASE WHEN d.manager_id <> e.employee_id
+                   AND d.manager_id IN (SELECT employee_id FROM employees)
+              THEN d.manager_id END AS next_id
+  FROM employees e LEFT JOIN departments d ON d.department_id = e.department_id),
+walk AS (
+  SELECT employee_id AS start_id, employee_id AS cur, 0 AS depth, [employee_id] AS path
+  FROM employees
+  UNION ALL
+  SELECT w.start_id, s.next_id, w.depth + 1, list_append(w.path, s.next_id)
+  FROM walk w JOIN steps s ON s.employee_id = w.cur
+  WHERE s.next_id IS NOT NULL AND NOT list_contains(w.path, s.next_id)),
+ends AS (
+  SELECT * FROM walk QUALIFY row_number() OVER (PARTITION BY start_id ORDER BY depth DESC) = 1)
+SELECT x.start_id AS employee_id, CAST(x.depth AS INTEGER) AS depth,
+       CASE WHEN x.depth > 0 THEN x.cur END AS top_manager_id,
+       coalesce(s.next_id IS NOT NULL AND list_contains(x.path, s.next_id), false) AS cycle
+FROM ends x LEFT JOIN steps s ON s.employee_id = x.cur"""

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyroll.functions import money, tax_band, tax_for_rate
+from tallyroll.operators.loads import KEPT_SALARIES_SQL
 from tallyroll.operators.payroll import total_allowances
 
 MAX_BRACKETS = 10_000
@@ -72,3 +73,41 @@ def bracket_vs_fixed_tax_diff(kept_salaries: DataFrame, brackets: DataFrame) ->
                        F.col("tax_deduction").alias("bracket_tax"),
                        (F.col("tax_deduction") - F.col("fixed_tax")).cast("decimal(13,2)")
                         .alias("difference"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of the bracket lookups over the raw tables.
+
+BRACKET_TAX_SQL = f"""{KEPT_SALARIES_SQL},
+gross AS (
+  SELECT employee_id, CAST(basic_salary + house_allowance + transport_allowance
+                           + medical_allowance + other_allowance AS DECIMAL(12,2)) AS gross_salary
+  FROM kept_salaries),
+bands AS (
+  SELECT tax_bracket_id, tax_rate, max_income,
+         lag(max_income) OVER (ORDER BY min_income, tax_bracket_id) AS lower,
+         row_number() OVER (ORDER BY min_income, tax_bracket_id) AS pos
+  FROM tax_brackets),
+taxed AS (
+  SELECT g.employee_id, g.gross_salary, b.tax_bracket_id, b.tax_rate,
+         CAST(g.gross_salary * b.tax_rate * 0.01 AS DECIMAL(12,2)) AS tax_deduction
+  FROM gross g LEFT JOIN bands b
+    ON g.gross_salary IS NOT NULL AND (b.pos = 1 OR g.gross_salary > b.lower)
+   AND (b.max_income IS NULL OR g.gross_salary <= b.max_income))"""
+
+BRACKET_TABLE_TAX_SQL = f"WITH {BRACKET_TAX_SQL}\nSELECT * FROM taxed"
+
+BRACKET_VS_FIXED_TAX_DIFF_SQL = f"""WITH {BRACKET_TAX_SQL}
+SELECT employee_id, gross_salary,
+       CAST(gross_salary * CASE WHEN gross_salary <= 25000 THEN 0.00
+                                WHEN gross_salary <= 50000 THEN 0.05
+                                WHEN gross_salary <= 100000 THEN 0.10
+                                WHEN gross_salary <= 200000 THEN 0.20 ELSE 0.30 END
+            AS DECIMAL(12,2)) AS fixed_tax,
+       tax_deduction AS bracket_tax,
+       CAST(tax_deduction - CAST(gross_salary * CASE WHEN gross_salary <= 25000 THEN 0.00
+                                WHEN gross_salary <= 50000 THEN 0.05
+                                WHEN gross_salary <= 100000 THEN 0.10
+                                WHEN gross_salary <= 200000 THEN 0.20 ELSE 0.30 END
+            AS DECIMAL(12,2)) AS DECIMAL(13,2)) AS difference
+FROM taxed WHERE gross_salary IS NOT NULL"""

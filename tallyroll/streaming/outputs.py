@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyroll.operators.loads import KEPT_ATTENDANCE_SQL
 from tallyroll.operators.reports import staffed
 from tallyroll.schemas import MONEY_SUM
 from tallyroll.sources.sinks import read_if_exists
@@ -178,3 +179,28 @@ def read_salary_summary(spark: SparkSession, path: str) -> DataFrame:
                       F.col("total_deductions").alias("total_deductions"),
                       F.col("net_salary").alias("total_net_salary"),
                       F.col("tax_deduction").alias("total_tax_collected"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the stream outputs hold once the whole feed has
+# arrived: the same figures computed in one pass over the kept attendance.
+
+STREAMING_PERIOD_ATTENDANCE_SQL = f"""WITH {KEPT_ATTENDANCE_SQL}
+SELECT employee_id, CAST(year(attendance_date) AS INTEGER) AS attendance_year,
+       CAST(month(attendance_date) AS INTEGER) AS attendance_month,
+       count(*) FILTER (WHERE status IN ('Present', 'Half-Day')) AS days_worked,
+       count(*) FILTER (WHERE status = 'Absent') AS days_absent,
+       CAST(coalesce(sum(late_minutes), 0) AS BIGINT) AS total_late_minutes
+FROM kept_attendance GROUP BY ALL"""
+
+LATE_ARRIVAL_ALERT_STREAM_SQL = f"""WITH {KEPT_ATTENDANCE_SQL}
+SELECT attendance_id, employee_id, attendance_date, check_in, late_minutes, recorded_at
+FROM kept_attendance WHERE status = 'Present' AND late_minutes > 60"""
+
+DAILY_DEPARTMENT_PRESENCE_STREAM_SQL = f"""WITH {KEPT_ATTENDANCE_SQL}
+SELECT e.department_id, a.attendance_date, count(DISTINCT a.employee_id) AS present_employees,
+       count(*) AS present_rows
+FROM kept_attendance a JOIN employees e USING (employee_id)
+JOIN departments d ON e.department_id = d.department_id
+WHERE a.status IN ('Present', 'Half-Day')
+GROUP BY e.department_id, a.attendance_date"""
