@@ -32,7 +32,7 @@ def raw_late_minutes(attendance: DataFrame) -> DataFrame:
     No validation and no per-day de-duplication; copies of an id count once.
     The status is matched trimmed and case-blind, the check-in is used as given.
     """
-    rows = attendance.dropDuplicates(["attendance_id"])
+    rows = attendance.distinct()
     status = canonical("status", ATTENDANCE_STATUSES)
     return rows.select("attendance_id", "employee_id", "attendance_date", "status",
                        "check_in", F.col("late_minutes").alias("device_late_minutes"),
@@ -53,7 +53,7 @@ def duplicate_attendance_groups(attendance: DataFrame) -> DataFrame:
     """
     rows = (attendance.where(F.col("employee_id").isNotNull())
                       .select("attendance_id", "employee_id", "attendance_date", "status")
-                      .dropDuplicates(["attendance_id"]))
+                      .distinct())
     return (rows.groupBy("employee_id", "attendance_date")
                 .agg(F.count("*").alias("records"),
                      F.min("attendance_id").alias("first_id"),

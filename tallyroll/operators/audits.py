@@ -164,7 +164,7 @@ def negative_net_rows(payroll_records: DataFrame) -> DataFrame:
 
     One such row would reject a whole insert of postings.
     """
-    rows = with_ledger_totals(payroll_records.dropDuplicates(["payroll_id"]))
+    rows = with_ledger_totals(payroll_records.distinct())
     return (rows.where(F.col("net_salary") < 0)
                 .select("payroll_id", "employee_id", "pay_month", "pay_year", "net_salary"))
 

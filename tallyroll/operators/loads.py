@@ -12,6 +12,7 @@ the map side instead of landing whole in one task.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -58,18 +59,26 @@ def with_known(df: DataFrame, parents: DataFrame, key: str, parent_key: str | No
         flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def keep_first(valid: DataFrame, keys: Sequence[str], id_col: str) -> DataFrame:
-    """Rows of ``valid`` holding the smallest ``id_col`` of their ``keys`` group."""
+def keep_first(valid: DataFrame, keys: Sequence[str], id_col: str,
+               copies: bool = True) -> DataFrame:
+    """Rows of ``valid`` holding the smallest ``id_col`` of their ``keys`` group.
+
+    With ``copies``, repeated deliveries of one id (identical rows) are merged
+    after the pick, so only the kept rows pay for it; the semi-join already
+    clusters them by id, and the distinct reuses that partitioning.
+    """
     firsts = valid.groupBy(*keys).agg(F.min(id_col).alias(id_col)).select(id_col)
-    return valid.join(firsts, id_col, "left_semi")
+    kept = valid.join(firsts, id_col, "left_semi")
+    return kept.distinct() if copies else kept
 
 
 def split_first(valid: DataFrame, keys: Sequence[str], id_col: str,
                 rule: str = "repeated_key") -> tuple[DataFrame, DataFrame]:
-    """(first rows, later rows tagged with ``rule``) per ``keys`` group."""
+    """(first rows, later rows tagged with ``rule``) per ``keys`` group; copies once."""
     firsts = valid.groupBy(*keys).agg(F.min(id_col).alias(id_col)).select(id_col)
-    kept = valid.join(firsts, id_col, "left_semi")
-    later = valid.join(firsts, id_col, "left_anti").withColumn("rule", F.lit(rule))
+    kept = valid.join(firsts, id_col, "left_semi").distinct()
+    later = (valid.join(firsts, id_col, "left_anti").distinct()
+                  .withColumn("rule", F.lit(rule)))
     return kept, later
 
 
@@ -80,8 +89,13 @@ def _time_ok(c: str) -> Column:
 # ---------------------------------------------------------------- attendance
 
 def attendance_checks(rows: DataFrame, employees: DataFrame) -> DataFrame:
-    """Distinct attendance rows with ``rule`` (NULL when valid) and canonical status."""
-    raw = rows.select(*ATTENDANCE_COLUMNS).dropDuplicates(["attendance_id"])
+    """Attendance rows with ``rule``, the first check they fail (NULL when valid).
+
+    Copies of one id are identical, so they get the same verdict; they are
+    merged later, on the (much smaller) kept and rejected outputs, which keeps
+    the filters of a caller free to reach the Parquet scan.
+    """
+    raw = rows.select(*ATTENDANCE_COLUMNS)
     checked = with_known(raw, employees, "employee_id")
     return checked.withColumn(
         "rule",
@@ -115,13 +129,24 @@ def attendance_batch_load(attendance: DataFrame, employees: DataFrame,
     checked = attendance_checks(attendance, employees)
     valid = checked.where(F.col("rule").isNull()).drop("rule")
     kept, later = split_first(valid, ["employee_id", "attendance_date"], "attendance_id")
-    rejected = checked.where(F.col("rule").isNotNull()).unionByName(later)
+    rejected = checked.where(F.col("rule").isNotNull()).distinct().unionByName(later)
     return _finish_attendance(kept, policy), rejected
 
 
 def kept_attendance(attendance: DataFrame, employees: DataFrame,
-                    policy: PayrollPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Only the kept rows of :func:`attendance_batch_load`."""
+                    policy: PayrollPolicy = DEFAULT_POLICY,
+                    dates: tuple[dt.date, dt.date] | None = None) -> DataFrame:
+    """Only the kept rows of :func:`attendance_batch_load`.
+
+    ``dates`` (start inclusive, end exclusive) restricts the result to those
+    attendance dates. The rule keeps one row per employee and *date*, so the
+    window can be applied to the raw rows first: both sides of the
+    smallest-id self-join then scan only the window, and the date filter is
+    pushed into the Parquet reader.
+    """
+    if dates is not None:
+        attendance = attendance.where((F.col("attendance_date") >= F.lit(dates[0]))
+                                      & (F.col("attendance_date") < F.lit(dates[1])))
     checked = attendance_checks(attendance, employees)
     valid = checked.where(F.col("rule").isNull()).drop("rule")
     return _finish_attendance(
@@ -145,8 +170,11 @@ def with_ledger_totals(df: DataFrame) -> DataFrame:
 
 
 def posting_checks(postings: DataFrame, employees: DataFrame) -> DataFrame:
-    """Distinct ledger postings with derived totals and ``rule`` (NULL when valid)."""
-    raw = postings.dropDuplicates(["payroll_id"])
+    """Ledger postings with derived totals and ``rule`` (NULL when valid).
+
+    Copies of one id get the same verdict and are merged on the outputs.
+    """
+    raw = postings
     checked = with_ledger_totals(with_known(raw, employees, "employee_id"))
     return checked.withColumn(
         "rule",
@@ -180,7 +208,7 @@ def payroll_posting_load(postings: DataFrame, employees: DataFrame,
     checked = posting_checks(postings, employees)
     valid = checked.where(F.col("rule").isNull()).drop("rule")
     kept, later = split_first(valid, ["employee_id", "pay_month", "pay_year"], "payroll_id")
-    rejected = checked.where(F.col("rule").isNotNull()).unionByName(later)
+    rejected = checked.where(F.col("rule").isNotNull()).distinct().unionByName(later)
     return _finish_postings(kept, policy), rejected
 
 
@@ -277,7 +305,7 @@ def valid_salaries(salaries: DataFrame) -> DataFrame:
     """
     ok = salaries.where((F.col("basic_salary") >= 0) & F.col("effective_date").isNotNull()
                         & F.col("employee_id").isNotNull())
-    return keep_first(ok, ["employee_id"], "salary_id")
+    return keep_first(ok, ["employee_id"], "salary_id", copies=False)
 
 
 # ---------------------------------------------------------------- leave

@@ -21,6 +21,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyroll.operators import payroll as P
+from tallyroll.functions.time import month_range
 from tallyroll.operators.loads import kept_attendance, kept_ledger
 from tallyroll.operators.reports import monthly_tax_report as tax_report
 from tallyroll.operators.reports import payroll_summary
@@ -51,7 +52,8 @@ def run_periods(spark: SparkSession, root: str, ledger_path: str,
     t = tables(spark, root, "employees", "salaries", "attendance", "payroll_records")
     stored = read_ledger(spark, ledger_path)
     payable = P.payable_employees(t["employees"], t["salaries"])
-    att = kept_attendance(t["attendance"], t["employees"], policy)
+    att = kept_attendance(t["attendance"], t["employees"], policy,
+                          dates=P.periods_span(periods))
     processed = P.processed_keys(t["payroll_records"], stored)
     # Sorted (a distributed range sort) so the new ids follow period, then employee.
     rows = (P.payroll_rows(payable, att, processed, periods, as_of, policy)
@@ -122,7 +124,9 @@ def salary_pay_preview(spark: SparkSession, root: str) -> DataFrame:
 
 def period_attendance(spark: SparkSession, root: str, year: int = 2024, month: int = 6
                       ) -> DataFrame:
-    return P.period_attendance(kept_attendance_of(spark, root), year, month)
+    t = tables(spark, root, "attendance", "employees")
+    kept = kept_attendance(t["attendance"], t["employees"], dates=month_range(year, month))
+    return P.period_attendance(kept, year, month)
 
 
 SWEEP_SETTINGS: list[tuple[int, Decimal]] = [
@@ -136,8 +140,9 @@ def payroll_policy_sweep(spark: SparkSession, root: str, year: int = 2024, month
     t = tables(spark, root, "employees", "salaries", "payroll_records")
     payable = P.payable_employees(t["employees"], t["salaries"])
     processed = P.processed_keys(t["payroll_records"])
-    return P.policy_sweep(payable, kept_attendance_of(spark, root), processed, year, month,
-                          settings or SWEEP_SETTINGS)
+    kept = kept_attendance(table(spark, root, "attendance"), t["employees"],
+                           dates=month_range(year, month))
+    return P.policy_sweep(payable, kept, processed, year, month, settings or SWEEP_SETTINGS)
 
 
 def payroll_restatement_diff(spark: SparkSession, root: str) -> DataFrame:
