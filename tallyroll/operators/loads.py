@@ -4,10 +4,11 @@ A loader never drops a row silently: every input row either lands in ``kept``
 or in ``rejected`` with the first rule it broke. Exact re-deliveries (copies of
 one id) count once and are neither kept twice nor rejected.
 
-Keeping "the smallest id per natural key" is done with a partially aggregated
-``min`` followed by a semi-join on the id, never with a window over the key: a
-hot key (a shared badge holding a large share of all rows) is then reduced on
-the map side instead of landing whole in one task.
+Keeping "the smallest id per natural key" is one grouped ``min`` over a struct
+that leads with the id and carries the rest of the row, never a window over
+the key. The aggregate is computed partially on the map side, so a hot key (a
+shared badge holding a large share of all rows) is reduced to one row per map
+task before the only shuffle, instead of landing whole in one task.
 """
 
 from __future__ import annotations
@@ -63,21 +64,24 @@ def keep_first(valid: DataFrame, keys: Sequence[str], id_col: str,
                copies: bool = True) -> DataFrame:
     """Rows of ``valid`` holding the smallest ``id_col`` of their ``keys`` group.
 
-    With ``copies``, repeated deliveries of one id (identical rows) are merged
-    after the pick, so only the kept rows pay for it; the semi-join already
-    clusters them by id, and the distinct reuses that partitioning.
+    One partially aggregated ``min`` of ``struct(id, rest of row)`` per key:
+    structs compare field by field, so the minimum is the row with the
+    smallest id. Repeated deliveries of one id are identical rows, so they
+    collapse into that one minimum too; ``copies`` only documents whether the
+    input may hold them, as the result is the same either way.
     """
-    firsts = valid.groupBy(*keys).agg(F.min(id_col).alias(id_col)).select(id_col)
-    kept = valid.join(firsts, id_col, "left_semi")
-    return kept.distinct() if copies else kept
+    rest = [c for c in valid.columns if c not in keys and c != id_col]
+    first = (valid.groupBy(*keys)
+                  .agg(F.min(F.struct(id_col, *rest)).alias("_first")))
+    return first.select(*[F.col(c) if c in keys else F.col(f"_first.{c}").alias(c)
+                          for c in valid.columns])
 
 
 def split_first(valid: DataFrame, keys: Sequence[str], id_col: str,
                 rule: str = "repeated_key") -> tuple[DataFrame, DataFrame]:
     """(first rows, later rows tagged with ``rule``) per ``keys`` group; copies once."""
-    firsts = valid.groupBy(*keys).agg(F.min(id_col).alias(id_col)).select(id_col)
-    kept = valid.join(firsts, id_col, "left_semi").distinct()
-    later = (valid.join(firsts, id_col, "left_anti").distinct()
+    kept = keep_first(valid, keys, id_col)
+    later = (valid.join(kept.select(id_col), id_col, "left_anti").distinct()
                   .withColumn("rule", F.lit(rule)))
     return kept, later
 
@@ -140,9 +144,9 @@ def kept_attendance(attendance: DataFrame, employees: DataFrame,
 
     ``dates`` (start inclusive, end exclusive) restricts the result to those
     attendance dates. The rule keeps one row per employee and *date*, so the
-    window can be applied to the raw rows first: both sides of the
-    smallest-id self-join then scan only the window, and the date filter is
-    pushed into the Parquet reader.
+    window can be applied to the raw rows first: the smallest-id aggregation
+    then sees only the window, and the date filter is pushed into the Parquet
+    reader.
     """
     if dates is not None:
         attendance = attendance.where((F.col("attendance_date") >= F.lit(dates[0]))
