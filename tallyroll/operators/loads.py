@@ -60,6 +60,18 @@ def with_known(df: DataFrame, parents: DataFrame, key: str, parent_key: str | No
         flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
+def _firsts(valid: DataFrame, keys: Sequence[str], id_col: str) -> DataFrame:
+    """Per key: ``_first``, the smallest-id row as a struct, and ``_last``, the largest id."""
+    rest = [c for c in valid.columns if c not in keys and c != id_col]
+    return valid.groupBy(*keys).agg(F.min(F.struct(id_col, *rest)).alias("_first"),
+                                    F.max(id_col).alias("_last"))
+
+
+def _unpack(first: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    return first.select(*[F.col(c) if c in keys else F.col(f"_first.{c}").alias(c)
+                          for c in columns])
+
+
 def keep_first(valid: DataFrame, keys: Sequence[str], id_col: str,
                copies: bool = True) -> DataFrame:
     """Rows of ``valid`` holding the smallest ``id_col`` of their ``keys`` group.
@@ -71,17 +83,29 @@ def keep_first(valid: DataFrame, keys: Sequence[str], id_col: str,
     input may hold them, as the result is the same either way.
     """
     rest = [c for c in valid.columns if c not in keys and c != id_col]
-    first = (valid.groupBy(*keys)
-                  .agg(F.min(F.struct(id_col, *rest)).alias("_first")))
-    return first.select(*[F.col(c) if c in keys else F.col(f"_first.{c}").alias(c)
-                          for c in valid.columns])
+    first = valid.groupBy(*keys).agg(F.min(F.struct(id_col, *rest)).alias("_first"))
+    return _unpack(first, valid.columns, keys)
 
 
 def split_first(valid: DataFrame, keys: Sequence[str], id_col: str,
                 rule: str = "repeated_key") -> tuple[DataFrame, DataFrame]:
-    """(first rows, later rows tagged with ``rule``) per ``keys`` group; copies once."""
-    kept = keep_first(valid, keys, id_col)
-    later = (valid.join(kept.select(id_col), id_col, "left_anti").distinct()
+    """(first rows, later rows tagged with ``rule``) per ``keys`` group; copies once.
+
+    The same aggregation finds the largest id of each key, and a key has later
+    rows exactly when its smallest and largest ids differ. Only those keys (with
+    the id they keep) are joined back to the feed, so the feed itself is not
+    shuffled by id: when repeats are few, Spark broadcasts them under its size
+    check, and otherwise a sort-merge join on the keys takes over.
+    """
+    first = _firsts(valid, keys, id_col)
+    kept = _unpack(first, valid.columns, keys)
+    repeated = (first.where(F.col(f"_first.{id_col}") < F.col("_last"))
+                     .select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                             F.col(f"_first.{id_col}").alias("_kept_id")))
+    on = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys]
+    later = (valid.join(repeated, on, "inner")
+                  .where(F.col(id_col) != F.col("_kept_id"))
+                  .select(*valid.columns).distinct()
                   .withColumn("rule", F.lit(rule)))
     return kept, later
 
