@@ -199,6 +199,26 @@ def net_pay_month_change(ledger: DataFrame) -> DataFrame:
          .alias("change_pct"))
 
 
+def employee_pay_history(ledger: DataFrame) -> DataFrame:
+    """Every employee-period with the change in basic, gross and net from the one before.
+
+    The first period of an employee has no previous period, so its previous
+    period and changes are NULL; a change is NULL when either side is NULL.
+    The window runs per employee over kept ledger rows, one per employee and
+    period, so no window partition is larger than the number of pay periods.
+    """
+    rows = ledger.where(F.col("pay_month").between(1, 12)).select(
+        "employee_id", "pay_year", "pay_month", "basic_salary", "gross_salary", "net_salary")
+    w = Window.partitionBy("employee_id").orderBy("pay_year", "pay_month")
+    prev = {c: F.lag(c).over(w) for c in ("pay_year", "pay_month", "basic_salary",
+                                          "gross_salary", "net_salary")}
+    return rows.select(
+        "employee_id", "pay_year", "pay_month", "basic_salary", "gross_salary", "net_salary",
+        prev["pay_year"].alias("prev_year"), prev["pay_month"].alias("prev_month"),
+        *[(F.col(c) - prev[c]).cast("decimal(13,2)").alias(f"{c.split('_')[0]}_change")
+          for c in ("basic_salary", "gross_salary", "net_salary")])
+
+
 def running_ytd_net(ledger: DataFrame, year: int) -> DataFrame:
     """Cumulative net and gross per employee through each month of ``year``."""
     rows = ledger.where((F.col("pay_year") == year) & F.col("pay_month").between(1, 12))
@@ -357,6 +377,15 @@ SELECT employee_id, pay_year, pay_month, prev_year, prev_month, prev_net, net_sa
 FROM paired
 WHERE prev_year IS NOT NULL AND prev_net IS NOT NULL AND net_salary IS NOT NULL"""
 
+EMPLOYEE_PAY_HISTORY_SQL = f"""WITH {KEPT_LEDGER_SQL}
+SELECT employee_id, pay_year, pay_month, basic_salary, gross_salary, net_salary,
+       lag(pay_year) OVER w AS prev_year, lag(pay_month) OVER w AS prev_month,
+       CAST(basic_salary - lag(basic_salary) OVER w AS DECIMAL(13,2)) AS basic_change,
+       CAST(gross_salary - lag(gross_salary) OVER w AS DECIMAL(13,2)) AS gross_change,
+       CAST(net_salary - lag(net_salary) OVER w AS DECIMAL(13,2)) AS net_change
+FROM kept_ledger WHERE pay_month BETWEEN 1 AND 12
+WINDOW w AS (PARTITION BY employee_id ORDER BY pay_year, pay_month)"""
+
 RUNNING_YTD_NET_SQL = f"""WITH {KEPT_LEDGER_SQL}
 SELECT employee_id, pay_year, pay_month, net_salary,
        CAST(sum(net_salary) OVER w AS DECIMAL(22,2)) AS ytd_net,

@@ -285,6 +285,81 @@ def manager_consistency(departments: DataFrame, employees: DataFrame) -> DataFra
              .select("department_id", "manager_id", "issue", "manager_department_id"))
 
 
+def months_between_periods(later: Column, earlier: Column) -> Column:
+    """Calendar months from the month of ``earlier`` to the month of ``later``."""
+    return ((F.year(later) * 12 + F.month(later))
+            - (F.year(earlier) * 12 + F.month(earlier)))
+
+
+def pending_payment_aging(ledger: DataFrame, as_of: dt.datetime | dt.date) -> DataFrame:
+    """Unpaid ledger rows (Pending or On-Hold) by status and months waited since processing.
+
+    ``months_waiting`` counts calendar months from the month a row was
+    processed to the month of ``as_of``. The report is a grouped aggregate,
+    partially combined on the map side, so a long-unpaid backlog never
+    gathers in one task.
+    """
+    as_of_ts = F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+    unpaid = ledger.where(F.col("payment_status").isin("Pending", "On-Hold"))
+    return (unpaid.withColumn("months_waiting",
+                              months_between_periods(as_of_ts, F.col("processed_on")))
+                  .groupBy("payment_status", "months_waiting")
+                  .agg(F.count("*").alias("rows"),
+                       F.count_distinct("employee_id").alias("employees"),
+                       F.min(F.struct("pay_year", "pay_month")).alias("_oldest"),
+                       _sum_money("net_salary").alias("net_waiting"))
+                  .select("payment_status", "months_waiting", "rows", "employees",
+                          F.col("_oldest.pay_year").alias("oldest_pay_year"),
+                          F.col("_oldest.pay_month").alias("oldest_pay_month"),
+                          "net_waiting"))
+
+
+def manager_span_of_control(departments: DataFrame, employees: DataFrame) -> DataFrame:
+    """Per department manager: departments managed and active employees in them.
+
+    Active employees are counted per department first (a partial aggregate
+    over the employees), so the join to departments and the grouping by
+    manager see one row per department. Departments without a manager are
+    left out; a manager absent from the employees keeps a NULL name.
+    """
+    active = (employees.where(F.col("is_active"))
+                       .groupBy("department_id").agg(F.count("*").alias("_active")))
+    managed = (departments.where(F.col("manager_id").isNotNull())
+                          .select("department_id", "manager_id")
+                          .join(active, "department_id", "left"))
+    per_manager = (managed.groupBy("manager_id")
+                          .agg(F.count("*").alias("departments_managed"),
+                               F.sum(F.coalesce(F.col("_active"), F.lit(0)))
+                                .cast("long").alias("active_employees")))
+    names = employees.select(F.col("employee_id").alias("manager_id"),
+                             employee_name().alias("manager_name"))
+    return (per_manager.join(names, "manager_id", "left")
+                       .select("manager_id", "manager_name", "departments_managed",
+                               "active_employees"))
+
+
+def _share(part: str, whole: str) -> Column:
+    return F.when(F.col(whole) != 0,
+                  F.col(part).cast("double") / F.col(whole).cast("double"))
+
+
+def absence_deduction_by_department(summary: DataFrame) -> DataFrame:
+    """Per department and pay period: absence and late deductions and their share of gross.
+
+    Sums skip NULL parts; a share is NULL when the period's gross is zero or NULL.
+    """
+    per_dept = (summary.groupBy("department_id", "department_name", "pay_year", "pay_month")
+                       .agg(F.count("*").alias("rows"),
+                            _sum_money("absence_deduction").alias("total_absence_deduction"),
+                            _sum_money("late_deduction").alias("total_late_deduction"),
+                            _sum_money("gross_salary").alias("total_gross")))
+    return per_dept.select(
+        "department_id", "department_name", "pay_year", "pay_month", "rows",
+        "total_absence_deduction", "total_late_deduction", "total_gross",
+        _share("total_absence_deduction", "total_gross").alias("absence_share"),
+        _share("total_late_deduction", "total_gross").alias("late_share"))
+
+
 # ---------------------------------------------------------------- attendance by department
 
 def _with_month(df: DataFrame) -> DataFrame:
@@ -608,3 +683,38 @@ SELECT e.department_id, attendance_year, attendance_month,
 FROM per_emp p JOIN employees e USING (employee_id)
 JOIN departments d ON e.department_id = d.department_id
 QUALIFY rank <= 3"""
+
+PENDING_PAYMENT_AGING_SQL = f"""WITH {KEPT_LEDGER_SQL},
+aged AS (
+  SELECT *, (2024 * 12 + 6) - (year(processed_on) * 12 + month(processed_on))
+              AS months_waiting
+  FROM kept_ledger WHERE payment_status IN ('Pending', 'On-Hold'))
+SELECT payment_status, months_waiting, count(*) AS rows,
+       count(DISTINCT employee_id) AS employees,
+       min(pay_year * 100 + pay_month) // 100 AS oldest_pay_year,
+       min(pay_year * 100 + pay_month) % 100 AS oldest_pay_month,
+       CAST(sum(net_salary) AS DECIMAL(22,2)) AS net_waiting
+FROM aged GROUP BY payment_status, months_waiting"""
+
+MANAGER_SPAN_OF_CONTROL_SQL = """
+SELECT d.manager_id, any_value(m.first_name || ' ' || m.last_name) AS manager_name,
+       count(DISTINCT d.department_id) AS departments_managed,
+       count(e.employee_id) AS active_employees
+FROM departments d
+LEFT JOIN employees e ON e.department_id = d.department_id AND e.is_active
+LEFT JOIN employees m ON m.employee_id = d.manager_id
+WHERE d.manager_id IS NOT NULL
+GROUP BY d.manager_id"""
+
+ABSENCE_DEDUCTION_BY_DEPARTMENT_SQL = f"""WITH {SUMMARY_ROWS_SQL},
+per_dept AS (
+  SELECT department_id, department_name, pay_year, pay_month, count(*) AS rows,
+         CAST(sum(absence_deduction) AS DECIMAL(22,2)) AS total_absence_deduction,
+         CAST(sum(late_deduction) AS DECIMAL(22,2)) AS total_late_deduction,
+         CAST(sum(gross_salary) AS DECIMAL(22,2)) AS total_gross
+  FROM summary GROUP BY department_id, department_name, pay_year, pay_month)
+SELECT *, CAST(total_absence_deduction AS DOUBLE) / nullif(CAST(total_gross AS DOUBLE), 0)
+            AS absence_share,
+          CAST(total_late_deduction AS DOUBLE) / nullif(CAST(total_gross AS DOUBLE), 0)
+            AS late_share
+FROM per_dept"""

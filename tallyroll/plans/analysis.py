@@ -59,6 +59,10 @@ def net_pay_month_change(spark: SparkSession, root: str) -> DataFrame:
     return A.net_pay_month_change(kept_ledger_of(spark, root))
 
 
+def employee_pay_history(spark: SparkSession, root: str) -> DataFrame:
+    return A.employee_pay_history(kept_ledger_of(spark, root))
+
+
 def running_ytd_net(spark: SparkSession, root: str, year: int = STANDARD_AS_OF.year
                     ) -> DataFrame:
     return A.running_ytd_net(kept_ledger_of(spark, root), year)

@@ -88,3 +88,16 @@ def top_earners_per_department(spark: SparkSession, root: str) -> DataFrame:
 
 def top_late_per_department(spark: SparkSession, root: str) -> DataFrame:
     return R.top_late_per_department(kept_attendance_of(spark, root), *_dims(spark, root))
+
+
+def pending_payment_aging(spark: SparkSession, root: str) -> DataFrame:
+    return R.pending_payment_aging(kept_ledger_of(spark, root), STANDARD_AS_OF)
+
+
+def manager_span_of_control(spark: SparkSession, root: str) -> DataFrame:
+    employees, departments = _dims(spark, root)
+    return R.manager_span_of_control(departments, employees)
+
+
+def absence_deduction_by_department(spark: SparkSession, root: str) -> DataFrame:
+    return R.absence_deduction_by_department(summary_of(spark, root))

@@ -84,6 +84,14 @@ CASES = {
     "net_pay_month_change": (analysis.net_pay_month_change,
                              analytics.NET_PAY_MONTH_CHANGE_SQL),
     "running_ytd_net": (analysis.running_ytd_net, analytics.RUNNING_YTD_NET_SQL),
+    "employee_pay_history": (analysis.employee_pay_history,
+                             analytics.EMPLOYEE_PAY_HISTORY_SQL),
+    "pending_payment_aging": (reporting.pending_payment_aging,
+                              reports.PENDING_PAYMENT_AGING_SQL),
+    "manager_span_of_control": (reporting.manager_span_of_control,
+                                reports.MANAGER_SPAN_OF_CONTROL_SQL),
+    "absence_deduction_by_department": (reporting.absence_deduction_by_department,
+                                        reports.ABSENCE_DEDUCTION_BY_DEPARTMENT_SQL),
     "overdue_leave_requests": (analysis.overdue_leave_requests,
                                analytics.OVERDUE_LEAVE_REQUESTS_SQL),
     "late_attendance_after_payroll": (analysis.late_attendance_after_payroll,
