@@ -58,10 +58,62 @@ def _flagged(df: DataFrame, name: str, checks: list[tuple[str, Column]]) -> Data
               .select(F.lit(name).alias("table_name"), "rule", "row_id"))
 
 
+def _null_checks(name: str) -> list[tuple[str, Column]]:
+    return [(c, F.col(c).isNull()) for c in REQUIRED.get(name, ())]
+
+
+def _range_checks(name: str) -> list[tuple[str, Column]]:
+    if name == "salaries":
+        return [("basic_salary", F.col("basic_salary") < 0)]
+    if name == "payroll_records":
+        return [("pay_month", ~F.col("pay_month").between(1, 12))]
+    return []
+
+
+def _domain_checks(name: str) -> list[tuple[str, Column]]:
+    return [(c, F.col(c).isNotNull() & canonical(c, allowed).isNull())
+            for c, allowed in DOMAINS.get(name, ())]
+
+
+def _type_checks(name: str) -> list[tuple[str, Column]]:
+    checks = [(c, F.length(c) > n) for c, n in MAX_LENGTHS.get(name, ())]
+    if name == "attendance":
+        checks += [(c, ~F.col(c).between(0, SECONDS_PER_DAY - 1))
+                   for c in ("check_in", "check_out")]
+    return checks
+
+
+ROW_CHECKS = {"null": _null_checks, "domain": _domain_checks, "range": _range_checks,
+              "type": _type_checks}
+
+
+def row_level_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The null, domain, range and type audits with one scan per table.
+
+    Every rule that looks at one row at a time is evaluated in the same
+    projection, and the failed (kind, rule) pairs are exploded, so each table
+    is read once however many rules it has.
+    """
+    parts = []
+    for name, df in tables.items():
+        checks = [(kind, rule, bad) for kind, fn in ROW_CHECKS.items() for rule, bad in fn(name)]
+        if not checks:
+            continue
+        fails = F.filter(
+            F.array(*[F.when(bad, F.struct(F.lit(kind).alias("kind"), F.lit(rule).alias("rule")))
+                      for kind, rule, bad in checks]),
+            lambda r: r.isNotNull())
+        parts.append(df.select(F.col(_id_col(name)).cast("long").alias("row_id"),
+                               F.explode(fails).alias("_f"))
+                       .select(F.col("_f.kind").alias("kind"), F.lit(name).alias("table_name"),
+                               F.col("_f.rule").alias("rule"), "row_id"))
+    return _union(parts)
+
+
 def null_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Required columns holding NULL. Repeated rows give one result row."""
-    parts = [_flagged(tables[name], name, [(c, F.col(c).isNull()) for c in cols])
-             for name, cols in REQUIRED.items() if name in tables]
+    parts = [_flagged(tables[name], name, _null_checks(name))
+             for name in REQUIRED if name in tables]
     return _union(parts).distinct()
 
 
@@ -100,13 +152,13 @@ def unique_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
 def domain_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Enumeration values outside their allowed set (padding and case ignored)."""
     parts = []
-    for name, domains in DOMAINS.items():
+    for name in DOMAINS:
         if name not in tables:
             continue
         df = tables[name]
         rid = _id_col(name)
-        for c, allowed in domains:
-            parts.append(df.where(F.col(c).isNotNull() & canonical(c, allowed).isNull())
+        for c, bad in _domain_checks(name):
+            parts.append(df.where(bad)
                            .select(F.lit(name).alias("table_name"), F.lit(c).alias("rule"),
                                    F.col(rid).cast("long").alias("row_id"),
                                    F.col(c).alias("value")))
@@ -115,13 +167,8 @@ def domain_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def range_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Negative basic salaries; pay months outside 1 to 12. NULL passes."""
-    parts = []
-    if "salaries" in tables:
-        parts.append(_flagged(tables["salaries"], "salaries",
-                              [("basic_salary", F.col("basic_salary") < 0)]))
-    if "payroll_records" in tables:
-        parts.append(_flagged(tables["payroll_records"], "payroll_records",
-                              [("pay_month", ~F.col("pay_month").between(1, 12))]))
+    parts = [_flagged(tables[name], name, _range_checks(name))
+             for name in ("salaries", "payroll_records") if name in tables]
     return _union(parts).distinct()
 
 
@@ -147,15 +194,8 @@ def foreign_key_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def type_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Strings longer than declared (in characters) and times of day outside a day."""
-    parts = []
-    for name, limits in MAX_LENGTHS.items():
-        if name not in tables:
-            continue
-        checks = [(c, F.length(c) > n) for c, n in limits]
-        if name == "attendance":
-            checks += [(c, ~F.col(c).between(0, SECONDS_PER_DAY - 1))
-                       for c in ("check_in", "check_out")]
-        parts.append(_flagged(tables[name], name, checks))
+    parts = [_flagged(tables[name], name, _type_checks(name))
+             for name in MAX_LENGTHS if name in tables]
     return _union(parts).distinct()
 
 
@@ -175,12 +215,9 @@ def data_quality_audit(tables: Mapping[str, DataFrame]) -> DataFrame:
         return df.select(F.lit(kind).alias("kind"), *VIOLATION_COLUMNS)
 
     parts = [
-        tag(null_violations(tables), "null"),
+        row_level_violations(tables).select("kind", *VIOLATION_COLUMNS),
         tag(unique_violations(tables), "unique"),
-        tag(domain_violations(tables), "domain"),
-        tag(range_violations(tables), "range"),
         tag(foreign_key_violations(tables), "foreign_key"),
-        tag(type_violations(tables), "type"),
     ]
     if "payroll_records" in tables:
         neg = negative_net_rows(tables["payroll_records"])
