@@ -49,12 +49,19 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 def _flagged(df: DataFrame, name: str, checks: list[tuple[str, Column]]) -> DataFrame:
-    """One scan of ``df``: a row per (rule, row) whose check column is true."""
+    """One scan of ``df``: a row per (rule, row) whose check column is true.
+
+    Rows passing every check are dropped before any array is built.
+    """
     rid = _id_col(name)
-    fails = F.filter(F.array(*[F.when(bad, F.lit(rule)) for rule, bad in checks]),
-                     lambda r: r.isNotNull())
-    return (df.select(F.col(rid).cast("long").alias("row_id"),
-                      F.explode(fails).alias("rule"))
+    any_bad = F.lit(False)
+    for _, bad in checks:
+        any_bad = any_bad | F.coalesce(bad, F.lit(False))
+    verdicts = F.array(*[F.when(bad, F.lit(rule)) for rule, bad in checks])
+    return (df.where(any_bad)
+              .select(F.col(rid).cast("long").alias("row_id"),
+                      F.explode(verdicts).alias("rule"))
+              .where(F.col("rule").isNotNull())
               .select(F.lit(name).alias("table_name"), "rule", "row_id"))
 
 
@@ -91,20 +98,25 @@ def row_level_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The null, domain, range and type audits with one scan per table.
 
     Every rule that looks at one row at a time is evaluated in the same
-    projection, and the failed (kind, rule) pairs are exploded, so each table
-    is read once however many rules it has.
+    scan, so each table is read once however many rules it has. Rows that pass
+    every rule are filtered out first; only the few that fail one are
+    expanded into their failed (kind, rule) pairs.
     """
     parts = []
     for name, df in tables.items():
         checks = [(kind, rule, bad) for kind, fn in ROW_CHECKS.items() for rule, bad in fn(name)]
         if not checks:
             continue
-        fails = F.filter(
-            F.array(*[F.when(bad, F.struct(F.lit(kind).alias("kind"), F.lit(rule).alias("rule")))
-                      for kind, rule, bad in checks]),
-            lambda r: r.isNotNull())
-        parts.append(df.select(F.col(_id_col(name)).cast("long").alias("row_id"),
-                               F.explode(fails).alias("_f"))
+        verdicts = F.array(*[F.when(bad, F.struct(F.lit(kind).alias("kind"),
+                                                  F.lit(rule).alias("rule")))
+                             for kind, rule, bad in checks])
+        any_bad = F.lit(False)
+        for _, _, bad in checks:
+            any_bad = any_bad | F.coalesce(bad, F.lit(False))
+        parts.append(df.where(any_bad)
+                       .select(F.col(_id_col(name)).cast("long").alias("row_id"),
+                               F.explode(verdicts).alias("_f"))
+                       .where(F.col("_f").isNotNull())
                        .select(F.col("_f.kind").alias("kind"), F.lit(name).alias("table_name"),
                                F.col("_f.rule").alias("rule"), "row_id"))
     return _union(parts)
