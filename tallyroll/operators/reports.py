@@ -360,6 +360,38 @@ def absence_deduction_by_department(summary: DataFrame) -> DataFrame:
         _share("total_late_deduction", "total_gross").alias("late_share"))
 
 
+def _money_change(a: str, b: str) -> Column:
+    return (F.col(a) - F.col(b)).cast(MONEY_SUM)
+
+
+def payroll_ledger_variance(ledger: DataFrame) -> DataFrame:
+    """Per pay period: company gross, net and head count, and their change from the month before.
+
+    The previous period is the previous calendar month; when the ledger has no
+    rows for it, the previous figures and the changes are NULL. Periods are
+    matched with an equi-join on a month index over the per-period totals (one
+    row per period), so no window ever gathers all periods into one task.
+    """
+    index = F.col("pay_year") * 12 + F.col("pay_month") - 1
+    totals = (ledger.where(F.col("pay_month").between(1, 12))
+                    .groupBy("pay_year", "pay_month")
+                    .agg(_sum_money("gross_salary").alias("total_gross"),
+                         _sum_money("net_salary").alias("total_net"),
+                         F.count_distinct("employee_id").alias("employees"))
+                    .withColumn("_index", index))
+    prev = totals.select((F.col("_index") + 1).alias("_index"),
+                         F.col("total_gross").alias("prev_gross"),
+                         F.col("total_net").alias("prev_net"),
+                         F.col("employees").alias("prev_employees"))
+    return (totals.join(prev, "_index", "left")
+                  .select("pay_year", "pay_month", "total_gross", "total_net", "employees",
+                          "prev_gross", "prev_net", "prev_employees",
+                          _money_change("total_gross", "prev_gross").alias("gross_change"),
+                          _money_change("total_net", "prev_net").alias("net_change"),
+                          (F.col("employees") - F.col("prev_employees"))
+                           .alias("employee_change")))
+
+
 # ---------------------------------------------------------------- attendance by department
 
 def _with_month(df: DataFrame) -> DataFrame:
@@ -718,3 +750,16 @@ SELECT *, CAST(total_absence_deduction AS DOUBLE) / nullif(CAST(total_gross AS D
           CAST(total_late_deduction AS DOUBLE) / nullif(CAST(total_gross AS DOUBLE), 0)
             AS late_share
 FROM per_dept"""
+
+PAYROLL_LEDGER_VARIANCE_SQL = f"""WITH {KEPT_LEDGER_SQL},
+totals AS (
+  SELECT pay_year, pay_month, CAST(sum(gross_salary) AS DECIMAL(22,2)) AS total_gross,
+         CAST(sum(net_salary) AS DECIMAL(22,2)) AS total_net,
+         count(DISTINCT employee_id) AS employees, pay_year * 12 + pay_month - 1 AS idx
+  FROM kept_ledger WHERE pay_month BETWEEN 1 AND 12 GROUP BY pay_year, pay_month)
+SELECT t.pay_year, t.pay_month, t.total_gross, t.total_net, t.employees,
+       p.total_gross AS prev_gross, p.total_net AS prev_net, p.employees AS prev_employees,
+       CAST(t.total_gross - p.total_gross AS DECIMAL(22,2)) AS gross_change,
+       CAST(t.total_net - p.total_net AS DECIMAL(22,2)) AS net_change,
+       t.employees - p.employees AS employee_change
+FROM totals t LEFT JOIN totals p ON p.idx = t.idx - 1"""

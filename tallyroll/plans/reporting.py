@@ -101,3 +101,7 @@ def manager_span_of_control(spark: SparkSession, root: str) -> DataFrame:
 
 def absence_deduction_by_department(spark: SparkSession, root: str) -> DataFrame:
     return R.absence_deduction_by_department(summary_of(spark, root))
+
+
+def payroll_ledger_variance(spark: SparkSession, root: str) -> DataFrame:
+    return R.payroll_ledger_variance(kept_ledger_of(spark, root))

@@ -92,6 +92,8 @@ CASES = {
                                 reports.MANAGER_SPAN_OF_CONTROL_SQL),
     "absence_deduction_by_department": (reporting.absence_deduction_by_department,
                                         reports.ABSENCE_DEDUCTION_BY_DEPARTMENT_SQL),
+    "payroll_ledger_variance": (reporting.payroll_ledger_variance,
+                                reports.PAYROLL_LEDGER_VARIANCE_SQL),
     "overdue_leave_requests": (analysis.overdue_leave_requests,
                                analytics.OVERDUE_LEAVE_REQUESTS_SQL),
     "late_attendance_after_payroll": (analysis.late_attendance_after_payroll,
