@@ -127,16 +127,16 @@ def priced_rows(df: DataFrame, working_days: int | Column, penalty: Decimal | Co
               .withColumn("net_salary", money(F.col("gross_salary") - F.col("total_deductions"))))
 
 
-def payroll_rows(payable: DataFrame, kept_attendance: DataFrame, processed: DataFrame,
-                 periods: Sequence[tuple[int, int]], as_of: dt.datetime,
-                 policy: PayrollPolicy = DEFAULT_POLICY,
-                 working_days: int | None = None,
-                 penalty: Decimal | None = None) -> DataFrame:
-    """New ledger rows (``payroll_id`` NULL) for the given (year, month) periods.
+def priced_period_rows(payable: DataFrame, kept_attendance: DataFrame, processed: DataFrame,
+                       periods: Sequence[tuple[int, int]], as_of: dt.datetime,
+                       policy: PayrollPolicy = DEFAULT_POLICY,
+                       working_days: int | None = None,
+                       penalty: Decimal | None = None) -> DataFrame:
+    """Every missing employee-period of ``periods``, priced, before any period is rejected.
 
     ``processed`` holds (employee_id, pay_year, pay_month) of every stored ledger
     row, valid or not; such employee-periods are skipped so a rerun adds only
-    what is missing. A period with any negative net contributes no rows.
+    what is missing.
     """
     wd = policy.working_days if working_days is None else working_days
     pen = policy.late_penalty_per_minute if penalty is None else penalty
@@ -160,10 +160,35 @@ def payroll_rows(payable: DataFrame, kept_attendance: DataFrame, processed: Data
                             F.when(attendance_hold("days_worked", "days_absent", policy),
                                    F.lit("On-Hold")).otherwise(F.lit("Pending")))
                 .withColumn("payroll_id", F.lit(None).cast("long")))
-    rejected_periods = (rows.where(F.col("net_salary") < 0)
-                            .select("pay_year", "pay_month").distinct())
-    return (rows.join(rejected_periods, ["pay_year", "pay_month"], "left_anti")
-                .select(*LEDGER_COLUMNS))
+    return rows.select(*LEDGER_COLUMNS)
+
+
+def rejected_periods(rows: DataFrame) -> DataFrame:
+    """(pay_year, pay_month) of the periods holding a negative net; at most one per period."""
+    return rows.where(F.col("net_salary") < 0).select("pay_year", "pay_month").distinct()
+
+
+def without_periods(rows: DataFrame, periods: Sequence[tuple[int, int]]) -> DataFrame:
+    """``rows`` minus the given periods, as a filter, so the row order is kept."""
+    drop = F.lit(False)
+    for y, m in periods:
+        drop = drop | ((F.col("pay_year") == y) & (F.col("pay_month") == m))
+    return rows.where(~drop)
+
+
+def payroll_rows(payable: DataFrame, kept_attendance: DataFrame, processed: DataFrame,
+                 periods: Sequence[tuple[int, int]], as_of: dt.datetime,
+                 policy: PayrollPolicy = DEFAULT_POLICY,
+                 working_days: int | None = None,
+                 penalty: Decimal | None = None) -> DataFrame:
+    """New ledger rows (``payroll_id`` NULL) for the given (year, month) periods.
+
+    A period with any negative net contributes no rows: one such row would
+    reject the whole insert of that period.
+    """
+    rows = priced_period_rows(payable, kept_attendance, processed, periods, as_of, policy,
+                              working_days, penalty)
+    return rows.join(rejected_periods(rows), ["pay_year", "pay_month"], "left_anti")
 
 
 def timestamp_literal(ts: dt.datetime) -> Column:

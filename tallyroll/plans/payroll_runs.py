@@ -55,9 +55,14 @@ def run_periods(spark: SparkSession, root: str, ledger_path: str,
     att = kept_attendance(t["attendance"], t["employees"], policy,
                           dates=P.periods_span(periods))
     processed = P.processed_keys(t["payroll_records"], stored)
-    # Sorted (a distributed range sort) so the new ids follow period, then employee.
-    rows = (P.payroll_rows(payable, att, processed, periods, as_of, policy)
-            .orderBy("pay_year", "pay_month", "employee_id").checkpoint())
+    # Sorted (a distributed range sort) so the new ids follow period, then employee,
+    # and priced once: the periods to reject are read from the checkpointed rows
+    # (at most one per requested period) and dropped with a filter, which keeps
+    # the order.
+    priced = (P.priced_period_rows(payable, att, processed, periods, as_of, policy)
+              .orderBy("pay_year", "pay_month", "employee_id").checkpoint())
+    rejected = [(r.pay_year, r.pay_month) for r in P.rejected_periods(priced).collect()]
+    rows = P.without_periods(priced, rejected)
     if rows.isEmpty():
         return rows
     above = max_id(t["payroll_records"], stored, id_col="payroll_id")

@@ -103,6 +103,31 @@ def test_negative_net_rejects_the_whole_month(spark):
     assert sorted((r["pay_month"], r["employee_id"]) for r in rows.collect()) == [(5, 1), (5, 2)]
 
 
+def test_run_appends_nothing_for_a_month_with_a_negative_net(spark, scratch):
+    from tallyroll.plans import payroll_runs
+
+    employees = frame(spark, "employees", [employee(1), employee(2), employee(3)])
+    salaries = frame(spark, "salaries", [salary(1, 1, "1000.00"), salary(2, 2, "1000.00"),
+                                         salary(3, 3, "2000.00")])
+    # Made-up lateness: ten June days of three hours late wipe out employee 1's pay.
+    att = frame(spark, "attendance", [
+        attendance(i, 1, dt.date(2024, 6, i), "Present", 12 * 3600) for i in range(1, 11)])
+    ledger = frame(spark, "payroll_records", [dict(
+        payroll_id=40, employee_id=3, pay_month=5, pay_year=2024,
+        basic_salary=D("2000.00"), late_deduction=D("0"), other_deductions=D("0"),
+        processed_on=STANDARD_AS_OF, payment_status="Paid")])
+    root = f"{scratch}/tables"
+    for name, df in (("employees", employees), ("salaries", salaries), ("attendance", att),
+                     ("payroll_records", ledger)):
+        df.write.parquet(f"{root}/{name}.parquet")
+    appended = payroll_runs.run_periods(spark, root, f"{scratch}/ledger",
+                                        [(2024, 5), (2024, 6)], STANDARD_AS_OF)
+    got = sorted((r["payroll_id"], r["pay_month"], r["employee_id"]) for r in appended.collect())
+    assert got == [(41, 5, 1), (42, 5, 2)]
+    stored = payroll_runs.read_ledger(spark, f"{scratch}/ledger")
+    assert sorted(r["payroll_id"] for r in stored.collect()) == [41, 42]
+
+
 def test_absence_deduction_multiplies_before_rounding(spark):
     got = _one(spark, payroll.absence_deduction("b", "a", 22), "b decimal(12,2), a int",
                (D("10000.00"), 11), (D("12345.67"), 3), (D("0.00"), 5), (D("1.00"), None))
