@@ -160,10 +160,18 @@ def merged_leave_periods(kept_leave: DataFrame) -> DataFrame:
 
     Requests are ordered by start; a request opens a new period when it starts
     more than one day after the latest end seen so far for that employee.
+
+    Requests of one employee that start on the same day always share a period,
+    so they are first reduced to one row per employee and start date (latest
+    end, request count) by a partial aggregate on the map side. The window
+    then holds at most one row per calendar day for an employee, however many
+    requests that employee files.
     """
-    lv = kept_leave.where((F.col("status") == "Approved")
-                          & (F.col("end_date") >= F.col("start_date")))
-    order = Window.partitionBy("employee_id").orderBy("start_date", "end_date", "leave_id")
+    lv = (kept_leave.where((F.col("status") == "Approved")
+                           & (F.col("end_date") >= F.col("start_date")))
+                    .groupBy("employee_id", "start_date")
+                    .agg(F.max("end_date").alias("end_date"), F.count("*").alias("_n")))
+    order = Window.partitionBy("employee_id").orderBy("start_date")
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     opened = (lv.withColumn("_reach", F.max("end_date").over(before))
                 .withColumn("_new", F.when(F.col("_reach").isNull()
@@ -174,7 +182,7 @@ def merged_leave_periods(kept_leave: DataFrame) -> DataFrame:
     return (opened.groupBy("employee_id", "_period")
                   .agg(F.min("start_date").alias("period_start"),
                        F.max("end_date").alias("period_end"),
-                       F.count("*").alias("requests"))
+                       F.sum("_n").cast("long").alias("requests"))
                   .select("employee_id", "period_start", "period_end",
                           (F.datediff("period_end", "period_start") + 1).cast("int")
                           .alias("days"), "requests"))

@@ -8,7 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from builders import employee, frame
-from tallyroll.operators import graph, models, sketches
+from tallyroll.operators import analytics, graph, models, sketches
 from tallyroll.plans import analysis, common
 
 
@@ -111,3 +111,42 @@ def test_anomaly_scores_flag_a_made_up_outlier(spark, data_dir):
     assert row["flagged"]
     share = scores.where("flagged").count() / scores.count()
     assert share < 0.1
+
+
+def _brute_leave_periods(requests: list[tuple]) -> set:
+    """Maximal runs of consecutive covered days per employee, with their request counts."""
+    days: dict[int, set] = {}
+    kept = [(e, s, t) for _, e, s, t, status in requests if status == "Approved" and t >= s]
+    for e, s, t in kept:
+        days.setdefault(e, set()).update(s + dt.timedelta(n) for n in range((t - s).days + 1))
+    out = set()
+    for e, covered in days.items():
+        ordered = sorted(covered)
+        run_start = prev = ordered[0]
+        for d in ordered[1:] + [None]:
+            if d is not None and (d - prev).days == 1:
+                prev = d
+                continue
+            n = sum(1 for k, s, t in kept if k == e and run_start <= s and t <= prev)
+            out.add((e, run_start, prev, (prev - run_start).days + 1, n))
+            if d is not None:
+                run_start = prev = d
+    return out
+
+
+def test_merged_leave_periods_match_covered_day_runs(spark):
+    rng = random.Random(7)
+    base = dt.date(2024, 1, 1)
+    rows = []
+    for i in range(1, 400):
+        # Employee 1 files most requests, many on the same start days.
+        e = 1 if i % 3 else rng.randint(2, 6)
+        s = base + dt.timedelta(rng.randint(0, 60) if e == 1 else rng.randint(0, 200))
+        t = s + dt.timedelta(rng.randint(-2, 4))
+        status = rng.choice(["Approved", "Approved", "Approved", "Pending", "Rejected"])
+        rows.append((i, e, s, t, status))
+    leave = frame(spark, "leave_requests", [
+        dict(leave_id=i, employee_id=e, leave_type="Annual", start_date=s, end_date=t,
+             status=st, requested_on=dt.datetime(2024, 1, 1)) for i, e, s, t, st in rows])
+    got = {tuple(r) for r in analytics.merged_leave_periods(leave).collect()}
+    assert got == _brute_leave_periods(rows)
