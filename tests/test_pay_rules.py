@@ -158,3 +158,23 @@ def test_decimals_never_become_doubles(spark):
     assert types["tax_deduction"] == "decimal(12,2)"
     assert types["gross_salary"] == "decimal(12,2)"
     assert Decimal is type(payable.first()["gross_salary"])
+
+
+def test_large_bracket_tables_join_through_bins_like_the_broadcast(spark):
+    from tallyroll.operators import tax
+
+    # A made-up schedule of 300 bands, 1,000.00 wide, the last one unbounded.
+    bands = [(i + 1, D(f"{i * 1000}.00"), None if i == 299 else D(f"{(i + 1) * 1000}.00"),
+              D(f"{(i % 30) / 100:.2f}"), f"band {i}") for i in range(300)]
+    brackets = spark.createDataFrame(
+        bands, "tax_bracket_id long, min_income decimal(12,2), max_income decimal(12,2), "
+               "tax_rate decimal(5,2), description string")
+    gross = [(1, None), (2, D("-5.00")), (3, D("0.00")), (4, D("999999.99"))]
+    gross += [(10 + k, D(f"{k * 1000}.00") + d)
+              for k in range(0, 300, 7) for d in (D("0.00"), D("0.01"), D("-0.01"))]
+    df = spark.createDataFrame(gross, "employee_id long, gross_salary decimal(12,2)")
+    cols = ["employee_id", "gross_salary", "tax_bracket_id", "tax_rate", "tax_deduction"]
+    broadcast = tax.with_bracket_tax(df, brackets).select(*cols)
+    binned = tax.with_bracket_tax(df, brackets, max_broadcast=0).select(*cols)
+    assert sorted(broadcast.collect()) == sorted(binned.collect())
+    assert binned.count() == len(gross)
