@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyroll.llm import language, secrets, sharding
+from tallyroll.llm import contamination, language, main_text, near_duplicates, secrets, sharding
 from tallyroll.llm.storage import read
 
 SHARDS = 8
@@ -60,3 +60,22 @@ def document_language(spark: SparkSession, root: str) -> DataFrame:
     model = language.train(docs.filter(~held_out))
     return language.identify(docs, model).select("doc_id", held_out.alias("held_out"),
                                                  "lang_pred", "score")
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """SimHash fingerprint of every document over three-word shingles, and the group it
+    forms with the documents it reaches through steps of two bits or fewer."""
+    return near_duplicates.near_duplicate_groups(read(spark, root, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Whether every document holds most of a benchmark item, in whatever order."""
+    return contamination.contamination(read(spark, root, "documents"),
+                                       read(spark, root, "benchmark"))
+
+
+def page_main_text(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of every web page, without what surrounds it."""
+    pages = read(spark, root, "pages").withColumn("page", F.struct("page_id", "url"))
+    return main_text.extract_main_text(pages, "page").select(
+        "page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
