@@ -29,6 +29,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -133,28 +134,34 @@ class Benchmark:
         return found
 
 
+def benchmark_blocks(benchmark: DataFrame, block_chars: int, item_id_col: str,
+                     item_text_col: str) -> list[Broadcast]:
+    """The distinct items as broadcast lists of (id, text), about ``block_chars`` characters each."""
+    items = benchmark.select(F.col(item_id_col).alias("item"),
+                             F.col(item_text_col).cast("string").alias("text")).distinct()
+    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = 1 + chars // block_chars
+    block = F.pmod(F.xxhash64("item", "text"), F.lit(blocks))
+    context = benchmark.sparkSession.sparkContext
+    return [context.broadcast([tuple(row) for row in items.filter(block == i).collect()])
+            for i in range(blocks)]
+
+
 def contamination(docs: DataFrame, benchmark: DataFrame, min_match: int = 5,
                   min_coverage: float = 0.5, block_chars: int = BLOCK_CHARS,
                   id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id",
                   item_text_col: str = "text") -> DataFrame:
     """One row per document: id, ``contaminated``, ``coverage`` (of the most covered item)
     and ``items`` (ids of all items covered by ``min_coverage`` or more, in order)."""
-    items = benchmark.select(F.col(item_id_col).alias("item"),
-                             F.col(item_text_col).cast("string").alias("text")).distinct()
-    chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
-    blocks = 1 + chars // block_chars
-    item_type = items.schema["item"].dataType.simpleString()
-    hit_type = pa.list_(to_arrow_type(items.schema["item"].dataType))
+    item_type = benchmark.schema[item_id_col].dataType
+    hit_type = pa.list_(to_arrow_type(item_type))
     picked = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     schema = (f"id {picked.schema['id'].dataType.simpleString()}, coverage double, "
-              f"items array<{item_type}>")
-
-    def one_block(block: int) -> DataFrame:
-        part = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
-        shared = docs.sparkSession.sparkContext.broadcast([tuple(row) for row in part.collect()])
+              f"items array<{item_type.simpleString()}>")
 
+    def one_block(block: Broadcast) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            index = Benchmark(shared.value, min_match)
+            index = Benchmark(block.value, min_match)
             for batch in batches:
                 found = [index.coverage(text.as_py()) for text in batch.column(1)]
                 best = [max((share for _, share in one), default=0.0) for one in found]
@@ -165,9 +172,30 @@ def contamination(docs: DataFrame, benchmark: DataFrame, min_match: int = 5,
 
         return picked.mapInArrow(search, schema)
 
-    found = reduce(DataFrame.union, map(one_block, range(blocks)))
-    if blocks > 1:
+    blocks = benchmark_blocks(benchmark, block_chars, item_id_col, item_text_col)
+    found = reduce(DataFrame.union, map(one_block, blocks))
+    if len(blocks) > 1:
         found = found.groupBy("id").agg(F.max("coverage").alias("coverage"),
                                         F.flatten(F.collect_list("items")).alias("items"))
     return found.select(F.col("id").alias(id_col), (F.size("items") > 0).alias("contaminated"),
                         "coverage", F.array_sort(F.array_distinct("items")).alias("items"))
+
+
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_match: int = 5,
+                      min_coverage: float = 0.5, block_chars: int = BLOCK_CHARS,
+                      text_col: str = "text", item_id_col: str = "item_id",
+                      item_text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows that hold a benchmark item. Rows stay where they are."""
+    at = docs.columns.index(text_col)
+
+    def without(rows: DataFrame, block: Broadcast) -> DataFrame:
+        def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            index = Benchmark(block.value, min_match)
+            for batch in batches:
+                clean = [all(share < min_coverage for _, share in index.coverage(text.as_py()))
+                         for text in batch.column(at)]
+                yield batch.filter(pa.array(clean, pa.bool_()))
+
+        return rows.mapInArrow(keep, docs.schema)
+
+    return reduce(without, benchmark_blocks(benchmark, block_chars, item_id_col, item_text_col), docs)

@@ -155,3 +155,16 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",
     kind = picked.schema["id"].dataType.simpleString()
     return (picked.mapInArrow(score, f"id {kind}, lang_pred string, score double")
             .withColumnRenamed("id", id_col))
+
+
+def drop_undetermined(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """``docs`` without the rows whose text has no language. Rows stay where they are."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    at = docs.columns.index(text_col)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, _ = shared.value.predict(batch.column(at).to_pylist())
+            yield batch.filter(pa.array([name != UNDETERMINED for name in names], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

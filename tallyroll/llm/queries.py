@@ -10,10 +10,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyroll.llm import contamination, language, main_text, near_duplicates, secrets, sharding
+from tallyroll.llm import (
+    contamination,
+    language,
+    main_text,
+    mixing,
+    near_duplicates,
+    repetition,
+    secrets,
+    sharding,
+    site_quality,
+)
 from tallyroll.llm.storage import read
 
 SHARDS = 8
+# Shares of tokens in the training mix.
+DOMAIN_TARGETS = {"good": 0.93, "poor": 0.05, "toxic": 0.02}
 
 
 def id_hash(key: str = "doc_id") -> Column:
@@ -79,3 +91,33 @@ def page_main_text(spark: SparkSession, root: str) -> DataFrame:
     pages = read(spark, root, "pages").withColumn("page", F.struct("page_id", "url"))
     return main_text.extract_main_text(pages, "page").select(
         "page.page_id", "page.url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def document_repetition(spark: SparkSession, root: str) -> DataFrame:
+    """Word, symbol, line and repetition counts of every document, and whether it is kept."""
+    return repetition.repetition(read(spark, root, "documents"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document from its text, its source as the host, and the language
+    section of that source as the path."""
+    return site_quality.document_quality(
+        read(spark, root, "documents"), read(spark, root, "labels"), F.col("source"),
+        F.concat_ws("/", "source", "lang"))
+
+
+def domain_labels(labels: DataFrame) -> DataFrame:
+    """doc_id and domain: ``toxic``, else ``good`` or ``poor`` by quality, else null."""
+    domain = (F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 1, "good")
+              .when(F.col("quality") == 0, "poor"))
+    return labels.select("doc_id", domain.alias("domain"))
+
+
+def domain_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Tokens, domain probabilities, rate and number of uses of every document in a mix
+    with set shares of good, poor and toxic tokens."""
+    rated, domains = mixing.mix(read(spark, root, "documents"),
+                                domain_labels(read(spark, root, "labels")), DOMAIN_TARGETS)
+    return rated.select("row.doc_id", "n_tokens",
+                        *[F.col("membership")[i].alias(f"p_{d}") for i, d in enumerate(domains)],
+                        "rate", "copies")
