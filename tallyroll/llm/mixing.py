@@ -135,12 +135,11 @@ def with_membership(docs: DataFrame, model: DomainModel, text_col: str = "text",
 
 def rate_of(membership: Column, steps: list[list[float]]) -> Column:
     """Replay the descent: each step lowers the rate by its product with the membership."""
-    if not steps:
-        return F.lit(1.0)
-    return F.aggregate(
-        F.array(*[F.array(*map(F.lit, step)) for step in steps]), F.lit(1.0),
-        lambda rate, step: F.greatest(F.lit(0.0), rate - F.aggregate(
-            F.zip_with(step, membership, lambda a, b: a * b), F.lit(0.0), lambda x, y: x + y)))
+    rate = F.lit(1.0)
+    for step in steps:
+        change = sum((F.lit(x) * membership[i] for i, x in enumerate(step)), F.lit(0.0))
+        rate = F.greatest(F.lit(0.0), rate - change)
+    return rate
 
 
 def fit_rates(members: DataFrame, model: DomainModel, targets: Mapping[str, float],

@@ -16,6 +16,7 @@ from tallyroll.llm import (
     main_text,
     mixing,
     near_duplicates,
+    personal_data,
     repetition,
     secrets,
     sharding,
@@ -86,6 +87,16 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
                                        read(spark, root, "benchmark"))
 
 
+def personal_data_scan(spark: SparkSession, root: str) -> DataFrame:
+    """E-mail and IP addresses, cards and phone numbers of every document, and the words
+    that give them away: counts, a digest of the identifiers, and all spans."""
+    found = personal_data.find_personal_data(read(spark, root, "documents"))
+    spans, kinds = F.col("spans"), list(personal_data.KINDS)
+    return found.select("doc_id", *[count_kind(spans, kind).alias(f"n_{kind}") for kind in kinds],
+                        base_digest(spans, kinds).alias("base_sha256"),
+                        secrets.span_text(spans).alias("spans"))
+
+
 def page_main_text(spark: SparkSession, root: str) -> DataFrame:
     """The article text of every web page, without what surrounds it."""
     pages = read(spark, root, "pages").withColumn("page", F.struct("page_id", "url"))

@@ -125,7 +125,7 @@ def document_quality(docs: DataFrame, labels: DataFrame, host: Column, path: Col
     good = sample["good"].to_numpy()
     prior = float(good.mean()) if len(good) else 0.5
     weights = np.zeros(len(MEASURES) + 1)
-    if 0 < prior < 1:
+    if len(set(good)) == 2:
         weights = fit_logistic(np.array(sample["measures"].tolist()), good)
     odds = F.lit(float(weights[0]))
     for i, weight in enumerate(weights[1:].tolist()):
