@@ -205,6 +205,7 @@ def mix(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float],
 def mixed(docs: DataFrame, labelled: DataFrame, targets: Mapping[str, float], **options) -> DataFrame:
     """``docs`` with each row repeated as often as the mix uses it, or left out."""
     rated, _ = mix(docs, labelled, targets, **options)
-    return (rated.filter("copies > 0")
-            .select("row", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("use"))
-            .select("row.*"))
+    # An outer explode and a filter on what it makes: a filter on ``copies`` itself would be
+    # pushed below the classifier's steps, and evaluate them anew for every use of their result.
+    uses = F.explode_outer(F.array_repeat(F.lit(1), F.col("copies"))).alias("use")
+    return rated.select("row", uses).filter("use IS NOT NULL").select("row.*")
