@@ -34,6 +34,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from tallyroll.llm.storage import pieces
+
 WORD = re.compile(r"\w+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BLOCK_CHARS = 16_000_000
@@ -162,7 +164,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, min_match: int = 5,
     def one_block(block: Broadcast) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = Benchmark(block.value, min_match)
-            for batch in batches:
+            for batch in pieces(batches):
                 found = [index.coverage(text.as_py()) for text in batch.column(1)]
                 best = [max((share for _, share in one), default=0.0) for one in found]
                 hits = [[item for item, share in one if share >= min_coverage] for one in found]
@@ -191,7 +193,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, min_match: int = 5,
     def without(rows: DataFrame, block: Broadcast) -> DataFrame:
         def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = Benchmark(block.value, min_match)
-            for batch in batches:
+            for batch in pieces(batches):
                 clean = [all(share < min_coverage for _, share in index.coverage(text.as_py()))
                          for text in batch.column(at)]
                 yield batch.filter(pa.array(clean, pa.bool_()))

@@ -16,17 +16,18 @@ from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyroll.llm.storage import pieces
+
 UNDETERMINED = "und"
 BUCKETS = 1 << 14
 GRAMS = (1, 2, 3)
 # Odd constants that spread code points over the hash range.
 MIX = (np.uint32(0x9E3779B1), np.uint32(0x85EBCA77), np.uint32(0xC2B2AE3D))
-CHARS_AT_ONCE = 1 << 20
+CHARS_AT_ONCE = 1 << 18
 
 
 def gram_buckets(texts: Sequence[str]) -> tuple[list[np.ndarray], np.ndarray]:
@@ -113,19 +114,23 @@ def train(labelled: DataFrame, rows_per_language: int = 4000, max_languages: int
         wanted = wanted | ((F.col("lang") == lang) & (draw < int(share[lang] * scale)))
     number = {lang: i for i, lang in enumerate(languages)}
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((len(languages), BUCKETS + 1))
-        for batch in batches:
-            for lang, texts in batch.groupby("lang")["text"]:
-                texts = texts.tolist()
-                for part in slices(texts):
-                    for buckets in gram_buckets(texts[part])[0]:
+        for batch in pieces(batches):
+            texts: dict[str, list[str]] = {}
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                texts.setdefault(lang, []).append(text)
+            for lang, same in texts.items():
+                for part in slices(same):
+                    for buckets in gram_buckets(same[part])[0]:
                         counts[number[lang]] += np.bincount(buckets, minlength=BUCKETS + 1)
         lang, bucket = counts.nonzero()
-        yield pd.DataFrame({"lang": lang, "bucket": bucket, "seen": counts[lang, bucket]})
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(lang.astype(np.int32)), pa.array(bucket.astype(np.int32)),
+             pa.array(counts[lang, bucket])], ["lang", "bucket", "seen"])
 
     counted = (rows.filter(wanted & F.col("text").isNotNull()).select("lang", "text")
-               .mapInPandas(count, "lang int, bucket int, seen double")
+               .mapInArrow(count, "lang int, bucket int, seen double")
                .groupBy("lang", "bucket").agg(F.sum("seen").alias("seen")).toPandas())
     counts = np.ones((len(languages), BUCKETS + 1))
     counts[counted["lang"], counted["bucket"]] += counted["seen"]
@@ -145,7 +150,7 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",
     shared = context.broadcast(model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             names, scores = shared.value.predict(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
@@ -163,7 +168,7 @@ def drop_undetermined(docs: DataFrame, model: LanguageModel, text_col: str = "te
     at = docs.columns.index(text_col)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             names, _ = shared.value.predict(batch.column(at).to_pylist())
             yield batch.filter(pa.array([name != UNDETERMINED for name in names], pa.bool_()))
 

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyroll.llm import labelled_pages
+from tallyroll.llm.storage import pieces
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN = frozenset("head script style noscript template select textarea button svg iframe object "
@@ -213,7 +214,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", html_col: str =
     model = ArticleModel(labelled_pages.pages() if labelled is None else labelled)
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             texts = pa.array([model.main_text(html.as_py()) for html in batch.column(1)], pa.string())
             yield pa.RecordBatch.from_arrays([batch.column(0), texts], ["id", "text"])
 

@@ -37,7 +37,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyroll.llm.components import components
-from tallyroll.llm.storage import checkpointed
+from tallyroll.llm.storage import checkpointed, pieces
 
 BITS = 64
 HASH_SEED = 42
@@ -71,7 +71,7 @@ def fingerprints(docs: DataFrame, shingle_words: int, id_col: str = "doc_id",
     """(id, fingerprint as a signed 64-bit integer) of every row."""
 
     def fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             values = np.array([simhash(text.as_py(), shingle_words) for text in batch.column(1)],
                               dtype=np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values.view(np.int64))],

@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyroll.llm.storage import pieces
+
 BLANKS = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 WORDS_AT_ONCE = 1 << 17
@@ -161,7 +163,7 @@ def repetition(docs: DataFrame, rules: RepetitionRules = RepetitionRules(),
     """One row per document: its id, the measures and whether it is ``kept``."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             rows = list(measure(batch.column(1).to_pylist(), rules))
             columns = [pa.array([row[name] for row in rows], kind)
                        for name, kind in MEASURES.items()]

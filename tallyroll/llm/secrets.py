@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyroll.llm.automata import Automaton, compile_trees, parse, reverse
+from tallyroll.llm.storage import pieces
 
 VALUE = frozenset(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-")
 
@@ -159,7 +160,7 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()),
                                    ("end", pa.int64())]))
-        for batch in batches:
+        for batch in pieces(batches):
             secrets = pa.array([scanner.spans(text.as_py()) for text in batch.column(1)], kind)
             yield pa.RecordBatch.from_arrays([batch.column(0), secrets], ["id", "secrets"])
 

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyroll.llm.storage import checkpointed
+from tallyroll.llm.storage import checkpointed, pieces
 
 UPPER, LOWER = slice(65, 91), slice(97, 123)
 DIGITS = slice(48, 58)
@@ -54,7 +54,7 @@ def measured(docs: DataFrame, keep: dict[str, Column], text_col: str) -> DataFra
     """The columns of ``keep`` and ``measures``, an array, for every row."""
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in pieces(batches):
             values = pa.array([measures(text.as_py()) for text in batch.column(1)],
                               pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([batch.column(0), values], ["kept", "measures"])

@@ -1,9 +1,11 @@
-"""Intermediate results that several later steps read."""
+"""Reading tables, passing rows through Python in small pieces, and keeping results."""
 
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyroll.session import shared_dir
@@ -14,6 +16,17 @@ def read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def pieces(batches: Iterator[pa.RecordBatch], rows: int = 256) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches into views of a few rows.
+
+    A batch holds thousands of texts. Turning them into Python objects piece by
+    piece keeps a worker's memory near the size of the batch itself.
+    """
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
 
