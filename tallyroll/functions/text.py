@@ -31,6 +31,28 @@ def canonical(c: Column | str, allowed: Iterable[str]) -> Column:
     return out
 
 
+def code_of(c: Column | str, allowed: Iterable[str]) -> Column:
+    """The position (from 1) of an enumeration value among ``allowed``, or NULL.
+
+    Numbers fit into the buffers of a hash aggregate; strings don't.
+    """
+    key = clean(c)
+    out = None
+    for code, value in enumerate(allowed, 1):
+        cond = key == F.lit(value.lower())
+        out = F.when(cond, F.lit(code)) if out is None else out.when(cond, F.lit(code))
+    return out
+
+
+def value_of(code: Column | str, allowed: Iterable[str]) -> Column:
+    """The enumeration value that :func:`code_of` gave a position."""
+    out = None
+    for position, value in enumerate(allowed, 1):
+        cond = _col(code) == position
+        out = F.when(cond, F.lit(value)) if out is None else out.when(cond, F.lit(value))
+    return out
+
+
 def is_null_or_allowed(c: Column | str, allowed: Iterable[str]) -> Column:
     """True when the value is NULL or one of ``allowed`` up to padding and case."""
     return _col(c).isNull() | canonical(c, allowed).isNotNull()

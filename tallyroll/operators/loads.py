@@ -4,11 +4,11 @@ A loader never drops a row silently: every input row either lands in ``kept``
 or in ``rejected`` with the first rule it broke. Exact re-deliveries (copies of
 one id) count once and are neither kept twice nor rejected.
 
-Keeping "the smallest id per natural key" is one grouped ``min`` over a struct
-that leads with the id and carries the rest of the row, never a window over
-the key. The aggregate is computed partially on the map side, so a hot key (a
-shared badge holding a large share of all rows) is reduced to one row per map
-task before the only shuffle, instead of landing whole in one task.
+Keeping "the smallest id per natural key" is one hash aggregate, never a window
+over the key. It runs on the raw feed, partially on the map side, before any
+join: a hot key (a shared badge holding a large share of all rows) is reduced to
+one row per map task and day before the first shuffle, and the employee join
+that follows sees one row per key. Rules on the row itself are applied first.
 """
 
 from __future__ import annotations
@@ -19,7 +19,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyroll.functions import attendance_hold, canonical, clean, late_minutes, money
+from tallyroll.functions import (
+    attendance_hold,
+    canonical,
+    clean,
+    code_of,
+    late_minutes,
+    money,
+    value_of,
+)
 from tallyroll.policy import DEFAULT_POLICY, PayrollPolicy
 from tallyroll.schemas import (
     ATTENDANCE_COLUMNS,
@@ -33,6 +41,7 @@ from tallyroll.schemas import (
 )
 
 KNOWN = "_known"
+LEDGER_KEYS = ["employee_id", "pay_month", "pay_year"]
 
 
 def first_rule(*checks: tuple[Column, str]) -> Column:
@@ -60,54 +69,49 @@ def with_known(df: DataFrame, parents: DataFrame, key: str, parent_key: str | No
         flag, F.coalesce(F.col(flag), F.lit(False)))
 
 
-def _firsts(valid: DataFrame, keys: Sequence[str], id_col: str) -> DataFrame:
-    """Per key: ``_first``, the smallest-id row as a struct, and ``_last``, the largest id."""
-    rest = [c for c in valid.columns if c not in keys and c != id_col]
-    return valid.groupBy(*keys).agg(F.min(F.struct(id_col, *rest)).alias("_first"),
-                                    F.max(id_col).alias("_last"))
-
+def with_known_few_missing(df: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """:func:`with_known` for a large feed of which few keys have no parent.
 
-def _unpack(first: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    return first.select(*[F.col(c) if c in keys else F.col(f"_first.{c}").alias(c)
-                          for c in columns])
+    The feed's distinct keys are compared with the parents, and only the keys
+    without one are joined back, so the feed isn't shuffled by a skewed key.
+    """
+    missing = (df.select(key).where(F.col(key).isNotNull()).distinct()
+               .join(parents.select(key), key, "left_anti").withColumn("_missing", F.lit(True)))
+    return (df.join(missing, key, "left")
+            .withColumn(KNOWN, F.col(key).isNotNull() & F.col("_missing").isNull())
+            .drop("_missing"))
 
 
-def keep_first(valid: DataFrame, keys: Sequence[str], id_col: str,
-               copies: bool = True) -> DataFrame:
+def keep_first(valid: DataFrame, keys: Sequence[str], id_col: str) -> DataFrame:
     """Rows of ``valid`` holding the smallest ``id_col`` of their ``keys`` group.
 
-    One partially aggregated ``min`` of ``struct(id, rest of row)`` per key:
-    structs compare field by field, so the minimum is the row with the
-    smallest id. Repeated deliveries of one id are identical rows, so they
-    collapse into that one minimum too; ``copies`` only documents whether the
-    input may hold them, as the result is the same either way.
+    Copies of one id are identical rows, so it doesn't matter which one a column
+    is taken from. Spark hashes the groups if all other columns are of fixed
+    width; callers turn enumerations into codes first.
     """
     rest = [c for c in valid.columns if c not in keys and c != id_col]
-    first = valid.groupBy(*keys).agg(F.min(F.struct(id_col, *rest)).alias("_first"))
-    return _unpack(first, valid.columns, keys)
+    return (valid.groupBy(*keys)
+            .agg(F.min(id_col).alias(id_col), *[F.min_by(c, id_col).alias(c) for c in rest])
+            .select(*valid.columns))
 
 
-def split_first(valid: DataFrame, keys: Sequence[str], id_col: str,
-                rule: str = "repeated_key") -> tuple[DataFrame, DataFrame]:
-    """(first rows, later rows tagged with ``rule``) per ``keys`` group; copies once.
+def later_rows(valid: DataFrame, parents: DataFrame, keys: Sequence[str], id_col: str,
+               rule: str = "repeated_key") -> DataFrame:
+    """Rows that :func:`keep_first` leaves out, tagged with ``rule``; copies once.
 
-    The same aggregation finds the largest id of each key, and a key has later
-    rows exactly when its smallest and largest ids differ. Only those keys (with
-    the id they keep) are joined back to the feed, so the feed itself is not
-    shuffled by id: when repeats are few, Spark broadcasts them under its size
-    check, and otherwise a sort-merge join on the keys takes over.
+    A key has later rows exactly when its smallest and largest ids differ. Only
+    those keys are joined back to the feed. Keys whose employee isn't among
+    ``parents`` are left to the rule on employees.
     """
-    first = _firsts(valid, keys, id_col)
-    kept = _unpack(first, valid.columns, keys)
-    repeated = (first.where(F.col(f"_first.{id_col}") < F.col("_last"))
-                     .select(*[F.col(k).alias(f"_r_{k}") for k in keys],
-                             F.col(f"_first.{id_col}").alias("_kept_id")))
+    ends = valid.groupBy(*keys).agg(F.min(id_col).alias("_kept_id"), F.max(id_col).alias("_last"))
+    repeated = (ends.where(F.col("_kept_id") < F.col("_last"))
+                .join(parents.select("employee_id"), "employee_id", "left_semi")
+                .select(*[F.col(k).alias(f"_r_{k}") for k in keys], "_kept_id"))
     on = [F.col(k).eqNullSafe(F.col(f"_r_{k}")) for k in keys]
-    later = (valid.join(repeated, on, "inner")
-                  .where(F.col(id_col) != F.col("_kept_id"))
-                  .select(*valid.columns).distinct()
-                  .withColumn("rule", F.lit(rule)))
-    return kept, later
+    return (valid.join(repeated, on, "inner")
+                 .where(F.col(id_col) != F.col("_kept_id"))
+                 .select(*valid.columns).distinct()
+                 .withColumn("rule", F.lit(rule)))
 
 
 def _time_ok(c: str) -> Column:
@@ -116,25 +120,30 @@ def _time_ok(c: str) -> Column:
 
 # ---------------------------------------------------------------- attendance
 
+def _attendance_rules() -> list[tuple[Column, str]]:
+    """The rules that a row of attendance meets or breaks by itself."""
+    return [
+        (F.col("status").isNull()
+         | canonical("status", ATTENDANCE_STATUSES).isNotNull(), "status"),
+        (_time_ok("check_in"), "check_in"),
+        (_time_ok("check_out"), "check_out"),
+    ]
+
+
+def _passing(rows: DataFrame, rules: list[tuple[Column, str]]) -> DataFrame:
+    """Rows that name an employee and break none of ``rules``."""
+    return rows.where(F.col("employee_id").isNotNull() & first_rule(*rules).isNull())
+
+
 def attendance_checks(rows: DataFrame, employees: DataFrame) -> DataFrame:
     """Attendance rows with ``rule``, the first check they fail (NULL when valid).
 
     Copies of one id are identical, so they get the same verdict; they are
-    merged later, on the (much smaller) kept and rejected outputs, which keeps
-    the filters of a caller free to reach the Parquet scan.
+    merged later, on the (much smaller) kept and rejected outputs.
     """
-    raw = rows.select(*ATTENDANCE_COLUMNS)
-    checked = with_known(raw, employees, "employee_id")
-    return checked.withColumn(
-        "rule",
-        first_rule(
-            (F.col(KNOWN), "employee_id"),
-            (F.col("status").isNull()
-             | canonical("status", ATTENDANCE_STATUSES).isNotNull(), "status"),
-            (_time_ok("check_in"), "check_in"),
-            (_time_ok("check_out"), "check_out"),
-        ),
-    ).drop(KNOWN)
+    checked = with_known_few_missing(rows.select(*ATTENDANCE_COLUMNS), employees, "employee_id")
+    return checked.withColumn("rule", first_rule(
+        (F.col(KNOWN), "employee_id"), *_attendance_rules())).drop(KNOWN)
 
 
 def _finish_attendance(df: DataFrame, policy: PayrollPolicy) -> DataFrame:
@@ -154,11 +163,10 @@ def attendance_batch_load(attendance: DataFrame, employees: DataFrame,
     the rule they broke: employee_id, status, check_in, check_out or
     repeated_key.
     """
-    checked = attendance_checks(attendance, employees)
-    valid = checked.where(F.col("rule").isNull()).drop("rule")
-    kept, later = split_first(valid, ["employee_id", "attendance_date"], "attendance_id")
-    rejected = checked.where(F.col("rule").isNotNull()).distinct().unionByName(later)
-    return _finish_attendance(kept, policy), rejected
+    passing = _passing(attendance.select(*ATTENDANCE_COLUMNS), _attendance_rules())
+    later = later_rows(passing, employees, ["employee_id", "attendance_date"], "attendance_id")
+    broken = attendance_checks(attendance, employees).where(F.col("rule").isNotNull()).distinct()
+    return kept_attendance(attendance, employees, policy), broken.unionByName(later)
 
 
 def kept_attendance(attendance: DataFrame, employees: DataFrame,
@@ -175,10 +183,12 @@ def kept_attendance(attendance: DataFrame, employees: DataFrame,
     if dates is not None:
         attendance = attendance.where((F.col("attendance_date") >= F.lit(dates[0]))
                                       & (F.col("attendance_date") < F.lit(dates[1])))
-    checked = attendance_checks(attendance, employees)
-    valid = checked.where(F.col("rule").isNull()).drop("rule")
+    passing = _passing(attendance.select(*ATTENDANCE_COLUMNS), _attendance_rules())
+    coded = passing.withColumn("status", code_of("status", ATTENDANCE_STATUSES))
+    first = keep_first(coded, ["employee_id", "attendance_date"], "attendance_id")
+    known = first.join(employees.select("employee_id"), "employee_id", "left_semi")
     return _finish_attendance(
-        keep_first(valid, ["employee_id", "attendance_date"], "attendance_id"), policy)
+        known.withColumn("status", value_of("status", ATTENDANCE_STATUSES)), policy)
 
 
 # ---------------------------------------------------------------- ledger
@@ -197,25 +207,26 @@ def with_ledger_totals(df: DataFrame) -> DataFrame:
               .withColumn("net_salary", money(F.col("gross_salary") - F.col("total_deductions"))))
 
 
+def _posting_rules() -> list[tuple[Column, str]]:
+    """The rules that a posting with its totals meets or breaks by itself."""
+    return [
+        (F.col("pay_month").between(1, 12), "pay_month"),
+        (F.col("pay_year").isNotNull(), "pay_year"),
+        (F.col("basic_salary").isNotNull(), "basic_salary"),
+        (F.col("payment_status").isNull()
+         | canonical("payment_status", PAYMENT_STATUSES).isNotNull(), "payment_status"),
+        (F.col("net_salary").isNull() | (F.col("net_salary") >= 0), "net_salary"),
+    ]
+
+
 def posting_checks(postings: DataFrame, employees: DataFrame) -> DataFrame:
     """Ledger postings with derived totals and ``rule`` (NULL when valid).
 
     Copies of one id get the same verdict and are merged on the outputs.
     """
-    raw = postings
-    checked = with_ledger_totals(with_known(raw, employees, "employee_id"))
-    return checked.withColumn(
-        "rule",
-        first_rule(
-            (F.col(KNOWN), "employee_id"),
-            (F.col("pay_month").between(1, 12), "pay_month"),
-            (F.col("pay_year").isNotNull(), "pay_year"),
-            (F.col("basic_salary").isNotNull(), "basic_salary"),
-            (F.col("payment_status").isNull()
-             | canonical("payment_status", PAYMENT_STATUSES).isNotNull(), "payment_status"),
-            (F.col("net_salary").isNull() | (F.col("net_salary") >= 0), "net_salary"),
-        ),
-    ).drop(KNOWN)
+    checked = with_known_few_missing(with_ledger_totals(postings), employees, "employee_id")
+    return checked.withColumn("rule", first_rule(
+        (F.col(KNOWN), "employee_id"), *_posting_rules())).drop(KNOWN)
 
 
 def _finish_postings(df: DataFrame, policy: PayrollPolicy) -> DataFrame:
@@ -233,20 +244,21 @@ def payroll_posting_load(postings: DataFrame, employees: DataFrame,
     Kept rows get their totals derived, status canonical, and the attendance
     hold applied. Rejected rows carry the rule they broke.
     """
-    checked = posting_checks(postings, employees)
-    valid = checked.where(F.col("rule").isNull()).drop("rule")
-    kept, later = split_first(valid, ["employee_id", "pay_month", "pay_year"], "payroll_id")
-    rejected = checked.where(F.col("rule").isNotNull()).distinct().unionByName(later)
-    return _finish_postings(kept, policy), rejected
+    passing = _passing(with_ledger_totals(postings), _posting_rules())
+    later = later_rows(passing, employees, LEDGER_KEYS, "payroll_id")
+    broken = posting_checks(postings, employees).where(F.col("rule").isNotNull()).distinct()
+    return kept_ledger(postings, employees, policy), broken.unionByName(later)
 
 
 def kept_ledger(postings: DataFrame, employees: DataFrame,
                 policy: PayrollPolicy = DEFAULT_POLICY) -> DataFrame:
     """Only the kept rows of :func:`payroll_posting_load`."""
-    checked = posting_checks(postings, employees)
-    valid = checked.where(F.col("rule").isNull()).drop("rule")
+    passing = _passing(with_ledger_totals(postings), _posting_rules())
+    coded = passing.withColumn("payment_status", code_of("payment_status", PAYMENT_STATUSES))
+    first = keep_first(coded, LEDGER_KEYS, "payroll_id")
+    known = first.join(employees.select("employee_id"), "employee_id", "left_semi")
     return _finish_postings(
-        keep_first(valid, ["employee_id", "pay_month", "pay_year"], "payroll_id"), policy)
+        known.withColumn("payment_status", value_of("payment_status", PAYMENT_STATUSES)), policy)
 
 
 # ---------------------------------------------------------------- directory
@@ -321,7 +333,8 @@ def salary_structure_load(salaries: DataFrame, employees: DataFrame
         (F.col("effective_date").isNotNull(), "effective_date"),
     )).drop(KNOWN)
     valid = s.where(F.col("rule").isNull()).drop("rule")
-    kept, later = split_first(valid, ["employee_id"], "salary_id")
+    kept = keep_first(valid, ["employee_id"], "salary_id")
+    later = later_rows(valid, employees, ["employee_id"], "salary_id")
     rejected = s.where(F.col("rule").isNotNull()).unionByName(later)
     return kept.select(*cols), rejected.select(*cols, "rule")
 
@@ -333,7 +346,7 @@ def valid_salaries(salaries: DataFrame) -> DataFrame:
     """
     ok = salaries.where((F.col("basic_salary") >= 0) & F.col("effective_date").isNotNull()
                         & F.col("employee_id").isNotNull())
-    return keep_first(ok, ["employee_id"], "salary_id", copies=False)
+    return keep_first(ok, ["employee_id"], "salary_id")
 
 
 # ---------------------------------------------------------------- leave

@@ -19,6 +19,9 @@ ANOMALY_Z = 3.0
 # A statistic needs this many other observations before it scores a row.
 MIN_HISTORY = 3
 MIN_PEERS = 5
+# Pay that never changed has no spread of its own; it counts as this share of the mean, so
+# that an ordinary raise isn't flagged but a wild month is.
+LEAST_SPREAD = 0.1
 
 
 def _std(n: Column, s: Column, ss: Column) -> Column:
@@ -27,6 +30,11 @@ def _std(n: Column, s: Column, ss: Column) -> Column:
     return F.when(n > 1, F.sqrt(F.greatest(var, F.lit(0.0))))
 
 
+def _score(x: Column, mean: Column, spread: Column) -> Column:
+    """Distance from the mean in standard deviations, with the least spread."""
+    return (x - mean) / F.greatest(spread, F.abs(mean) * LEAST_SPREAD, F.lit(0.01))
+
+
 def payroll_anomaly_scores(ledger: DataFrame, employees: DataFrame, salaries: DataFrame
                            ) -> DataFrame:
     """Score each ledger row's net pay against the employee's other months and
@@ -37,19 +45,19 @@ def payroll_anomaly_scores(ledger: DataFrame, employees: DataFrame, salaries: Da
     ``peer_z`` with the department's rows that period. ``salary_gap`` is the
     row's gross minus the gross of the employee's current salary structure.
     ``score`` is the larger absolute z; ``flagged`` when above
-    :data:`ANOMALY_Z`.
+    :data:`ANOMALY_Z`. Every ledger row gets a row; one without a net pay, or with
+    too little to compare with, has NULL scores and isn't flagged.
     """
-    rows = (ledger.where(F.col("net_salary").isNotNull() & F.col("pay_month").between(1, 12))
-                  .select("payroll_id", "employee_id", "pay_year", "pay_month",
+    rows = (ledger.select("payroll_id", "employee_id", "pay_year", "pay_month",
                           "gross_salary", "net_salary",
                           F.col("net_salary").cast("double").alias("_x")))
     rows = rows.join(employees.select("employee_id", "department_id"), "employee_id", "left")
     emp = (rows.groupBy("employee_id")
-               .agg(F.count("*").cast("double").alias("_en"), F.sum("_x").alias("_es"),
+               .agg(F.count("_x").cast("double").alias("_en"), F.sum("_x").alias("_es"),
                     F.sum(F.col("_x") * F.col("_x")).alias("_ess")))
     peer = (rows.where(F.col("department_id").isNotNull())
                 .groupBy("department_id", "pay_year", "pay_month")
-                .agg(F.count("*").cast("double").alias("_pn"), F.sum("_x").alias("_ps"),
+                .agg(F.count("_x").cast("double").alias("_pn"), F.sum("_x").alias("_ps"),
                      F.sum(F.col("_x") * F.col("_x")).alias("_pss")))
     sal = (salaries.where((F.col("basic_salary") >= 0) & F.col("effective_date").isNotNull())
                    .groupBy("employee_id")
@@ -63,10 +71,10 @@ def payroll_anomaly_scores(ledger: DataFrame, employees: DataFrame, salaries: Da
     # Leave-one-out moments of the employee's other rows.
     en, es, ess = F.col("_en") - 1, F.col("_es") - x, F.col("_ess") - x * x
     e_mean, e_std = es / en, _std(en, es, ess)
-    e_z = F.when((en >= MIN_HISTORY) & (e_std > 0), (x - e_mean) / e_std)
+    e_z = F.when(en >= MIN_HISTORY, _score(x, e_mean, e_std))
     pn, ps, pss = F.col("_pn"), F.col("_ps"), F.col("_pss")
     p_mean, p_std = ps / pn, _std(pn, ps, pss)
-    p_z = F.when((pn >= MIN_PEERS) & (p_std > 0), (x - p_mean) / p_std)
+    p_z = F.when(pn >= MIN_PEERS, _score(x, p_mean, p_std))
     score = F.greatest(F.abs(e_z), F.abs(p_z))
     return (j.select("payroll_id", "employee_id", "department_id", "pay_year", "pay_month",
                      "net_salary",
@@ -81,23 +89,22 @@ def payroll_anomaly_scores(ledger: DataFrame, employees: DataFrame, salaries: Da
 
 # Weight of a month in the absence forecast halves with each month of age.
 FORECAST_DECAY = 0.5
-FORECAST_MONTHS = 6
 
 
-def absence_forecast(kept_attendance: DataFrame, approved_leave: DataFrame,
+def absence_forecast(kept_attendance: DataFrame, approved_leave: DataFrame, employees: DataFrame,
                      year: int, month: int) -> DataFrame:
-    """Predicted absent days of each employee in ``year``-``month``.
+    """Predicted absent days in ``year``-``month``, one row per active employee.
 
-    Uses the ``FORECAST_MONTHS`` months before the target: an exponentially
-    weighted absence rate (absent records over recorded days) times the
-    weighted mean of recorded days per month, less the weekdays the employee
-    already has approved leave in the target month (leave is not absence).
+    An employee's absence rate (absent records over recorded days) and recorded
+    days per month are means over all months before the target, weighted so that
+    old months fade. Someone without a record gets those of their department, or
+    of the company if the department has none. Weekdays of approved leave in the
+    target month count as leave, not absence.
     """
     start, end = month_range(year, month)
     target_index = year * 12 + month - 1
-    monthly = (kept_attendance.where((F.col("attendance_date") < F.lit(start))
-                                     & (F.col("attendance_date")
-                                        >= F.add_months(F.lit(start), -FORECAST_MONTHS)))
+    active = employees.where("is_active").select("employee_id", "department_id")
+    monthly = (kept_attendance.where(F.col("attendance_date") < F.lit(start))
                               .groupBy("employee_id",
                                        F.year("attendance_date").alias("pay_year"),
                                        F.month("attendance_date").alias("pay_month"))
@@ -105,11 +112,18 @@ def absence_forecast(kept_attendance: DataFrame, approved_leave: DataFrame,
                                    F.count("*").alias("recorded_days")))
     age = F.lit(target_index) - (F.col("pay_year") * 12 + F.col("pay_month") - 1)
     w = F.pow(F.lit(FORECAST_DECAY), age - 1)
-    per_emp = (monthly.groupBy("employee_id")
-                      .agg(F.count("*").alias("history_months"),
-                           F.sum(w * F.col("days_absent")).alias("_wa"),
-                           F.sum(w * F.col("recorded_days")).alias("_wr"),
-                           F.sum(w).alias("_w")))
+    own = (monthly.groupBy("employee_id")
+                  .agg(F.count("*").alias("history_months"),
+                       F.sum(w * F.col("days_absent")).alias("_wa"),
+                       F.sum(w * F.col("recorded_days")).alias("_wr"),
+                       F.sum(w).alias("_w")))
+    history = active.join(own, "employee_id", "left")
+    department = (history.groupBy("department_id")
+                         .agg(*[F.sum(c).alias(f"_d{c}") for c in ("_wa", "_wr", "_w")]))
+    company = department.agg(*[F.sum(f"_d{c}").alias(f"_c{c}") for c in ("_wa", "_wr", "_w")])
+    per_emp = (history.join(department.withColumnRenamed("department_id", "_of"),
+                            F.col("department_id").eqNullSafe(F.col("_of")), "left")
+                      .join(F.broadcast(company), how="left"))
     month_end = F.date_sub(F.lit(end), 1)
     overlap_start = F.greatest(F.col("start_date"), F.lit(start))
     overlap_end = F.least(F.col("end_date"), month_end)
@@ -118,12 +132,18 @@ def absence_forecast(kept_attendance: DataFrame, approved_leave: DataFrame,
                                   & (F.col("end_date") >= F.lit(start)))
                            .groupBy("employee_id")
                            .agg(F.sum(overlap * F.lit(5.0 / 7.0)).alias("leave_weekdays")))
-    rate = F.when(F.col("_wr") > 0, F.col("_wa") / F.col("_wr")).otherwise(F.lit(0.0))
-    expected = F.col("_wr") / F.col("_w")
+
+    def mean(total: str, count: str) -> Column:
+        """The employee's own mean, else the department's, else the company's, else zero."""
+        return F.coalesce(*[F.col(f"{level}{total}") / F.nullif(F.col(f"{level}{count}"), F.lit(0.0))
+                            for level in ("", "_d", "_c")], F.lit(0.0))
+
+    rate, expected = mean("_wa", "_wr"), mean("_wr", "_w")
     leave_days = F.coalesce(F.col("leave_weekdays"), F.lit(0.0))
     return (per_emp.join(leave, "employee_id", "left")
                    .select("employee_id", F.lit(year).alias("forecast_year"),
-                           F.lit(month).alias("forecast_month"), "history_months",
+                           F.lit(month).alias("forecast_month"),
+                           F.coalesce("history_months", F.lit(0)).alias("history_months"),
                            rate.alias("absence_rate"), expected.alias("expected_days"),
                            leave_days.alias("leave_weekdays"),
                            (rate * F.greatest(expected - leave_days, F.lit(0.0)))

@@ -123,4 +123,5 @@ def absence_forecast(spark: SparkSession, root: str, year: int = 2024, month: in
                      ) -> DataFrame:
     """Absent days expected next month (July 2024, after the data's last month)."""
     return models.absence_forecast(kept_attendance_of(spark, root),
-                                   A.approved_leave(kept_leave_of(spark, root)), year, month)
+                                   A.approved_leave(kept_leave_of(spark, root)),
+                                   table(spark, root, "employees"), year, month)

@@ -4,8 +4,8 @@ read-only previews built from the same operators.
 A run's new ledger rows are appended to a ledger folder of this library's own
 (``ledger_path``, partitioned by pay year and month). The delivered
 ``payroll_records`` are never modified: both they and the ledger folder count
-as "already processed", so a rerun, or a restart after a crash, only adds the
-employee-months still missing.
+as "already processed", so a rerun on the same folder, or a restart after a
+crash, only adds the employee-months still missing.
 
 Writing follows audit-then-write: the computed batch is sorted by period and
 employee and checkpointed to the shared folder (so the rows that are checked
@@ -19,6 +19,7 @@ import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyroll.operators import payroll as P
 from tallyroll.functions.time import month_range
@@ -26,14 +27,12 @@ from tallyroll.operators.loads import kept_attendance, kept_ledger
 from tallyroll.operators.reports import monthly_tax_report as tax_report
 from tallyroll.operators.reports import payroll_summary
 from tallyroll.plans.common import kept_attendance_of, kept_ledger_of, table, tables
-from tallyroll.policy import DEFAULT_POLICY, STANDARD_AS_OF, PayrollPolicy
+from tallyroll.policy import DEFAULT_POLICY, PayrollPolicy
 from tallyroll.schemas import LEDGER_COLUMNS, LEDGER_SCHEMA
-from tallyroll.session import new_run_dir
 from tallyroll.sources import append_table, read_if_exists, write_table
 from tallyroll.sources.ids import assign_ids, max_id
 
 PERIOD_COLUMNS = ["pay_year", "pay_month"]
-BACKFILL_PERIODS = [(2023, m) for m in range(7, 13)] + [(2024, m) for m in range(1, 7)]
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:
@@ -49,12 +48,22 @@ def run_periods(spark: SparkSession, root: str, ledger_path: str,
     A period with any negative net contributes nothing. Returns the appended
     rows (empty when nothing was missing or every period was rejected).
     """
+    return _run(spark, root, ledger_path, periods, as_of, policy)[0]
+
+
+def _run(spark: SparkSession, root: str, ledger_path: str, periods: list[tuple[int, int]],
+         as_of: dt.datetime, policy: PayrollPolicy = DEFAULT_POLICY
+         ) -> tuple[DataFrame, list[tuple[int, int]]]:
+    """The appended rows and the rejected periods."""
     t = tables(spark, root, "employees", "salaries", "attendance", "payroll_records")
     stored = read_ledger(spark, ledger_path)
     payable = P.payable_employees(t["employees"], t["salaries"])
     att = kept_attendance(t["attendance"], t["employees"], policy,
                           dates=P.periods_span(periods))
-    processed = P.processed_keys(t["payroll_records"], stored)
+    in_periods = F.lit(False)
+    for year, month in periods:
+        in_periods = in_periods | ((F.col("pay_year") == year) & (F.col("pay_month") == month))
+    processed = P.processed_keys(t["payroll_records"].where(in_periods), stored.where(in_periods))
     # Sorted (a distributed range sort) so the new ids follow period, then employee,
     # and priced once: the periods to reject are read from the checkpointed rows
     # (at most one per requested period) and dropped with a filter, which keeps
@@ -64,41 +73,39 @@ def run_periods(spark: SparkSession, root: str, ledger_path: str,
     rejected = [(r.pay_year, r.pay_month) for r in P.rejected_periods(priced).collect()]
     rows = P.without_periods(priced, rejected)
     if rows.isEmpty():
-        return rows
+        return rows, rejected
     above = max_id(t["payroll_records"], stored, id_col="payroll_id")
     new_rows = assign_ids(rows, "payroll_id", above).checkpoint()
     append_table(new_rows, ledger_path, PERIOD_COLUMNS)
-    return new_rows.select(*LEDGER_COLUMNS)
+    return new_rows.select(*LEDGER_COLUMNS), rejected
 
 
-def monthly_payroll_run(spark: SparkSession, root: str, ledger_path: str | None = None,
-                        year: int = 2024, month: int = 6,
-                        as_of: dt.datetime = STANDARD_AS_OF) -> DataFrame:
+def monthly_payroll_run(spark: SparkSession, root: str, ledger_path: str, year: int, month: int,
+                        as_of: dt.datetime) -> DataFrame:
     """Pay one month for every active, salaried, not yet processed employee."""
-    path = ledger_path or f"{new_run_dir(spark, 'payroll-run')}/ledger"
-    return run_periods(spark, root, path, [(year, month)], as_of)
+    return run_periods(spark, root, ledger_path, [(year, month)], as_of)
 
 
-def payroll_backfill(spark: SparkSession, root: str, ledger_path: str | None = None,
-                     periods: list[tuple[int, int]] | None = None,
-                     as_of: dt.datetime = STANDARD_AS_OF) -> DataFrame:
-    """Pay every month of the span that the ledger lacks; months stand alone."""
-    path = ledger_path or f"{new_run_dir(spark, 'payroll-backfill')}/ledger"
-    return run_periods(spark, root, path, periods or BACKFILL_PERIODS, as_of)
+def payroll_backfill(spark: SparkSession, root: str, ledger_path: str,
+                     periods: list[tuple[int, int]], as_of: dt.datetime) -> DataFrame:
+    """Pay every one of ``periods`` that the ledger lacks; months stand alone."""
+    return run_periods(spark, root, ledger_path, periods, as_of)
 
 
-def month_end_close(spark: SparkSession, root: str, ledger_path: str | None = None,
-                    year: int = 2024, month: int = 6,
-                    as_of: dt.datetime = STANDARD_AS_OF) -> DataFrame:
-    """Run the month, append it, then publish the tax report over the whole ledger."""
-    run_dir = new_run_dir(spark, "month-end-close")
-    path = ledger_path or f"{run_dir}/ledger"
-    run_periods(spark, root, path, [(year, month)], as_of)
+def month_end_close(spark: SparkSession, root: str, ledger_path: str, report_path: str,
+                    year: int, month: int, as_of: dt.datetime) -> DataFrame:
+    """Run the month, append it, then publish the tax report over the whole ledger.
+
+    A rejected month writes nothing, neither rows nor report; the report over
+    the ledger as it was is still returned.
+    """
+    _, rejected = _run(spark, root, ledger_path, [(year, month)], as_of)
     employees, departments = table(spark, root, "employees"), table(spark, root, "departments")
     ledger = kept_ledger(table(spark, root, "payroll_records"), employees).unionByName(
-        read_ledger(spark, path))
+        read_ledger(spark, ledger_path))
     report = tax_report(payroll_summary(ledger, employees, departments))
-    report_path = f"{run_dir}/monthly_tax_report"
+    if rejected:
+        return report.orderBy(*PERIOD_COLUMNS)
     write_table(report, report_path)
     return spark.read.parquet(report_path).orderBy(*PERIOD_COLUMNS)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyroll.operators import reports as R
@@ -29,12 +31,14 @@ def monthly_tax_report(spark: SparkSession, root: str) -> DataFrame:
     return R.monthly_tax_report(summary_of(spark, root))
 
 
-def department_ytd(spark: SparkSession, root: str) -> DataFrame:
-    return R.department_ytd(summary_of(spark, root), STANDARD_AS_OF)
+def department_ytd(spark: SparkSession, root: str,
+                   as_of: dt.datetime = STANDARD_AS_OF) -> DataFrame:
+    return R.department_ytd(summary_of(spark, root), as_of)
 
 
-def top_earners(spark: SparkSession, root: str) -> DataFrame:
-    return R.top_earners(summary_of(spark, root), STANDARD_AS_OF)
+def top_earners(spark: SparkSession, root: str,
+                as_of: dt.datetime = STANDARD_AS_OF) -> DataFrame:
+    return R.top_earners(summary_of(spark, root), as_of)
 
 
 def late_penalty_report(spark: SparkSession, root: str) -> DataFrame:
@@ -90,8 +94,9 @@ def top_late_per_department(spark: SparkSession, root: str) -> DataFrame:
     return R.top_late_per_department(kept_attendance_of(spark, root), *_dims(spark, root))
 
 
-def pending_payment_aging(spark: SparkSession, root: str) -> DataFrame:
-    return R.pending_payment_aging(kept_ledger_of(spark, root), STANDARD_AS_OF)
+def pending_payment_aging(spark: SparkSession, root: str,
+                          as_of: dt.datetime = STANDARD_AS_OF) -> DataFrame:
+    return R.pending_payment_aging(kept_ledger_of(spark, root), as_of)
 
 
 def manager_span_of_control(spark: SparkSession, root: str) -> DataFrame:

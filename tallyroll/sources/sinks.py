@@ -3,6 +3,10 @@
 Parquet has no transactions, so every writer follows the same discipline: the
 batch is computed and checked first, then written in one action. Appends add
 files; period rewrites replace only the partitions present in the batch.
+
+Rows are rebalanced on the partition columns before a partitioned write. The
+number of files then follows the size of each partition, not the number of
+tasks, and adaptive execution splits a partition too large for one task.
 """
 
 from __future__ import annotations
@@ -13,9 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 
+def _balanced(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    return df.hint("rebalance", *partition_by) if partition_by else df
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a whole table, replacing whatever was at ``path``."""
-    writer = df.write.mode("overwrite")
+    writer = _balanced(df, partition_by).write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -23,7 +31,7 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Add the rows of ``df`` to the table at ``path``."""
-    writer = df.write.mode("append")
+    writer = _balanced(df, partition_by).write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -31,8 +39,8 @@ def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions that ``df`` has rows for; keep the others."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).parquet(path))
+    (_balanced(df, partition_by).write.mode("overwrite")
+       .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
 
 
 def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame:

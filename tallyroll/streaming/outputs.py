@@ -131,12 +131,14 @@ def read_presence(spark: SparkSession, path: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ledger
 
-_SUMS = ("gross_salary", "total_deductions", "net_salary", "tax_deduction")
+# Each sum comes with the number of values in it, so that a sum whose values
+# were all displaced is NULL again, not zero.
+_SUMS = ("basic_salary", "gross_salary", "total_deductions", "net_salary", "tax_deduction")
 SALARY_SUMMARY_SCHEMA = T.StructType([
     T.StructField("department_id", T.LongType()), T.StructField("department_name", T.StringType()),
     T.StructField("pay_month", T.IntegerType()), T.StructField("pay_year", T.IntegerType()),
-    T.StructField("rows", T.LongType()), T.StructField("basic_n", T.LongType()),
-    T.StructField("basic_sum", MONEY_SUM),
+    T.StructField("rows", T.LongType()),
+    *[T.StructField(f"{c}_n", T.LongType()) for c in _SUMS],
     *[T.StructField(f"{c}_sum", MONEY_SUM) for c in _SUMS],
     T.StructField(BATCH, T.LongType()),
 ])
@@ -154,9 +156,8 @@ def salary_summary_hook(path: str, employees: DataFrame, departments: DataFrame)
 
         delta = (rows.groupBy("department_id", "department_name", "pay_month", "pay_year")
                      .agg(F.sum(w).cast("long").alias("rows"),
-                          F.sum(F.when(F.col("basic_salary").isNotNull(), w)).cast("long")
-                           .alias("basic_n"),
-                          signed_sum("basic_salary").alias("basic_sum"),
+                          *[F.sum(F.when(F.col(c).isNotNull(), w)).cast("long").alias(f"{c}_n")
+                            for c in _SUMS],
                           *[signed_sum(c).alias(f"{c}_sum") for c in _SUMS]))
         _write_delta(delta, path, batch_id)
     return hook
@@ -167,11 +168,11 @@ def read_salary_summary(spark: SparkSession, path: str) -> DataFrame:
     deltas = read_if_exists(spark, path, SALARY_SUMMARY_SCHEMA)
     agg = (deltas.groupBy("department_id", "department_name", "pay_month", "pay_year")
                  .agg(F.sum("rows").alias("total_employees"),
-                      F.sum("basic_n").alias("_bn"), F.sum("basic_sum").alias("_bs"),
-                      *[F.sum(f"{c}_sum").cast(MONEY_SUM).alias(c) for c in _SUMS])
+                      F.sum("basic_salary_n").alias("_bn"),
+                      *[F.when(F.sum(f"{c}_n") > 0, F.sum(f"{c}_sum")).cast(MONEY_SUM).alias(c)
+                        for c in _SUMS])
                  .where(F.col("total_employees") > 0))
-    mean = (F.col("_bs").cast(MONEY_SUM) / F.col("_bn").cast("decimal(20,0)")).cast(
-        "decimal(16,6)")
+    mean = (F.col("basic_salary") / F.col("_bn").cast("decimal(20,0)")).cast("decimal(16,6)")
     return agg.select("department_id", "department_name", "pay_month", "pay_year",
                       F.col("total_employees").cast("long"),
                       F.when(F.col("_bn") > 0, mean).alias("avg_basic_salary"),

@@ -83,7 +83,7 @@ def test_absence_forecast_beats_the_company_average_on_a_held_out_month(spark, d
     root = f"{data_dir}/sf0.01"
     kept = common.kept_attendance_of(spark, root)
     leave = analysis.A.approved_leave(common.kept_leave_of(spark, root))
-    forecast = models.absence_forecast(kept, leave, 2024, 6)
+    forecast = models.absence_forecast(kept, leave, common.table(spark, root, "employees"), 2024, 6)
     actual = (kept.where((F.col("attendance_date") >= "2024-06-01")
                          & (F.col("attendance_date") < "2024-07-01"))
                   .groupBy("employee_id")

@@ -8,8 +8,28 @@ import pytest
 import oracle
 from tallyroll.operators import analytics, audits, graph, loads, merges, payroll, reports, tax
 from tallyroll.plans import analysis, auditing, changes, loading, payroll_runs, reporting
+from tallyroll.policy import STANDARD_AS_OF
+from tallyroll.session import new_run_dir
 from tallyroll.streaming import outputs
 
+SPAN = [(2023, m) for m in range(7, 13)] + [(2024, m) for m in range(1, 7)]
+
+
+def monthly_payroll_run(spark, root):
+    return payroll_runs.monthly_payroll_run(spark, root, new_run_dir(spark, "run"), 2024, 6,
+                                            STANDARD_AS_OF)
+
+
+def payroll_backfill(spark, root):
+    return payroll_runs.payroll_backfill(spark, root, new_run_dir(spark, "run"), SPAN,
+                                         STANDARD_AS_OF)
+
+
+def month_end_close(spark, root):
+    return payroll_runs.month_end_close(spark, root, new_run_dir(spark, "run"),
+                                        new_run_dir(spark, "report"), 2024, 6, STANDARD_AS_OF)
+
+
 CASES = {
     "attendance_batch_load": (loading.attendance_batch_load, loads.ATTENDANCE_BATCH_LOAD_SQL),
     "payroll_posting_load": (loading.payroll_posting_load, loads.PAYROLL_POSTING_LOAD_SQL),
@@ -53,9 +73,9 @@ CASES = {
     "unpaid_active_employees": (payroll_runs.unpaid_active_employees,
                                 payroll.UNPAID_ACTIVE_EMPLOYEES_SQL),
     "period_attendance": (payroll_runs.period_attendance, payroll.PERIOD_ATTENDANCE_SQL),
-    "monthly_payroll_run": (payroll_runs.monthly_payroll_run, payroll.MONTHLY_PAYROLL_RUN_SQL),
-    "payroll_backfill": (payroll_runs.payroll_backfill, payroll.PAYROLL_BACKFILL_SQL),
-    "month_end_close": (payroll_runs.month_end_close, payroll.MONTH_END_CLOSE_SQL),
+    "monthly_payroll_run": (monthly_payroll_run, payroll.MONTHLY_PAYROLL_RUN_SQL),
+    "payroll_backfill": (payroll_backfill, payroll.PAYROLL_BACKFILL_SQL),
+    "month_end_close": (month_end_close, payroll.MONTH_END_CLOSE_SQL),
     "payroll_policy_sweep": (payroll_runs.payroll_policy_sweep,
                              payroll.PAYROLL_POLICY_SWEEP_SQL),
     "payroll_restatement_diff": (payroll_runs.payroll_restatement_diff,
