@@ -31,6 +31,7 @@ from tallyroll.policy import DEFAULT_POLICY, PayrollPolicy
 from tallyroll.schemas import LEDGER_COLUMNS, LEDGER_SCHEMA
 from tallyroll.sources import append_table, read_if_exists, write_table
 from tallyroll.sources.ids import assign_ids, max_id
+from tallyroll.sources.tables import with_defaults
 
 PERIOD_COLUMNS = ["pay_year", "pay_month"]
 
@@ -56,7 +57,16 @@ def _run(spark: SparkSession, root: str, ledger_path: str, periods: list[tuple[i
          ) -> tuple[DataFrame, list[tuple[int, int]]]:
     """The appended rows and the rejected periods."""
     t = tables(spark, root, "employees", "salaries", "attendance", "payroll_records")
-    stored = read_ledger(spark, ledger_path)
+    rows, rejected = _missing_rows(t, read_ledger(spark, ledger_path), periods, as_of, policy)
+    if not rows.isEmpty():
+        append_table(rows, ledger_path, PERIOD_COLUMNS)
+    return rows, rejected
+
+
+def _missing_rows(t: dict[str, DataFrame], stored: DataFrame, periods: list[tuple[int, int]],
+                  as_of: dt.datetime, policy: PayrollPolicy = DEFAULT_POLICY
+                  ) -> tuple[DataFrame, list[tuple[int, int]]]:
+    """The numbered rows that a run adds to the ledger, written nowhere, and the rejected periods."""
     payable = P.payable_employees(t["employees"], t["salaries"])
     att = kept_attendance(t["attendance"], t["employees"], policy,
                           dates=P.periods_span(periods))
@@ -75,9 +85,25 @@ def _run(spark: SparkSession, root: str, ledger_path: str, periods: list[tuple[i
     if rows.isEmpty():
         return rows, rejected
     above = max_id(t["payroll_records"], stored, id_col="payroll_id")
-    new_rows = assign_ids(rows, "payroll_id", above).checkpoint()
-    append_table(new_rows, ledger_path, PERIOD_COLUMNS)
-    return new_rows.select(*LEDGER_COLUMNS), rejected
+    return assign_ids(rows, "payroll_id", above).checkpoint().select(*LEDGER_COLUMNS), rejected
+
+
+def first_payroll(feeds: dict[str, DataFrame], tables_dir: str, ledger_path: str, year: int,
+                  month: int, as_of: dt.datetime) -> DataFrame:
+    """Pay a month from new feeds of employees, salaries and attendance that may lack columns.
+
+    Omitted columns get their defaults. The completed tables and the new ledger
+    are written unless the month is rejected.
+    """
+    spark = feeds["employees"].sparkSession
+    t = {name: with_defaults(feed, name, as_of) for name, feed in feeds.items()}
+    ledger = spark.createDataFrame([], LEDGER_SCHEMA)
+    rows, rejected = _missing_rows({**t, "payroll_records": ledger}, ledger, [(year, month)], as_of)
+    if not rejected:
+        for name in ("employees", "salaries"):
+            write_table(t[name], f"{tables_dir}/{name}.parquet")
+        append_table(rows, ledger_path, PERIOD_COLUMNS)
+    return rows
 
 
 def monthly_payroll_run(spark: SparkSession, root: str, ledger_path: str, year: int, month: int,

@@ -78,6 +78,24 @@ SCHEMAS: dict[str, T.StructType] = {
         [_f("tax_bracket_id", L), _f("min_income", MONEY), _f("max_income", MONEY),
          _f("tax_rate", RATE), _f("description", S)]
     ),
+    "leave_entitlements": T.StructType(
+        [_f("entitlement_id", L), _f("leave_type", S), _f("employment_type", S),
+         _f("days_per_year", I)]
+    ),
+}
+
+# What an omitted column holds. NOW stands for the time of the load.
+NOW = "now"
+DEFAULTS: dict[str, dict[str, object]] = {
+    "departments": {"created_at": NOW},
+    "employees": {"employment_type": "Full-Time", "is_active": True, "created_at": NOW},
+    "salaries": {"house_allowance": 0, "transport_allowance": 0, "medical_allowance": 0,
+                 "other_allowance": 0, "effective_date": NOW},
+    "attendance": {"status": "Present", "late_minutes": 0},
+    "leave_requests": {"status": "Pending", "requested_on": NOW},
+    "payroll_records": {"total_allowances": 0, "tax_deduction": 0, "provident_fund": 0,
+                        "late_deduction": 0, "absence_deduction": 0, "other_deductions": 0,
+                        "processed_on": NOW, "payment_status": "Pending"},
 }
 
 # Column order of one ledger row as the payroll run writes it and reports read it.

@@ -7,12 +7,14 @@ filters and column pruning reach the Parquet scan.
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyroll.policy import DEFAULT_TAX_BANDS
-from tallyroll.schemas import SCHEMAS
+from tallyroll.schemas import DEFAULTS, NOW, SCHEMAS
 
 
 def table_path(root: str, name: str) -> str:
@@ -30,6 +32,23 @@ def read_tables(spark: SparkSession, root: str, *names: str) -> dict[str, DataFr
     return {n: read_table(spark, root, n) for n in names}
 
 
+def with_defaults(feed: DataFrame, name: str, as_of: dt.datetime) -> DataFrame:
+    """``feed`` with every column of table ``name``; an omitted one holds its default.
+
+    Columns that were delivered keep their NULLs. An omitted column without a
+    default is NULL.
+    """
+    defaults = DEFAULTS.get(name, {})
+    now = as_of.strftime("%Y-%m-%d %H:%M:%S.%f")
+    columns = []
+    for field in SCHEMAS[name].fields:
+        value = defaults.get(field.name)
+        column = (F.col(field.name) if field.name in feed.columns
+                  else F.lit(now).cast("timestamp_ntz") if value == NOW else F.lit(value))
+        columns.append(column.cast(field.dataType).alias(field.name))
+    return feed.select(*columns)
+
+
 def default_tax_brackets(spark: SparkSession) -> DataFrame:
     """The built-in bands as a bracket table; a NULL maximum is unbounded.
 
