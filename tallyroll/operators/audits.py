@@ -155,9 +155,11 @@ def unique_violations(tables: Mapping[str, DataFrame]) -> DataFrame:
             keyed = keyed.where(not_null)
             repeated = (keyed.groupBy(*names).agg(F.count("*").alias("_n"))
                              .where(F.col("_n") > 1).select(*names))
-            parts.append(keyed.join(repeated, names, "left_semi")
-                              .select(F.lit(name).alias("table_name"),
-                                      F.lit(",".join(key)).alias("rule"), "row_id"))
+            # A repeated row id is itself the answer; other keys are joined back to their rows.
+            rows = (repeated.select(F.col(names[0]).cast("long").alias("row_id")) if key == (rid,)
+                    else keyed.join(repeated, names, "left_semi"))
+            parts.append(rows.select(F.lit(name).alias("table_name"),
+                                     F.lit(",".join(key)).alias("rule"), "row_id"))
     return _union(parts).distinct()
 
 

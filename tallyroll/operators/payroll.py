@@ -8,7 +8,7 @@ left-joined, so an employee without attendance is paid in full.
 Several periods are computed in one plan: payable employees are fanned out over
 the requested periods with ``explode`` (a fixed, small factor), attendance is
 scanned once for the span, and a period that produces any negative net is
-dropped whole with an anti-join on the period, without a driver round trip.
+dropped whole: the run reads the few such periods and filters them out.
 """
 
 from __future__ import annotations
@@ -176,21 +176,6 @@ def without_periods(rows: DataFrame, periods: Sequence[tuple[int, int]]) -> Data
     return rows.where(~drop)
 
 
-def payroll_rows(payable: DataFrame, kept_attendance: DataFrame, processed: DataFrame,
-                 periods: Sequence[tuple[int, int]], as_of: dt.datetime,
-                 policy: PayrollPolicy = DEFAULT_POLICY,
-                 working_days: int | None = None,
-                 penalty: Decimal | None = None) -> DataFrame:
-    """New ledger rows (``payroll_id`` NULL) for the given (year, month) periods.
-
-    A period with any negative net contributes no rows: one such row would
-    reject the whole insert of that period.
-    """
-    rows = priced_period_rows(payable, kept_attendance, processed, periods, as_of, policy,
-                              working_days, penalty)
-    return rows.join(rejected_periods(rows), ["pay_year", "pay_month"], "left_anti")
-
-
 def timestamp_literal(ts: dt.datetime) -> Column:
     """A zone-free timestamp literal, independent of the session time zone."""
     return F.lit(ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

@@ -45,6 +45,13 @@ def test_percent_rounds_half_up_to_hundredths(spark):
     assert got == [D("75.00"), D("66.67"), D("33.33"), D("12.50"), D("0.00"), None]
 
 
+def _kept_rows(*args):
+    """What a run adds: the priced rows without the rejected months."""
+    rows = payroll.priced_period_rows(*args)
+    rejected = [tuple(r) for r in payroll.rejected_periods(rows).collect()]
+    return payroll.without_periods(rows, rejected)
+
+
 def test_payroll_run_rules(spark):
     # Made-up staff: 1 plain, 2 absent most days (held), 3 with a NULL allowance,
     # 4 inactive, 5 without salary, 6 already paid for the month.
@@ -70,7 +77,7 @@ def test_payroll_run_rules(spark):
         payroll_id=50, employee_id=6, pay_month=6, pay_year=2024,
         basic_salary=D("5000.00"), late_deduction=D("0"), other_deductions=D("0"),
         processed_on=STANDARD_AS_OF, payment_status="Void")])
-    rows = payroll.payroll_rows(payroll.payable_employees(employees, salaries), kept,
+    rows = _kept_rows(payroll.payable_employees(employees, salaries), kept,
                                 payroll.processed_keys(ledger), [(2024, 6)], STANDARD_AS_OF)
     got = {r["employee_id"]: r for r in rows.collect()}
     assert sorted(got) == [1, 2, 3]
@@ -97,7 +104,7 @@ def test_negative_net_rejects_the_whole_month(spark):
         attendance(i, 1, dt.date(2024, 6, i), "Present", 12 * 3600) for i in range(1, 11)])
     kept = loads.kept_attendance(att, employees)
     empty = frame(spark, "payroll_records", [])
-    rows = payroll.payroll_rows(payroll.payable_employees(employees, salaries), kept,
+    rows = _kept_rows(payroll.payable_employees(employees, salaries), kept,
                                 payroll.processed_keys(empty), [(2024, 6), (2024, 5)],
                                 STANDARD_AS_OF)
     assert sorted((r["pay_month"], r["employee_id"]) for r in rows.collect()) == [(5, 1), (5, 2)]
