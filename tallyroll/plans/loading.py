@@ -8,10 +8,13 @@ caller sees is what was written.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyroll.operators import loads as L
+from tallyroll.operators.audits import foreign_key_violations
 from tallyroll.plans.common import table
 from tallyroll.schemas import ATTENDANCE_COLUMNS, LEDGER_COLUMNS
 from tallyroll.session import new_run_dir
@@ -79,3 +82,46 @@ def leave_request_load(spark: SparkSession, root: str, out_dir: str | None = Non
     write_table(kept, f"{out}/leave_requests")
     write_table(rejected, f"{out}/leave_requests_quarantine", ["rule"])
     return spark.read.parquet(f"{out}/leave_requests").select(*kept.columns)
+
+
+def company_database_load(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Load the seven raw tables into a folder in which every foreign key holds.
+
+    Only employees that are loaded count for the tables that refer to them, and a
+    department whose manager isn't loaded loses the manager. Rejected rows go to
+    quarantine with their rule. Returns one row per table with its counts.
+    """
+    out = _out(spark, out_dir, "database")
+    names = ("departments", "employees", "salaries", "attendance", "leave_requests",
+             "payroll_records", "tax_brackets")
+    raw = {name: table(spark, root, name) for name in names}
+    departments, employees, rejected_d, rejected_e = L.employee_directory_load(
+        raw["departments"], raw["employees"])
+    write_table(employees, f"{out}/employees.parquet")
+    staff = spark.read.parquet(f"{out}/employees.parquet")
+    managers = staff.select(F.col("employee_id").alias("_manager"))
+    managed = (departments.join(managers, F.col("manager_id") == F.col("_manager"), "left")
+               .withColumn("manager_id", F.col("_manager")).select(*raw["departments"].columns))
+    loads = {"departments": (managed, rejected_d), "employees": (None, rejected_e),
+             "salaries": L.salary_structure_load(raw["salaries"], staff),
+             "attendance": L.attendance_batch_load(raw["attendance"], staff),
+             "leave_requests": L.leave_request_load(raw["leave_requests"], staff),
+             "payroll_records": L.payroll_posting_load(raw["payroll_records"], staff),
+             "tax_brackets": (raw["tax_brackets"], None)}
+    counts, stored = [], {}
+    for name, (kept, rejected) in loads.items():
+        path = f"{out}/{name}.parquet"
+        if kept is not None:
+            write_table(kept, path)
+        if rejected is not None:
+            write_table(rejected, f"{out}/{name}_quarantine")
+        stored[name] = spark.read.parquet(path)
+        loaded = F.lit(stored[name].count()).cast("long")
+        counts.append(raw[name].agg(F.count_distinct(raw[name].columns[0]).alias("input_rows"))
+                      .select(F.lit(name).alias("table_name"), "input_rows",
+                              loaded.alias("loaded_rows"),
+                              (F.col("input_rows") - loaded).alias("rejected_rows")))
+    broken = foreign_key_violations(stored).first()
+    if broken is not None:
+        raise ValueError(f"{broken['table_name']}.{broken['rule']} names a missing row: {broken}")
+    return reduce(DataFrame.unionByName, counts)

@@ -12,7 +12,7 @@ from builders import attendance, employee, frame, salary
 from tallyroll.functions import tax_band, tax_for_rate
 from tallyroll.operators import loads, models, settlements
 from tallyroll.operators.tax import with_bracket_tax
-from tallyroll.plans import analysis, changes, payroll_runs, reporting, streams
+from tallyroll.plans import analysis, changes, loading, payroll_runs, reporting, streams
 from tallyroll.plans import settlements as jobs
 from tallyroll.policy import STANDARD_AS_OF
 from tallyroll.sources import write_table
@@ -226,3 +226,38 @@ def test_leave_balances(spark):
     rows = {tuple(r)[:3]: tuple(r)[3:] for r in settlements.leave_balance(usage, people, rights, [2024]).collect()}
     assert rows == {(1, 2024, "Annual"): (25, 27, -2), (1, 2024, "Unpaid"): (None, 0, None),
                     (2, 2024, "Sick"): (0, 3, -3)}
+
+
+def test_database_load_keeps_foreign_keys(spark, scratch):
+    departments = [dict(department_id=1, department_name="Stores", manager_id=2, created_at=STANDARD_AS_OF),
+                   dict(department_id=2, department_name="stores ", created_at=STANDARD_AS_OF)]
+    root = store(spark, f"{scratch}/t", departments=departments,
+                 employees=[employee(1), employee(2, email=None), employee(3, 2)],
+                 salaries=[salary(1, 1, "10.00"), salary(2, 3, "10.00")],
+                 attendance=[attendance(1, 1, dt.date(2024, 6, 3)), attendance(1, 1, dt.date(2024, 6, 3)),
+                             attendance(2, 3, dt.date(2024, 6, 3))])
+    for name in ("leave_requests", "tax_brackets"):
+        frame(spark, name, []).write.parquet(f"{root}/{name}.parquet")
+    counts = {r["table_name"]: tuple(r)[1:] for r in loading.company_database_load(
+        spark, root, f"{scratch}/db").collect()}
+    assert counts == {"departments": (2, 1, 1), "employees": (3, 1, 2), "salaries": (2, 1, 1),
+                      "attendance": (2, 1, 1), "leave_requests": (0, 0, 0), "payroll_records": (0, 0, 0),
+                      "tax_brackets": (0, 0, 0)}
+    assert spark.read.parquet(f"{scratch}/db/departments.parquet").first()["manager_id"] is None
+
+
+def test_unpaid_month_is_redone_and_paid_rows_stay(spark, scratch):
+    root = store(spark, f"{scratch}/t", employees=[employee(1), employee(2)],
+                 salaries=[salary(1, 1, "2200.00"), salary(2, 2, "1000.00")],
+                 attendance=[attendance(1, 1, dt.date(2024, 5, 6)), attendance(2, 1, dt.date(2024, 5, 7))],
+                 payroll_records=[posting(1, 1, 5, other_deductions=D("5.00")),
+                                  posting(2, 2, 5, payment_status="Paid"), posting(3, 1)])
+    frame(spark, "attendance_corrections", [dict(
+        correction_id=1, attendance_id=2, status="Absent", corrected_by=2,
+        corrected_at=STANDARD_AS_OF)]).write.parquet(f"{root}/attendance_corrections.parquet")
+    row = jobs.unpaid_month_rerun(spark, root, f"{scratch}/out").collect()
+    # 2200.00 less one absent day (100.00), 5% provident fund (110.00) and 5.00 kept.
+    assert [(r["payroll_id"], r["days_worked"], r["days_absent"], r["net_salary"], r["net_change"])
+            for r in row] == [(1, 1, 1, D("1985.00"), D("990.00"))]
+    nets = {r["payroll_id"]: r["net_salary"] for r in spark.read.parquet(f"{scratch}/out/ledger").collect()}
+    assert nets == {1: D("1985.00"), 2: D("1000.00"), 3: D("1000.00")}
