@@ -21,6 +21,24 @@ def _state(edges: DataFrame) -> tuple:
     return tuple(edges.agg(F.count("*"), F.sum(mixed)).first())
 
 
+def _linked_to_least(links: DataFrame, keep_nodes: bool) -> DataFrame:
+    """Link what each node is linked to with the least of it, or the node itself if that is less.
+
+    ``keep_nodes`` links the node to its least neighbour too; else only larger
+    neighbours are linked. The minima are stored before the join, so that both of
+    its sides come straight from a shuffle, and Spark can split the node in the
+    middle of a large star.
+    """
+    least = checkpointed(links.groupBy("node").agg(F.min("root").alias("least")))
+    joined = links.join(least, "node")
+    if keep_nodes:
+        moved = joined.filter("root > least").select(F.col("root").alias("node"),
+                                                     F.col("least").alias("root"))
+        return checkpointed(moved.union(least).distinct())
+    return checkpointed(joined.filter("root > node").select(
+        F.col("root").alias("node"), F.least("node", "least").alias("root")).distinct())
+
+
 def components(links: DataFrame, left: str, right: str) -> DataFrame:
     """(node, root) for every node in ``links`` except the roots themselves.
 
@@ -33,14 +51,8 @@ def components(links: DataFrame, left: str, right: str) -> DataFrame:
         .filter("proper").select("node", "root").distinct())
     state = _state(edges)
     while state[0]:
-        both = edges.union(edges.select("root", "node"))
-        least = both.groupBy("node").agg(F.min("root").alias("least"))
-        large = (both.join(least, "node").filter("root > node")
-                 .select(F.col("root").alias("node"), F.least("node", "least").alias("root")))
-        least = large.groupBy("node").agg(F.min("root").alias("least"))
-        small = (large.join(least, "node").filter("root > least")
-                 .select(F.col("root").alias("node"), F.col("least").alias("root")))
-        edges = checkpointed(small.union(least).distinct())
+        large = _linked_to_least(edges.union(edges.select("root", "node")), keep_nodes=False)
+        edges = _linked_to_least(large, keep_nodes=True)
         before, state = state, _state(edges)
         if state == before:
             break
