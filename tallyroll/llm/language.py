@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -143,15 +144,20 @@ def train(labelled: DataFrame, rows_per_language: int = 4000, max_languages: int
     return LanguageModel(languages, priors, weights)
 
 
+def _broadcast(docs: DataFrame, model: LanguageModel) -> Broadcast:
+    """The model's parts, as plain arrays that a worker can read without this library."""
+    return docs.sparkSession.sparkContext.broadcast((model.languages, model.priors, model.weights))
+
+
 def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",
              text_col: str = "text") -> DataFrame:
     """One row per document: its id, ``lang_pred`` and ``score`` (0 to 1)."""
-    context = docs.sparkSession.sparkContext
-    shared = context.broadcast(model)
+    shared = _broadcast(docs, model)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = LanguageModel(*shared.value)
         for batch in pieces(batches):
-            names, scores = shared.value.predict(batch.column(1).to_pylist())
+            names, scores = known.predict(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                 ["id", "lang_pred", "score"])
@@ -164,12 +170,13 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",
 
 def drop_undetermined(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """``docs`` without the rows whose text has no language. Rows stay where they are."""
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = _broadcast(docs, model)
     at = docs.columns.index(text_col)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = LanguageModel(*shared.value)
         for batch in pieces(batches):
-            names, _ = shared.value.predict(batch.column(at).to_pylist())
+            names, _ = known.predict(batch.column(at).to_pylist())
             yield batch.filter(pa.array([name != UNDETERMINED for name in names], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)
