@@ -18,9 +18,9 @@ Classifier: naive Bayes over which of the most telling tokens (words, and runs
 of signs) a text holds. It is fitted on at most about ``rows_per_domain``
 labelled documents per domain; totals and rates cover every document.
 
-Null and empty texts have no tokens, and are judged by that alone. A
-target for a domain that no label names, or labels for no target domain, is an
-error; an empty corpus stays empty.
+Null and empty texts have no tokens, and are judged by that alone. A target for a
+domain that no label names can't be measured and is left out. Without any label, or
+any token in a target domain, every document is used once.
 """
 
 from __future__ import annotations
@@ -77,7 +77,7 @@ def learn_domains(docs: DataFrame, labelled: DataFrame, rows_per_domain: int = 4
     labels = labels.filter("domain IS NOT NULL AND labelled IS NOT NULL").distinct()
     sizes = {row["domain"]: row["count"] for row in labels.groupBy("domain").count().collect()}
     if not sizes:
-        raise ValueError("no document is labelled with a domain")
+        return DomainModel((), (), {})
     domains = tuple(sorted(sizes))
     draw = F.pmod(F.xxhash64("labelled", F.lit("domain")), F.lit(SCALE))
     wanted = F.lit(False)
@@ -116,6 +116,8 @@ def with_membership(docs: DataFrame, model: DomainModel, text_col: str = "text",
                     grid: int = 50) -> DataFrame:
     """``row``, ``n_tokens`` and ``membership``: a probability per domain, in steps of 1/``grid``."""
     tokens = with_tokens(docs, text_col)
+    if not model.domains:
+        return tokens.select("row", "n_tokens", F.array().cast("array<double>").alias("membership"))
     width = range(len(model.domains))
     without = F.array(*[F.lit(float(x)) for x in model.without])
     logs = without
@@ -150,10 +152,11 @@ def fit_rates(members: DataFrame, model: DomainModel, targets: Mapping[str, floa
     ``targets`` are relative weights. ``total_tokens`` is the size of the mix; by default
     the domain with the largest weight is used once, and the others follow.
     """
-    if set(targets) - set(model.domains):
-        raise ValueError(f"no labels for {sorted(set(targets) - set(model.domains))}")
     width = range(len(model.domains))
-    shares = [targets.get(domain, 0.0) / sum(targets.values()) for domain in model.domains]
+    known = sum(targets.get(domain, 0.0) for domain in model.domains)
+    if not known:
+        return []
+    shares = [targets.get(domain, 0.0) / known for domain in model.domains]
     cells = checkpointed(members.groupBy("membership").agg(F.sum("n_tokens").alias("n_tokens")))
 
     def totals(steps: list[list[float]]) -> list[float]:
@@ -163,8 +166,11 @@ def fit_rates(members: DataFrame, model: DomainModel, targets: Mapping[str, floa
         return [float(x or 0.0) for x in row]
 
     have = totals([])
+    present = [i for i in width if shares[i] > 0 and have[i] > 0]
+    if not present:
+        return []
     if total_tokens is None:
-        largest = max(width, key=lambda i: shares[i])
+        largest = max(present, key=lambda i: shares[i])
         total_tokens = have[largest] / shares[largest]
     wanted = [share * total_tokens for share in shares]
     steps: list[list[float]] = []

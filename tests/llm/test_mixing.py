@@ -47,10 +47,15 @@ def test_mixed_rows_keep_their_columns(corpus):
     assert kept & set(range(800)) == {i for i in range(800) if i % 4}
 
 
-def test_errors_and_empty_tables(corpus):
+def test_nothing_to_aim_at_uses_every_document_once(corpus):
     docs, labels = corpus
-    with pytest.raises(ValueError):
-        mix(docs, labels, {"unknown": 1.0})
-    with pytest.raises(ValueError):
-        mix(docs, labels.limit(0), {"law": 1.0})
+    for known, targets in ((labels, {"unknown": 1.0}), (labels.limit(0), {"law": 1.0})):
+        rows = mixed(docs, known, targets)
+        assert rows.count() == rows.select("doc_id").distinct().count() == 802
     assert mixed(docs.limit(0), labels, {"law": 1.0}).count() == 0
+
+
+def test_targets_without_labels_are_left_out(corpus):
+    docs, labels = corpus
+    kept = {r["doc_id"] for r in mixed(docs, labels, {"law": 0.9, "unknown": 0.1}).collect()}
+    assert kept & set(range(800)) == {i for i in range(800) if i % 4}
