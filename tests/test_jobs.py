@@ -174,7 +174,8 @@ def test_default_brackets_tax_like_the_built_in_bands(spark):
 
 def test_omitted_columns_get_defaults_and_nulls_stay(spark):
     feed = spark.createDataFrame([(1, 1, D("10.00"), None)],
-                                 "salary_id long, employee_id long, basic_salary decimal(12,2), house_allowance decimal(12,2)")
+                                 "salary_id long, employee_id long, basic_salary decimal(12,2), "
+                                 "house_allowance decimal(12,2)")
     row = with_defaults(feed, "salaries", STANDARD_AS_OF).first()
     assert row["house_allowance"] is None and row["other_allowance"] == D("0.00")
     assert row["effective_date"] == dt.date(2024, 6, 30)
@@ -205,8 +206,9 @@ def test_nobody_is_paid_twice(spark, scratch):
 
 def test_back_pay_after_a_raise(spark):
     people = frame(spark, "employees", [employee(1), employee(2)])
-    terms = frame(spark, "salaries", [salary(1, 1, "1000.00"), salary(2, 1, "1200.00", effective_date=dt.date(2024, 6, 1)),
-                                      salary(3, 2, "1000.00")])
+    terms = frame(spark, "salaries", [
+        salary(1, 1, "1000.00"), salary(3, 2, "1000.00"),
+        salary(2, 1, "1200.00", effective_date=dt.date(2024, 6, 1))])
     ledger = loads.kept_ledger(frame(spark, "payroll_records", [
         posting(1, 1, 5), posting(2, 1, late_deduction=D("10.00")), posting(3, 2)]), people)
     rows = settlements.raise_back_pay(ledger, terms, people).collect()
