@@ -84,8 +84,9 @@ def learn_domains(docs: DataFrame, labelled: DataFrame, rows_per_domain: int = 4
     for domain, size in sizes.items():
         share = min(1.0, rows_per_domain / size)
         wanted = wanted | ((F.col("domain") == domain) & (draw < int(share * SCALE)))
-    sample = docs.join(F.broadcast(labels.filter(wanted)), F.col(id_col) == F.col("labelled"))
-    tokens = with_tokens(sample.select("domain", F.col(text_col)), text_col)
+    texts_of = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    sample = texts_of.join(F.broadcast(labels.filter(wanted)), F.col("id") == F.col("labelled"))
+    tokens = with_tokens(sample.select("domain", "text"), "text")
     # The blank token counts the texts themselves.
     held = tokens.select("row.domain", F.explode(F.array_append("tokens", F.lit(""))).alias("token"))
     seen = held.groupBy("token").agg(
@@ -101,7 +102,7 @@ def learn_domains(docs: DataFrame, labelled: DataFrame, rows_per_domain: int = 4
               .select("token", F.array(*rates).alias("rates"),
                       telling.alias("telling"))
               .filter((2 * F.col("telling") >= LEAST_G)
-                      & (F.greatest(*rates) >= LEAST_LIFT * overall))
+                      & (F.greatest(F.lit(0.0), *rates) >= LEAST_LIFT * overall))
               .orderBy(F.desc("telling"), "token").limit(max_tokens).collect())
     labels_in_all = sum(sizes.values())
     without = [math.log(sizes[domain] / labels_in_all)

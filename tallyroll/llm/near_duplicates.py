@@ -151,10 +151,13 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     groups = near_duplicate_groups(docs, shingle_words, max_bits, id_col, text_col)
     ids = checkpointed(groups.filter(F.col(id_col).isNotNull())
                        .groupBy(F.col(id_col).alias("_id"), "component_id").count())
-    same = F.col(id_col) == F.col("_id")
-    kept = docs.join(ids.filter("_id != component_id"), same, "left_anti")
+
+    def split(rows: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+        return rows.join(listed, rows[id_col] == listed["_id"], how)
+
+    kept = split(docs, ids.filter("_id != component_id"), "left_anti")
     repeated = ids.filter("_id = component_id AND count > 1")
     if repeated.isEmpty():
         return kept
-    return kept.join(repeated, same, "left_anti").union(
-        kept.join(repeated, same, "left_semi").dropDuplicates([id_col]))
+    return split(kept, repeated, "left_anti").union(
+        split(kept, repeated, "left_semi").dropDuplicates([id_col]))

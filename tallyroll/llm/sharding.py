@@ -52,17 +52,17 @@ def number_slots(rows: DataFrame, shard_col: str, key: str, slot_col: str = "slo
     by the sizes of the blocks before them. The table of sizes has at most
     shards times ``blocks`` rows. Rows with equal keys take neighbouring slots.
     """
+    kept = [c for c in rows.columns if c != slot_col]
     block = F.pmod(F.xxhash64(F.col(key), F.lit("slot")), F.lit(blocks)).cast("int")
-    rows = rows.withColumn("_block", block)
-    sizes = (rows.groupBy(F.col(shard_col).alias("_shard"), F.col("_block").alias("_of"))
-             .agg(F.count("*").alias("_rows")))
-    earlier = (Window.partitionBy("_shard").orderBy("_of")
+    placed = rows.select(F.struct(*kept).alias("row"), F.col(shard_col).alias("shard"),
+                         F.col(key).alias("key"), block.alias("block"))
+    sizes = (placed.groupBy(F.col("shard").alias("of_shard"), F.col("block").alias("of_block"))
+             .agg(F.count("*").alias("rows")))
+    earlier = (Window.partitionBy("of_shard").orderBy("of_block")
                .rowsBetween(Window.unboundedPreceding, -1))
-    before = F.sum("_rows").over(earlier)
-    starts = sizes.select("_shard", "_of", F.coalesce(before, F.lit(0)).alias("_start"))
-    within = F.row_number().over(Window.partitionBy(shard_col, "_block").orderBy(key)) - 1
-    numbered = rows.withColumn("_within", within)
-    match = (F.col(shard_col) == F.col("_shard")) & (F.col("_block") == F.col("_of"))
-    return (numbered.join(F.broadcast(starts), match)
-            .withColumn(slot_col, (F.col("_start") + F.col("_within")).cast("long"))
-            .drop("_block", "_shard", "_of", "_start", "_within"))
+    starts = sizes.select("of_shard", "of_block",
+                          F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("start"))
+    within = F.row_number().over(Window.partitionBy("shard", "block").orderBy("key")) - 1
+    match = (F.col("shard") == F.col("of_shard")) & (F.col("block") == F.col("of_block"))
+    return (placed.withColumn("within", within).join(F.broadcast(starts), match)
+            .select("row.*", (F.col("start") + F.col("within")).cast("long").alias(slot_col)))
