@@ -1,18 +1,18 @@
-"""Personal data: find identifiers, and the words around them that give them away.
+"""Personal data: find identifiers, and the words beside them that give them away.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
-their form. Removing them is not enough if the words next to one name its owner.
-So every identifier's surroundings are collected over the whole corpus, and a
-term's disclosure of an identifier is the information that the term carries
+their form. Removing them is not enough if other words of the text name their owner.
+A term's disclosure of an identifier is the information that the term carries
 about it, as a share of all there is to learn:
 
     PMI(identifier; term) / information content of the identifier
 
-estimated over all surroundings. It is one if the term stands near this
-identifier only. Surroundings that repeat word for word, as in copies of a
-document, count once, and a term needs a least number of different ones to be
-judged. Terms at or above the threshold are generalised to their first letter,
-or removed where the letter alone discloses as much.
+estimated over all texts of the corpus, with or without identifiers, so words in
+common use disclose nothing. It nears one if the term stands only in texts that
+hold this identifier. Smoothing lowers it for terms seen in few texts, and texts that
+repeat word for word count once. Terms at or above the threshold are generalised to
+their first letter, or removed where the letter alone discloses as much, wherever
+they stand in a text that holds the identifier.
 
 Everything is built from Spark's own functions. Null and empty texts hold
 nothing. Rows that repeat an id share the terms found for it; a null id keeps
@@ -66,6 +66,8 @@ KINDS: dict[str, tuple[str, Callable[[Column], Column]]] = {
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: F.length(digits(value)).between(9, 15)),
 }
 TERM = r"\p{L}[\p{L}\p{N}]*+"
+# A term's link to an identifier starts from no link, worth this many texts.
+SMOOTHING = 0.5
 
 
 def offsets(sizes: Column) -> Column:
@@ -101,100 +103,115 @@ def with_matches(rows: DataFrame, name: str, text: Column, pattern: str, kind: C
                            .otherwise(F.array().cast(f"array<{SPAN}>"))).drop("_pieces", "_starts")
 
 
+def readable(text_col: str) -> Column:
+    """The text without nulls and marks."""
+    return F.translate(F.coalesce(F.col(text_col).cast("string"), F.lit("")), MARK, STAND_IN)
+
+
 def identifiers(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """id, text and ``identifiers``: the valid matches of all kinds, by kind, then start."""
-    text = F.translate(F.coalesce(F.col(text_col).cast("string"), F.lit("")), MARK, STAND_IN)
-    rows = docs.select(F.col(id_col).alias("id"), text.alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), readable(text_col).alias("text"))
     for kind, (pattern, valid) in KINDS.items():
         rows = with_matches(rows, kind, F.col("text"), pattern, F.lit(kind), valid)
     return rows.select("id", "text", F.concat(*KINDS).alias("identifiers"))
 
 
-def surroundings(found: DataFrame, reach: int) -> DataFrame:
-    """Per identifier in a text: its ``entity`` key and the ``terms`` within ``reach`` characters.
-
-    Words cut off at the outer edge, and parts of identifiers, are no terms.
-    """
-    def around(one: Column, at: Column) -> Column:
+def mentions(found: DataFrame) -> DataFrame:
+    """Per document with identifiers: id, ``key`` of its text, ``entities`` and all ``words``."""
+    def entity(one: Column) -> Column:
         value = F.when(one["kind"] == "email", F.lower(one["value"])).when(
             one["kind"] == "ip", one["value"]).otherwise(digits(one["value"]))
-        begin = F.greatest(one["start"] - reach, F.lit(0)).cast("int")
-        # No more identifiers than this fit into the reach on either side.
-        beside = F.slice("ordered", F.greatest(at + 1 - reach // 3, F.lit(1)), 2 * (reach // 3) + 1)
-        return F.struct(
-            F.xxhash64(one["kind"], value).alias("entity"), begin.alias("begin"),
-            F.length("text").alias("length"),
-            F.substring(F.col("text"), begin + 1, (one["end"] + reach - begin).cast("int")).alias("near"),
-            F.transform(beside, lambda other: F.struct(
-                (other["start"] - begin).alias("start"), (other["end"] - begin).alias("end"))).alias("beside"))
-
-    by_start = F.array_sort(F.transform("identifiers", lambda one: F.struct(
-        one["start"].alias("start"), one["end"].alias("end"), one["kind"].alias("kind"),
-        one["value"].alias("value"))))
-    rows = (found.filter(F.size("identifiers") > 0).select("id", "text", by_start.alias("ordered"))
-            .select("id", F.explode(F.transform("ordered", around)).alias("one"))
-            .select("id", "one.*"))
-    rows = with_matches(rows, "words", F.col("near"), TERM, F.lit("term"), lambda value: F.lit(True))
-    begin, size = F.col("begin"), F.length("near")
-    whole = F.filter("words", lambda word: (
-        ((word["start"] > 0) | (begin == 0))
-        & ((word["end"] < size) | (begin + size == F.col("length")))
-        & ~F.exists("beside", lambda other: (other["start"] < word["end"])
-                    & (other["end"] > word["start"]))))
-    return rows.select("id", "entity", F.transform(whole, lambda word: F.struct(
-        F.lower(word["value"]).alias("term"), (word["start"] + begin).alias("start"),
-        (word["end"] + begin).alias("end"))).alias("terms"))
-
-
-def disclosure(contexts: DataFrame, total: int, word: Callable[[Column], Column],
-               least_contexts: int) -> DataFrame:
-    """(entity, word, disclosure) for words in at least ``least_contexts`` of an entity's contexts."""
-    pairs = (contexts.select("entity", F.explode(F.array_distinct(F.transform("context", word)))
-                             .alias("word"))
-             .groupBy("entity", "word").agg(F.count("*").alias("together")))
-    of_word = pairs.groupBy("word").agg(F.sum("together").alias("with_word"))
-    of_entity = contexts.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    shared = F.log(F.col("together") * float(total) / (F.col("with_entity") * F.col("with_word")))
-    whole = F.log(float(total) / F.col("with_entity"))
-    return (pairs.filter(F.col("together") >= least_contexts)
-            .join(of_entity, "entity").join(of_word, "word")
-            .filter(F.col("with_entity") < total)
-            .select("entity", "word", (shared / whole).alias("disclosure")))
-
-
-def find_personal_data(docs: DataFrame, threshold: float = 0.8, reach: int = 60,
-                       least_contexts: int = 3, id_col: str = "doc_id",
+        return F.xxhash64(one["kind"], value)
+
+    rows = found.filter(F.size("identifiers") > 0).select(
+        "id", "text", F.xxhash64("text").alias("key"),
+        F.array_distinct(F.transform("identifiers", entity)).alias("entities"))
+    rows = with_matches(rows, "words", F.col("text"), TERM, F.lit("term"), lambda value: F.lit(True))
+    return rows.select("id", "key", "entities", F.transform("words", lambda word: F.struct(
+        F.lower(word["value"]).alias("term"), word["start"].alias("start"),
+        word["end"].alias("end"))).alias("words"))
+
+
+def general(term: Column) -> Column:
+    """What a term is generalised to. No term has a full stop."""
+    return F.concat(F.substring(term, 1, 1), F.lit("."))
+
+
+def judged_forms(terms: Column) -> Column:
+    """The distinct terms, what they are generalised to, and a blank that counts the texts."""
+    distinct = F.array_distinct(terms)
+    return F.concat(F.array(F.lit("")), distinct, F.array_distinct(F.transform(distinct, general)))
+
+
+def telling_terms(texts: DataFrame, holding: DataFrame, threshold: float) -> DataFrame:
+    """(circle, term, replacement) of the terms that disclose a circle's identifiers.
+
+    ``texts`` has every text once, ``holding`` the ``key``, ``circles`` and ``terms`` of those
+    with identifiers.
+    """
+    words = F.transform(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)), F.lower)
+    in_texts = (texts.select(F.explode(judged_forms(words)).alias("term"))
+                .groupBy("term").agg(F.count("*").alias("with_term")))
+    together = (holding.select(F.explode("circles").alias("one"), "terms")
+                .select("one.*", F.explode(judged_forms(F.col("terms"))).alias("term"))
+                .groupBy("circle", "with_entity", "term").agg(F.count("*").alias("together")))
+    pairs = checkpointed(together.join(in_texts, "term"))
+    blank = pairs.filter("term = ''").first()
+    total = float(blank["with_term"]) if blank else 0.0
+    share = F.col("with_entity") / F.lit(total)
+    given_term = (F.col("together") + SMOOTHING * share) / (F.col("with_term") + SMOOTHING)
+    telling = (pairs.filter(F.col("with_entity") < total)
+               .filter(F.log(given_term / share) >= threshold * -F.log(share))
+               .select("circle", "term"))
+    letters = telling.filter(F.col("term").endswith(".")).select(
+        "circle", F.col("term").alias("letter"), F.lit("").alias("removed"))
+    return (telling.filter(~F.col("term").endswith("."))
+            .withColumn("letter", general(F.col("term")))
+            .join(letters, ["circle", "letter"], "left")
+            .select("circle", "term", F.coalesce("removed", "letter").alias("replacement")))
+
+
+def with_circles(holders: DataFrame) -> DataFrame:
+    """Add ``circles``: the identifiers of a text, those found in exactly the same texts as one.
+
+    They have equal counts with every term, so a long list of addresses costs no more than one.
+    """
+    held = holders.select("key", F.explode("entities").alias("entity")).distinct()
+    of_entity = held.groupBy("entity").agg(F.bit_xor("key").alias("circle"),
+                                           F.count("*").alias("with_entity"))
+    circles = held.join(of_entity, "entity").groupBy("key").agg(
+        F.collect_set(F.struct("circle", "with_entity")).alias("circles"))
+    return holders.join(circles, "key")
+
+
+def find_personal_data(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
     """One row per document: id and ``spans`` (kind, start, end, replacement), by kind, then start.
 
     Kinds are those of ``KINDS``, whose replacement is their name, and ``term``.
     """
     found = identifiers(docs, id_col, text_col)
-    # Texts aren't stored, only spans and what stands near them.
-    near = checkpointed(surroundings(found, reach))
-    contexts = checkpointed(near.select(
-        "entity", F.transform("terms", lambda term: term["term"]).alias("context")).distinct())
-    total = contexts.count()
-    telling = (disclosure(contexts, total, lambda term: term, least_contexts)
-               .filter(F.col("disclosure") >= threshold)
-               .select("entity", F.col("word").alias("term"),
-                       F.substring("word", 1, 1).alias("letter")))
-    letters = (disclosure(contexts, total, lambda term: F.substring(term, 1, 1), least_contexts)
-               .filter(F.col("disclosure") >= threshold)
-               .select("entity", F.col("word").alias("letter"), F.lit("").alias("removed")))
-    replaced = telling.join(letters, ["entity", "letter"], "left").select(
-        "entity", "term", F.coalesce("removed", F.concat("letter", F.lit("."))).alias("replacement"))
-    terms = (near.select("id", "entity", F.explode("terms").alias("one")).select("id", "entity", "one.*")
-             .join(replaced, ["entity", "term"])
+    # Of the texts, only the words of those with identifiers are stored.
+    holders = with_circles(checkpointed(mentions(found)))
+    holding = holders.select("key", "circles", F.transform(
+        "words", lambda word: word["term"]).alias("terms")).dropDuplicates(["key"])
+    replaced = telling_terms(docs.select(readable(text_col).alias("text")).distinct(),
+                             holding, threshold)
+    terms = (holders.select("id", "circles", F.explode("words").alias("one"))
+             .select("id", "one.*", F.explode("circles.circle").alias("circle"))
+             .join(replaced, ["circle", "term"])
              .groupBy("id", "start", "end").agg(F.min("replacement").alias("replacement"))
              .groupBy(F.col("id").alias("of")).agg(F.array_sort(F.collect_list(F.struct(
                  F.lit("term").alias("kind"), "start", "end", "replacement"))).alias("terms")))
     plain = found.select("id", F.transform("identifiers", lambda one: F.struct(
         one["kind"].alias("kind"), one["start"].alias("start"), one["end"].alias("end"),
         F.concat(F.lit("<"), one["kind"], F.lit(">")).alias("replacement"))).alias("spans"))
+    # Parts of identifiers are no terms.
+    apart = F.filter("terms", lambda term: ~F.exists("spans", lambda one: (
+        (one["start"] < term["end"]) & (one["end"] > term["start"]))))
     return plain.join(terms, F.col("id") == F.col("of"), "left").select(
         F.col("id").alias(id_col),
-        F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.concat("spans", "terms"))
+        F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.concat("spans", apart))
         .alias("spans"))
 
 

@@ -65,8 +65,25 @@ def test_terms_that_give_an_identifier_away_are_replaced(letters):
     assert texts[1] == "note 0 from somebody the gardener at <email> about item0"
 
 
-def test_copies_are_one_context(spark):
+def replaced_terms(docs):
+    """Per document, the words that are replaced."""
+    terms = F.filter("spans", lambda span: span["kind"] == "term")
+    rows = find_personal_data(docs).join(docs, "doc_id").select("doc_id", "text", terms.alias("terms"))
+    return {r["doc_id"]: [r["text"][s["start"]:s["end"]] for s in r["terms"]] for r in rows.collect()}
+
+
+def test_copies_count_once(spark):
     text = "ask Zebulon at zeb@example.com today"
-    docs = documents(spark, [text] * 20 + [f"ask person{i} at p{i}@example.com today" for i in range(9)])
-    assert find_personal_data(docs).filter("exists(spans, s -> s.kind = 'term')").count() == 0
-    assert find_personal_data(docs.limit(0)).count() == 0
+    others = [f"ask person{i} at p{i}@example.com today" for i in range(9)]
+    once = replaced_terms(documents(spark, [*others, text]))
+    often = replaced_terms(documents(spark, [*others, *[text] * 20]))
+    assert once[9] == ["Zebulon"]
+    assert often == once | {i: once[9] for i in range(9, 29)}
+    assert find_personal_data(documents(spark, [text]).limit(0)).count() == 0
+
+
+def test_identifiers_seen_once_are_judged(spark):
+    common = "the gardener came to water the roses today"
+    texts = [f"{common} and see Zebulon at zeb@example.com", f"{common} and see visitor at info@example.com"]
+    found = replaced_terms(documents(spark, texts + [f"{common} and see visitor at {i}" for i in range(60)]))
+    assert found == {0: ["Zebulon"]} | {i: [] for i in range(1, 62)}
