@@ -171,17 +171,16 @@ def telling_terms(texts: DataFrame, holding: DataFrame, threshold: float) -> Dat
             .select("circle", "term", F.coalesce("removed", "letter").alias("replacement")))
 
 
-def with_circles(holders: DataFrame) -> DataFrame:
-    """Add ``circles``: the identifiers of a text, those found in exactly the same texts as one.
+def circles_of(holders: DataFrame) -> DataFrame:
+    """``key`` and ``circles``: the identifiers of a text, those in exactly the same texts as one.
 
     They have equal counts with every term, so a long list of addresses costs no more than one.
     """
     held = holders.select("key", F.explode("entities").alias("entity")).distinct()
     of_entity = held.groupBy("entity").agg(F.bit_xor("key").alias("circle"),
                                            F.count("*").alias("with_entity"))
-    circles = held.join(of_entity, "entity").groupBy("key").agg(
+    return held.join(of_entity, "entity").groupBy("key").agg(
         F.collect_set(F.struct("circle", "with_entity")).alias("circles"))
-    return holders.join(circles, "key")
 
 
 def find_personal_data(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id",
@@ -192,12 +191,13 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.8, id_col: str = "d
     """
     found = identifiers(docs, id_col, text_col)
     # Of the texts, only the words of those with identifiers are stored.
-    holders = with_circles(checkpointed(mentions(found)))
-    holding = holders.select("key", "circles", F.transform(
-        "words", lambda word: word["term"]).alias("terms")).dropDuplicates(["key"])
+    holders = checkpointed(mentions(found))
+    circles = circles_of(holders)
+    holding = holders.select("key", F.array_distinct(F.transform(
+        "words", lambda word: word["term"])).alias("terms")).dropDuplicates(["key"]).join(circles, "key")
     replaced = telling_terms(docs.select(readable(text_col).alias("text")).distinct(),
                              holding, threshold)
-    terms = (holders.select("id", "circles", F.explode("words").alias("one"))
+    terms = (holders.join(circles, "key").select("id", "circles", F.explode("words").alias("one"))
              .select("id", "one.*", F.explode("circles.circle").alias("circle"))
              .join(replaced, ["circle", "term"])
              .groupBy("id", "start", "end").agg(F.min("replacement").alias("replacement"))

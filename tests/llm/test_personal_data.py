@@ -87,3 +87,10 @@ def test_identifiers_seen_once_are_judged(spark):
     texts = [f"{common} and see Zebulon at zeb@example.com", f"{common} and see visitor at info@example.com"]
     found = replaced_terms(documents(spark, texts + [f"{common} and see visitor at {i}" for i in range(60)]))
     assert found == {0: ["Zebulon"]} | {i: [] for i in range(1, 62)}
+
+
+def test_names_are_replaced_in_the_whole_text(spark):
+    filler = "the gardener came to water the roses today. " * 20
+    texts = [f"Zebulon wrote. {filler} Mail zeb@example.com. {filler} Yours, Zebulon"]
+    found = replaced_terms(documents(spark, texts + [f"{filler} Mail visitor {i}. Yours, wrote" for i in range(60)]))
+    assert found[0] == ["Zebulon", "Zebulon"]
