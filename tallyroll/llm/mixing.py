@@ -189,11 +189,12 @@ def fit_rates(members: DataFrame, model: DomainModel, targets: Mapping[str, floa
 def copies_of(rate: Column, key: Column, snap: float = 0.05) -> Column:
     """A whole number of uses whose mean is ``rate``, drawn by a hash of ``key``.
 
-    A rate within ``snap`` of a whole number counts as that number, so documents
-    that are wanted as they are aren't thinned by small errors of the fit.
+    A rate within ``snap`` of one or more whole uses counts as that number, so documents
+    that are wanted as they are aren't thinned by small errors of the fit. Rates near zero
+    are drawn like others: together, many such documents can hold a domain's whole share.
     """
     draw = F.pmod(F.xxhash64(key, F.lit("copies")), F.lit(SCALE)) / F.lit(float(SCALE))
-    return (F.when(F.abs(rate - F.round(rate)) <= snap, F.round(rate))
+    return (F.when((F.round(rate) > 0) & (F.abs(rate - F.round(rate)) <= snap), F.round(rate))
             .otherwise(F.floor(rate + draw))).cast("int")
 
 

@@ -59,3 +59,20 @@ def test_targets_without_labels_are_left_out(corpus):
     docs, labels = corpus
     kept = {r["doc_id"] for r in mixed(docs, labels, {"law": 0.9, "unknown": 0.1}).collect()}
     assert kept & set(range(800)) == {i for i in range(800) if i % 4}
+
+
+def test_copies_of_a_dominant_unwanted_domain_meet_its_target(spark):
+    draw, docs, labels = random.Random(4), [], []
+    for i in range(6000):
+        topic = "sea" if i % 6 else "law"
+        docs.append((i, " ".join(draw.choices(SHARED, k=12) + draw.choices(TOPICS[topic].split(), k=8))))
+        labels.append((i, topic))
+    rated, domains = mix(spark.createDataFrame(docs, "doc_id long, text string"),
+                         spark.createDataFrame(labels, "doc_id long, domain string"),
+                         {"law": 0.9, "sea": 0.1})
+    rated = rated.cache()
+    assert 0 < rated.agg(F.min("rate")).first()[0] < 0.05
+    for uses in ("rate", "copies"):
+        law, sea = rated.agg(*[F.sum(F.col("n_tokens") * F.col(uses) * F.col("membership")[i])
+                               for i in (0, 1)]).first()
+        assert sea / (law + sea) == pytest.approx(0.1, rel=0.02 if uses == "rate" else 0.2)
