@@ -67,6 +67,10 @@ def slices(texts: Sequence[str]) -> Iterator[slice]:
         yield slice(begin, len(texts))
 
 
+def has_letter(text: str | None) -> bool:
+    return text is not None and any(map(str.isalpha, text))
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """``weights[i]`` holds the log-probability of each bucket in ``languages[i]``."""
@@ -78,8 +82,7 @@ class LanguageModel:
     def predict(self, texts: Sequence[str | None]) -> tuple[list[str], list[float]]:
         """The likeliest language of each text and its posterior probability."""
         names, scores = [UNDETERMINED] * len(texts), [0.0] * len(texts)
-        known = [i for i, text in enumerate(texts)
-                 if text is not None and self.languages and any(map(str.isalpha, text))]
+        known = [i for i, text in enumerate(texts) if self.languages and has_letter(text)]
         chosen = [texts[i] for i in known]
         for part in slices(chosen):
             grams, starts = gram_buckets(chosen[part])
@@ -169,14 +172,19 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",
 
 
 def drop_undetermined(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text has no language. Rows stay where they are."""
+    """``docs`` without the rows whose text has no language. Rows stay where they are.
+
+    A model that has learned no language can't tell, so every text with a letter stays.
+    """
     shared = _broadcast(docs, model)
     at = docs.columns.index(text_col)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = LanguageModel(*shared.value)
         for batch in pieces(batches):
-            names, _ = known.predict(batch.column(at).to_pylist())
-            yield batch.filter(pa.array([name != UNDETERMINED for name in names], pa.bool_()))
+            texts = batch.column(at).to_pylist()
+            kept = ([name != UNDETERMINED for name in known.predict(texts)[0]] if known.languages
+                    else list(map(has_letter, texts)))
+            yield batch.filter(pa.array(kept, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -37,6 +37,14 @@ def test_each_stage_takes_effect(spark, root):
     assert all(0 <= r["shard"] < 8 for r in rows)
 
 
+def test_documents_without_any_language_label_stay(spark, root):
+    tables(spark, root, TEXTS)
+    docs = spark.read.parquet(f"{root}/documents.parquet").selectExpr(
+        "doc_id", "text", "CAST(NULL AS string) AS lang")
+    kept = corpus_pipeline.identify_language(spark, docs, root)
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2, 3, 7, 8]
+
+
 def test_empty_tables(spark, root):
     tables(spark, root, {})
     assert corpus_pipeline.run(spark, root).count() == 0
