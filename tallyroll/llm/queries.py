@@ -7,6 +7,8 @@ returns one row per document or page.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +23,11 @@ from tallyroll.llm import (
     secrets,
     sharding,
     site_quality,
+    token_files,
+    whitening,
 )
 from tallyroll.llm.storage import read
+from tallyroll.session import new_run_dir
 
 SHARDS = 8
 # Shares of tokens in the training mix.
@@ -132,3 +137,24 @@ def domain_mix(spark: SparkSession, root: str) -> DataFrame:
     return rated.select("row.doc_id", "n_tokens",
                         *[F.col("membership")[i].alias(f"p_{d}") for i, d in enumerate(domains)],
                         "rate", "copies")
+
+
+def embedding_whitening(spark: SparkSession, root: str) -> DataFrame:
+    """Whitened coordinates of every complete embedding on the eight components that
+    vary most, computed on entries as whole 1024ths."""
+    vectors = read(spark, root, "embeddings").select("vec_id", whitening.fixed_point(
+        F.col("embedding"), scale=1024, offset=100000).alias("vector"))
+    return whitening.whitened(vectors, "vec_id", "vector", components=8).withColumn(
+        "deviation", F.col("deviation").cast("long"))
+
+
+def document_token_files(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document's token ids stand in the corpus's token files, and their
+    checksum, read back from the files. The tokenizer drops white space; id 1 ends a document."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    docs = read(spark, root, "documents")
+    files = token_files.write_token_files(docs, "doc_id", "text", tokenizer, new_run_dir(spark, "tokens"),
+                                          end_id=1, by_word=True)
+    return token_files.read_documents(spark, files, dict(docs.dtypes)["doc_id"]).withColumnRenamed(
+        "key", "doc_id")
