@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyroll.llm import (
     contamination,
+    conversations,
     language,
     main_text,
     mixing,
@@ -158,3 +159,20 @@ def document_token_files(spark: SparkSession, root: str) -> DataFrame:
                                           end_id=1, by_word=True)
     return token_files.read_documents(spark, files, dict(docs.dtypes)["doc_id"]).withColumnRenamed(
         "key", "doc_id")
+
+
+def repaired_conversations(turns: DataFrame, conversation_ids: DataFrame) -> DataFrame:
+    """Faults, cheapest repair and a digest of the repaired text of each conversation in
+    ``conversation_ids``, which may name some without turns."""
+    report, repaired = conversations.repair_conversations(turns, "conv_id", "turn", "role", "text")
+    line = F.struct("position", F.concat("role", F.lit(":"), "text").alias("line"))
+    talk = repaired.groupBy(F.col("conv_id").alias("id")).agg(F.array_join(F.transform(
+        F.array_sort(F.collect_list(line)), lambda turn: turn["line"]), "\n").alias("talk"))
+    counts = ("gaps", "blank", "duplicate", "truncated", "illegal", "cost")
+    return (conversation_ids.select(F.col("conv_id").alias("asked")).distinct()
+            .join(report, F.col("asked").eqNullSafe(F.col("conv_id")), "left")
+            .join(talk, F.col("asked").eqNullSafe(F.col("id")), "left")
+            .select(F.col("asked").alias("conv_id"),
+                    *[F.coalesce(name, F.lit(0)).cast("long").alias(name) for name in counts],
+                    F.coalesce("audit", F.lit("")).alias("audit"),
+                    F.sha2(F.coalesce("talk", F.lit("")), 256).alias("repaired_sha256")))
