@@ -60,8 +60,8 @@ class Encoder:
     """Token ids of texts by a tokenizer given as its JSON definition.
 
     With ``by_word``, each distinct word reaches the tokenizer once, and its ids are
-    remembered. That needs a tokenizer that drops white space and never looks across it;
-    the result is then the same as for whole texts.
+    remembered. That needs a tokenizer that drops white space, ignores case and never joins
+    letters with a full stop or comma; the result is then the same as for whole texts.
     """
 
     def __init__(self, definition: str, by_word: bool) -> None:
@@ -104,7 +104,9 @@ class Encoder:
         texts = pc.fill_null(texts, "")
         if not self.by_word:
             return self.whole(texts.to_pylist())
-        lists = pc.ascii_split_whitespace(texts)
+        # Fewer distinct words, same ids. The names of special tokens keep their case.
+        plain = pc.replace_substring_regex(pc.ascii_lower(texts), "([a-z])([.,])", r"\1 \2")
+        lists = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, "<|"), texts, plain))
         # A text with white space at an end, and an empty one, give empty words: they have no ids.
         words = lists.flatten().dictionary_encode()
         distinct = words.dictionary.to_pylist()
