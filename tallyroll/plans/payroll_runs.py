@@ -8,9 +8,9 @@ as "already processed", so a rerun on the same folder, or a restart after a
 crash, only adds the employee-months still missing.
 
 Writing follows audit-then-write: the computed batch is sorted by period and
-employee and checkpointed to the shared folder (so the rows that are checked
-are the rows that are written, and a lost executor does not recompute
-different ids), checked, given ids in that order, and appended in one job.
+employee, given ids in that order, and staged in the shared folder, so that a
+lost executor does not recompute different ids. Staging counts the ledger
+constraints that the rows break; only a batch that breaks none is appended.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tallyroll.operators import payroll as P
 from tallyroll.functions.time import month_range
+from tallyroll.operators.ledger import staged
 from tallyroll.operators.loads import kept_attendance, kept_ledger
 from tallyroll.operators.reports import monthly_tax_report as tax_report
 from tallyroll.operators.reports import payroll_summary
@@ -85,24 +86,27 @@ def _missing_rows(t: dict[str, DataFrame], stored: DataFrame, periods: list[tupl
     if rows.isEmpty():
         return rows, rejected
     above = max_id(t["payroll_records"], stored, id_col="payroll_id")
-    return assign_ids(rows, "payroll_id", above).checkpoint().select(*LEDGER_COLUMNS), rejected
+    numbered = assign_ids(rows, "payroll_id", above).select(*LEDGER_COLUMNS)
+    return staged(numbered, stored.where(in_periods), t["employees"]), rejected
 
 
 def first_payroll(feeds: dict[str, DataFrame], tables_dir: str, ledger_path: str, year: int,
                   month: int, as_of: dt.datetime) -> DataFrame:
     """Pay a month from new feeds of employees, salaries and attendance that may lack columns.
 
-    Omitted columns get their defaults. The completed tables and the new ledger
-    are written unless the month is rejected.
+    Omitted columns get their defaults. The completed tables are written and the rows that
+    the ledger lacks are appended, unless the month is rejected.
     """
     spark = feeds["employees"].sparkSession
     t = {name: with_defaults(feed, name, as_of) for name, feed in feeds.items()}
-    ledger = spark.createDataFrame([], LEDGER_SCHEMA)
-    rows, rejected = _missing_rows({**t, "payroll_records": ledger}, ledger, [(year, month)], as_of)
+    none = spark.createDataFrame([], LEDGER_SCHEMA)
+    rows, rejected = _missing_rows({**t, "payroll_records": none}, read_ledger(spark, ledger_path),
+                                   [(year, month)], as_of)
     if not rejected:
         for name in ("employees", "salaries"):
             write_table(t[name], f"{tables_dir}/{name}.parquet")
-        append_table(rows, ledger_path, PERIOD_COLUMNS)
+        if not rows.isEmpty():
+            append_table(rows, ledger_path, PERIOD_COLUMNS)
     return rows
 
 

@@ -5,14 +5,16 @@ stored rows into a new table folder with few files per month, and then records
 that folder as the current one. Readers and the stream follow that record, so a
 stop before it changes nothing, and the old files stay until someone clears them.
 
-The newest batch keeps its own partition: if the stream has to replay it, the
-replay replaces exactly those rows. Compact while the stream is stopped.
+A batch that the stream has not committed yet keeps its own partition: when the
+stream replays it, the replay replaces exactly those rows. Compact while the
+stream is stopped.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from tallyroll.sources import append_table, write_table
 from tallyroll.streaming.ingest import (
@@ -34,10 +36,20 @@ def data_files(spark: SparkSession, spec: KeptTableSpec, table_path: str) -> Dat
             .groupBy(*spec.period_cols).agg(F.count_distinct("_f").alias("files")))
 
 
-def compact_store(spark: SparkSession, spec: KeptTableSpec, out_dir: str) -> str:
+def is_committed(spark: SparkSession, checkpoint: str, batch_id: int) -> bool:
+    """Whether the stream has recorded ``batch_id`` as done and will never replay it."""
+    try:
+        return not spark.read.text(f"{checkpoint}/commits/{batch_id}").isEmpty()
+    except AnalysisException:
+        return False
+
+
+def compact_store(spark: SparkSession, spec: KeptTableSpec, out_dir: str, checkpoint: str) -> str:
     """Merge the files of the stream table under ``out_dir``; return its new folder."""
     stored = read_stored(spark, spec, current_table(spark, out_dir))
     newest = stored.agg(F.max(BATCH)).first()[0]
+    if newest is not None and (newest == MERGED or is_committed(spark, checkpoint, newest)):
+        newest += 1
     number = generation(spark, out_dir) + 1
     path = f"{out_dir}/table-{number}"
     batch = F.when(F.col(BATCH) < newest, F.lit(MERGED)).otherwise(F.col(BATCH)).cast("long")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tallyroll.operators.absence import absence_cases
 from tallyroll.operators.loads import KEPT_ATTENDANCE_SQL
 from tallyroll.operators.reports import staffed
 from tallyroll.schemas import MONEY_SUM
@@ -129,6 +130,44 @@ def read_presence(spark: SparkSession, path: str) -> DataFrame:
                           F.col("present_rows").alias("present_employees"), "present_rows"))
 
 
+ABSENT_DAYS_SCHEMA = T.StructType([
+    T.StructField("employee_id", T.LongType()), T.StructField("attendance_date", T.DateType()),
+    T.StructField("_w", T.IntegerType()), T.StructField(BATCH, T.LongType()),
+])
+CASES_SCHEMA = T.StructType([
+    T.StructField("employee_id", T.LongType()), T.StructField("first_day", T.DateType()),
+    T.StructField("last_day", T.DateType()), T.StructField("absent_days", T.LongType()),
+    T.StructField(BATCH, T.LongType()),
+])
+
+
+def absence_case_hook(path: str) -> BatchHook:
+    """Absence cases of the employees whose absences a batch changes.
+
+    Their cases are joined anew from all their absent days, as one late day can lengthen a
+    case or join two, and a displaced one can split it. Other employees are left alone.
+    """
+    def hook(spark: SparkSession, kept: DataFrame, displaced: DataFrame, batch_id: int) -> None:
+        changes = (_signed(kept, displaced).where(F.col("status") == "Absent")
+                   .select("employee_id", "attendance_date", "_w"))
+        _write_delta(changes, f"{path}/days", batch_id)
+        touched = changes.select("employee_id").distinct()
+        days = (read_if_exists(spark, f"{path}/days", ABSENT_DAYS_SCHEMA).where(F.col(BATCH) <= batch_id)
+                .join(touched, "employee_id", "left_semi").groupBy("employee_id", "attendance_date")
+                .agg(F.sum("_w").alias("_w")).where(F.col("_w") > 0))
+        # An employee without any case left gets a row without days.
+        _write_delta(touched.join(absence_cases(days), "employee_id", "left"), f"{path}/cases", batch_id)
+    return hook
+
+
+def read_absence_cases(spark: SparkSession, path: str) -> DataFrame:
+    """Each employee's cases as of the last batch that changed them."""
+    cases = read_if_exists(spark, f"{path}/cases", CASES_SCHEMA)
+    latest = cases.groupBy("employee_id").agg(F.max(BATCH).alias(BATCH))
+    return (cases.join(latest, ["employee_id", BATCH], "left_semi").where(F.col("first_day").isNotNull())
+            .drop(BATCH))
+
+
 # ---------------------------------------------------------------- ledger
 
 # Each sum comes with the number of values in it, so that a sum whose values

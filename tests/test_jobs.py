@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from builders import attendance, employee, frame, salary
 from tallyroll.functions import tax_band, tax_for_rate
 from tallyroll.operators import loads, models, settlements
+from tallyroll.operators.ledger import LedgerConstraintError, staged
 from tallyroll.operators.tax import with_bracket_tax
 from tallyroll.plans import analysis, changes, loading, payroll_runs, reporting, streams
 from tallyroll.plans import settlements as jobs
@@ -194,14 +195,46 @@ def test_one_broken_posting_refuses_its_department(spark, scratch):
 
 
 def test_nobody_is_paid_twice(spark, scratch):
-    root = store(spark, f"{scratch}/t", employees=[employee(1), employee(2)], payroll_records=[
-        posting(1, 1, 5), posting(2, 1), posting(3, 2, payment_status="Paid"),
-        posting(4, 2, 5, days_worked=1, days_absent=9)])
-    paid = [tuple(r) for r in jobs.payment_release_run(spark, root, f"{scratch}/out").collect()]
+    people, out = [employee(1), employee(2)], f"{scratch}/out"
+    first = [posting(1, 1, 5), posting(2, 1), posting(3, 2, payment_status="Paid"),
+             posting(4, 2, 5, days_worked=1, days_absent=9)]
+    root = store(spark, f"{scratch}/t", employees=people, payroll_records=first)
+    # The submission leaves a ledger of its own in the folder, which the payment run goes on with.
+    jobs.department_payroll_submission(spark, root, out)
+    paid = [tuple(r) for r in jobs.payment_release_run(spark, root, out).collect()]
     assert paid == [(1, 2, D("2000.00"))]
-    assert jobs.payment_release_run(spark, root, f"{scratch}/out").count() == 0
-    states = {r["payroll_id"]: r["payment_status"] for r in spark.read.parquet(f"{scratch}/out/ledger").collect()}
-    assert states == {1: "Paid", 2: "Paid", 3: "Paid", 4: "On-Hold"}
+    assert jobs.payment_release_run(spark, root, out).count() == 0
+    later = store(spark, f"{scratch}/later", employees=people, payroll_records=[*first, posting(5, 2, 4)])
+    assert [tuple(r) for r in jobs.payment_release_run(spark, later, out).collect()] == [(2, 1, D("1000.00"))]
+    ledger = spark.read.parquet(jobs.last_payment(spark, out)[1])
+    assert {r["payroll_id"]: r["payment_status"] for r in ledger.collect()} == {
+        1: "Paid", 2: "Paid", 3: "Paid", 4: "On-Hold", 5: "Paid"}
+
+
+def test_first_payroll_adds_only_who_is_missing(spark, scratch):
+    def pay(people):
+        feeds = {"employees": frame(spark, "employees", [employee(e) for e in people]).drop("is_active"),
+                 "salaries": frame(spark, "salaries", [salary(e, e, "1000.00") for e in people]),
+                 "attendance": frame(spark, "attendance", [])}
+        return sorted(r["employee_id"] for r in payroll_runs.first_payroll(
+            feeds, f"{scratch}/tables", f"{scratch}/ledger", 2024, 6, STANDARD_AS_OF).collect())
+    assert [pay([1, 2]), pay([1, 2]), pay([1, 2, 3])] == [[1, 2], [], [3]]
+    rows = spark.read.parquet(f"{scratch}/ledger").collect()
+    assert sorted((r["payroll_id"], r["employee_id"]) for r in rows) == [(1, 1), (2, 2), (3, 3)]
+
+
+@pytest.mark.parametrize("fault", [
+    dict(employee_id=9), dict(basic_salary=None), dict(pay_month=13), dict(payment_status="Void"),
+    dict(other_deductions=D("2000.00")), dict(employee_id=1, pay_month=5), dict(payroll_id=1), dict(payroll_id=7)])
+def test_a_broken_row_keeps_its_batch_out_of_the_ledger(spark, fault):
+    people = frame(spark, "employees", [employee(1), employee(2), employee(3)])
+    ledger = loads.with_ledger_totals(frame(spark, "payroll_records", [posting(1, 1, 5)]))
+    good = [posting(6, 1), posting(7, 3)]
+    rows = loads.with_ledger_totals(frame(spark, "payroll_records", [*good, posting(8, 2)]))
+    assert staged(rows, ledger, people).count() == 3
+    rows = loads.with_ledger_totals(frame(spark, "payroll_records", [*good, {**posting(8, 2), **fault}]))
+    with pytest.raises(LedgerConstraintError, match="rows break"):
+        staged(rows, ledger, people)
 
 
 def test_back_pay_after_a_raise(spark):
