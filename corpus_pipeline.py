@@ -17,8 +17,8 @@ from tallyroll.session import new_run_dir
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents in no language: null, empty or without a letter."""
-    return language.drop_undetermined(docs, language.train(docs))
+    """Give documents without a language the one that their text is in, and drop those in none."""
+    return language.keep_identified(docs, language.train(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

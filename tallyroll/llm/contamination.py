@@ -39,6 +39,8 @@ from tallyroll.llm.storage import pieces
 WORD = re.compile(r"\w+")
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BLOCK_CHARS = 16_000_000
+UNKNOWN = 0  # the code of words that no item has; no seed contains it
+START = -1  # stands for the word before an item's first
 
 
 def words_of(text: str | None) -> list[str]:
@@ -60,13 +62,11 @@ def tiles(item: Sequence[int], text: Sequence[int], seeds: list[tuple[int, int]]
           min_match: int) -> list[tuple[int, int, int]]:
     """Greedy string tiling: (item position, text position, length) of every tile.
 
-    ``seeds`` are the (item, text) positions at which ``min_match`` words agree by hash.
+    ``seeds`` are the (item, text) positions where runs begin: ``min_match`` words agree by
+    hash, and the words before them differ.
     """
-    begun = set(seeds)
     runs = []
     for a, b in seeds:
-        if (a - 1, b - 1) in begun:
-            continue
         size = 0
         while a + size < len(item) and b + size < len(text) and item[a + size] == text[b + size]:
             size += 1
@@ -95,34 +95,42 @@ def tiles(item: Sequence[int], text: Sequence[int], seeds: list[tuple[int, int]]
 
 
 class Benchmark:
-    """Items as word codes, with an index from seed hashes to their positions."""
+    """Items as word codes, with an index from seed hashes to their positions.
+
+    Positions are grouped by the word before them. A text's seed is paired only with those
+    after another word, where a run begins; the words of a repetitive text then don't meet
+    every repetition of an item.
+    """
 
     def __init__(self, items: Sequence[tuple[object, str | None]], min_match: int) -> None:
         self.min_match = min_match
         self.codes: dict[str, int] = {}
         self.items: list[tuple[object, np.ndarray]] = []
-        self.index: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        self.index: dict[int, dict[int, list[tuple[int, int]]]] = defaultdict(dict)
         for item_id, text in items:
             words = [self.codes.setdefault(word, len(self.codes) + 1) for word in words_of(text)]
             codes = np.array(words, dtype=np.uint64)
             for at, seed in enumerate(window_hashes(codes, min_match).tolist()):
-                self.index[seed].append((len(self.items), at))
+                before = words[at - 1] if at else START
+                self.index[seed].setdefault(before, []).append((len(self.items), at))
             self.items.append((item_id, codes))
         self.seeds = np.array(sorted(self.index), dtype=np.uint64)
 
     def coverage(self, text: str | None) -> list[tuple[object, float]]:
         """(item id, covered share of its words) for every item that shares a seed."""
         words = words_of(text)
-        # Words that no item has get code 0, which no seed contains.
-        codes = np.array(list(map(self.codes.get, words, repeat(0))), dtype=np.uint64)
+        codes = np.array(list(map(self.codes.get, words, repeat(UNKNOWN))), dtype=np.uint64)
         hashes = window_hashes(codes, self.min_match)
         if not len(hashes) or not len(self.seeds):
             return []
         near = self.seeds[np.minimum(np.searchsorted(self.seeds, hashes), len(self.seeds) - 1)]
         shared = defaultdict(list)
         for at in np.flatnonzero(near == hashes).tolist():
-            for item, position in self.index[int(hashes[at])]:
-                shared[item].append((position, at))
+            here = int(codes[at - 1]) if at else UNKNOWN
+            for before, places in self.index[int(hashes[at])].items():
+                if before != here:
+                    for item, position in places:
+                        shared[item].append((position, at))
         if not shared:
             return []
         text_codes = codes.tolist()
@@ -157,28 +165,27 @@ def contamination(docs: DataFrame, benchmark: DataFrame, min_match: int = 5,
     and ``items`` (ids of all items covered by ``min_coverage`` or more, in order)."""
     item_type = benchmark.schema[item_id_col].dataType
     hit_type = pa.list_(to_arrow_type(item_type))
-    picked = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    schema = (f"id {picked.schema['id'].dataType.simpleString()}, coverage double, "
-              f"items array<{item_type.simpleString()}>")
+    picked = docs.select(F.col(id_col).alias("id"), F.lit(0.0).alias("coverage"),
+                         F.array().cast(f"array<{item_type.simpleString()}>").alias("items"),
+                         F.col(text_col).cast("string").alias("text"))
 
-    def one_block(block: Broadcast) -> DataFrame:
+    def with_block(rows: DataFrame, block: Broadcast) -> DataFrame:
+        """Every row with its best coverage and items so far."""
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             index = Benchmark(block.value, min_match)
             for batch in pieces(batches):
-                found = [index.coverage(text.as_py()) for text in batch.column(1)]
-                best = [max((share for _, share in one), default=0.0) for one in found]
-                hits = [[item for item, share in one if share >= min_coverage] for one in found]
+                found = [index.coverage(text.as_py()) for text in batch.column(3)]
+                best = [max([before, *(share for _, share in one)])
+                        for before, one in zip(batch.column(1).to_pylist(), found)]
+                hits = [before + [item for item, share in one if share >= min_coverage]
+                        for before, one in zip(batch.column(2).to_pylist(), found)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(best, pa.float64()), pa.array(hits, hit_type)],
-                    ["id", "coverage", "items"])
+                    [batch.column(0), pa.array(best, pa.float64()), pa.array(hits, hit_type), batch.column(3)],
+                    ["id", "coverage", "items", "text"])
 
-        return picked.mapInArrow(search, schema)
+        return rows.mapInArrow(search, rows.schema)
 
-    blocks = benchmark_blocks(benchmark, block_chars, item_id_col, item_text_col)
-    found = reduce(DataFrame.union, map(one_block, blocks))
-    if len(blocks) > 1:
-        found = found.groupBy("id").agg(F.max("coverage").alias("coverage"),
-                                        F.flatten(F.collect_list("items")).alias("items"))
+    found = reduce(with_block, benchmark_blocks(benchmark, block_chars, item_id_col, item_text_col), picked)
     return found.select(F.col("id").alias(id_col), (F.size("items") > 0).alias("contaminated"),
                         "coverage", F.array_sort(F.array_distinct("items")).alias("items"))
 

@@ -14,6 +14,7 @@ LONG = ("The committee met on Tuesday to discuss the new bridge, and after two h
         "on a route along the river that most of the residents had asked for. ") * 3
 PARAGRAPHS = f"<p>{LONG}</p><p>{LINE}</p><p>{SHORT}.</p>" * 4
 LINKS = "".join(f'<li><a href="/{i}">{SHORT}</a></li>' for i in range(6))
+SOURCES = "".join(f'<li><a href="https://example.test/{i}">{LINE}</a></li>' for i in range(4))
 
 # Elements that hold the article. {} is its body.
 ARTICLES = (
@@ -34,6 +35,8 @@ BODIES = (
     f"<div>{PARAGRAPHS}</div><div><figure><figcaption>{LINE}</figcaption></figure></div>",
     f'<h1>{LINE}</h1><p>{LONG}<a href="/x">{SHORT}</a> {LINE}</p>{PARAGRAPHS}',
     f"<h1>{SHORT}</h1><p>{SHORT}.</p>",
+    f"<h1>{LINE}</h1>{PARAGRAPHS}<h2>{SHORT}</h2><ul>{SOURCES}</ul>",
+    f"<h1>{LINE}</h1>{PARAGRAPHS}<ul>{LINKS}</ul><ol>{LINKS}</ol><p>{LINE}</p>",
     f"<p>{LINE}</p>",
 )
 # Parts around, and sometimes inside, the article.

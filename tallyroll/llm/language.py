@@ -12,11 +12,12 @@ text when nothing was learned.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -95,27 +96,25 @@ class LanguageModel:
         return names, scores
 
 
-def train(labelled: DataFrame, rows_per_language: int = 4000, max_languages: int = 256,
-          id_col: str = "doc_id", text_col: str = "text",
-          lang_col: str = "lang") -> LanguageModel:
+def train(labelled: DataFrame, rows_per_language: int = 4000, id_col: str = "doc_id",
+          text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Fit the model on ``labelled``; rows with a null text or language are ignored.
 
-    The most frequent ``max_languages`` languages are learned. Both limits bound
-    the training sample and the size of the matrix.
+    Every language is learned, from about ``rows_per_language`` of its texts. The model
+    takes 64 KB per language.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                            F.col(lang_col).alias("lang")).filter("lang IS NOT NULL")
     sizes = (rows.groupBy("lang").agg(F.count("*").alias("rows"))
-             .orderBy(F.desc("rows"), "lang").limit(max_languages).collect())
-    languages = tuple(sorted(row["lang"] for row in sizes))
+             .orderBy("lang").collect())
+    languages = tuple(row["lang"] for row in sizes)
     if not languages:
         return LanguageModel((), np.zeros(0), np.zeros((0, BUCKETS + 1)))
-    share = {row["lang"]: min(1.0, rows_per_language / row["rows"]) for row in sizes}
     scale = 1 << 20
-    draw = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(scale))
-    wanted = F.lit(False)
-    for lang in languages:
-        wanted = wanted | ((F.col("lang") == lang) & (draw < int(share[lang] * scale)))
+    shares = labelled.sparkSession.createDataFrame(
+        [(row["lang"], int(min(1.0, rows_per_language / row["rows"]) * scale)) for row in sizes],
+        "lang string, share int")
+    chosen = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(scale)) < F.col("share")
     number = {lang: i for i, lang in enumerate(languages)}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,13 +132,13 @@ def train(labelled: DataFrame, rows_per_language: int = 4000, max_languages: int
             [pa.array(lang.astype(np.int32)), pa.array(bucket.astype(np.int32)),
              pa.array(counts[lang, bucket])], ["lang", "bucket", "seen"])
 
-    counted = (rows.filter(wanted & F.col("text").isNotNull()).select("lang", "text")
+    counted = (rows.filter("text IS NOT NULL").join(shares, "lang").filter(chosen).select("lang", "text")
                .mapInArrow(count, "lang int, bucket int, seen double")
                .groupBy("lang", "bucket").agg(F.sum("seen").alias("seen")).toPandas())
     counts = np.ones((len(languages), BUCKETS + 1))
     counts[counted["lang"], counted["bucket"]] += counted["seen"]
     counts[:, BUCKETS] = 0
-    weights = np.zeros_like(counts)
+    weights = np.zeros(counts.shape, dtype=np.float32)
     weights[:, :BUCKETS] = np.log(counts[:, :BUCKETS]
                                   / counts[:, :BUCKETS].sum(axis=1, keepdims=True))
     rows_of = {row["lang"]: row["rows"] for row in sizes}
@@ -171,20 +170,27 @@ def identify(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id",
             .withColumnRenamed("id", id_col))
 
 
-def drop_undetermined(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows whose text has no language. Rows stay where they are.
+def keep_identified(docs: DataFrame, model: LanguageModel, languages: Collection[str] | None = None,
+                    text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+    """``docs`` whose predicted language is one of ``languages``, by default any.
 
-    A model that has learned no language can't tell, so every text with a letter stays.
+    Where the language column is null it gets the prediction. A model that has learned no
+    language can't tell, so every text with a letter stays. Rows stay where they are.
     """
     shared = _broadcast(docs, model)
-    at = docs.columns.index(text_col)
+    text_at, lang_at = docs.columns.index(text_col), docs.columns.index(lang_col)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = LanguageModel(*shared.value)
         for batch in pieces(batches):
-            texts = batch.column(at).to_pylist()
-            kept = ([name != UNDETERMINED for name in known.predict(texts)[0]] if known.languages
-                    else list(map(has_letter, texts)))
-            yield batch.filter(pa.array(kept, pa.bool_()))
+            texts = batch.column(text_at).to_pylist()
+            if not known.languages:
+                yield batch.filter(pa.array(map(has_letter, texts), pa.bool_()))
+                continue
+            names = known.predict(texts)[0]
+            given = batch.column(lang_at)
+            filled = pc.coalesce(given, pa.array(names, given.type))
+            kept = [name != UNDETERMINED and (languages is None or name in languages) for name in names]
+            yield batch.set_column(lang_at, batch.schema.field(lang_at), filled).filter(pa.array(kept, pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -35,11 +35,17 @@ HIDDEN = frozenset("head script style noscript template select textarea button s
                    "title option".split())
 INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q "
                    "s samp small span strike strong sub sup time tt u var wbr".split())
+# Hidden elements that stand inside a line of text.
+EMBEDDED = HIDDEN - {"head", "title", "option"}
+IN_HEAD = frozenset("base link meta title script style noscript template".split())
+FOREIGN = frozenset({"svg", "math"})
 # A start tag of the key closes open elements of the values, up to the nearest container.
 CLOSES = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"},
           "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "option": {"option"}}
 CONTAINERS = frozenset("html body article main section aside nav header footer div form table ul ol dl "
                        "blockquote figure fieldset details".split())
+# Parts of lists and tables say little by themselves and go with the whole.
+PARTS = frozenset("li dt dd tr td th thead tbody tfoot".split())
 NAME_WORD = re.compile(r"[a-z]+")
 
 
@@ -69,14 +75,28 @@ class PageTree(HTMLParser):
             self.in_link -= tag == "a"
         del self.open[index:]
 
+    def _leave_head(self) -> None:
+        """The end tags of the head and what is in it may be missing."""
+        for i, (name, _) in enumerate(self.open[:3]):
+            if name == "head":
+                self._close(i)
+                return
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._leave_head()
         if tag in VOID:
             if tag in ("br", "hr", "img"):
                 self.handle_data(" ")
             return
+        if self.hidden:
+            self.open.append((tag, self.open[-1][1]))
+            self.hidden += tag in HIDDEN
+            self.in_link += tag == "a"
+            return
         if tag in ("html", "body") and any(name == tag for name, _ in self.open[1:]):
             return
-        if tag not in INLINE:
+        if tag not in INLINE and tag not in EMBEDDED:
             closing = CLOSES.get(tag, {"p"})
             for i in range(len(self.open) - 1, 0, -1):
                 name = self.open[i][0]
@@ -99,7 +119,10 @@ class PageTree(HTMLParser):
         self.in_link += tag == "a"
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        """Only drawings and formulas end with a slash; elsewhere it means nothing."""
         self.handle_starttag(tag, attrs)
+        if tag in FOREIGN or any(name in FOREIGN for name, _ in self.open):
+            self.handle_endtag(tag)
 
     def handle_endtag(self, tag: str) -> None:
         for i in range(len(self.open) - 1, 0, -1):
@@ -113,6 +136,8 @@ class PageTree(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self._leave_head()
         if self.hidden or not data:
             return
         self.order += 1
@@ -141,8 +166,8 @@ def features(elements: Sequence[Element]) -> list[list[str]]:
     for i, element in enumerate(elements):
         share = 4 * links[i] // max(chars[i], 1)
         size = min(chars[i].bit_length() // 3, 3)
-        found.append([f"<{element.tag}> links {share}", f"size {size}",
-                      *{f".{word}" for word in NAME_WORD.findall(element.names)}])
+        looks = [] if element.tag in PARTS else [f"<{element.tag}> links {share}", f"size {size}"]
+        found.append([*looks, *{f".{word}" for word in NAME_WORD.findall(element.names)}])
     return found
 
 

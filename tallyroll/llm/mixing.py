@@ -26,6 +26,7 @@ any token in a target domain, every document is used once.
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -45,6 +46,10 @@ LEAST_G = 30.0
 # Least ratio of a token's rate in some domain to its overall rate. Words that most texts share
 # fall away; they follow the length of a text more than its domain.
 LEAST_LIFT = 2.0
+# Relative error at which a domain's total counts as met.
+TOLERANCE = 0.002
+# The descent ends when a step lowers the squared errors by less than this share.
+LEAST_PROGRESS = 0.001
 
 
 @dataclass(frozen=True)
@@ -146,12 +151,14 @@ def rate_of(membership: Column, steps: list[list[float]]) -> Column:
 
 
 def fit_rates(members: DataFrame, model: DomainModel, targets: Mapping[str, float],
-              total_tokens: float | None = None, tolerance: float = 0.002,
-              max_steps: int = 60) -> list[list[float]]:
+              total_tokens: float | None = None, tolerance: float = TOLERANCE) -> list[list[float]]:
     """The steps of the descent that bring the domains' totals to their targets.
 
     ``targets`` are relative weights. ``total_tokens`` is the size of the mix; by default
     the domain with the largest weight is used once, and the others follow.
+
+    If no rates meet the targets, the descent ends where the squared errors stop falling,
+    and a warning tells how far the totals are off.
     """
     width = range(len(model.domains))
     known = sum(targets.get(domain, 0.0) for domain in model.domains)
@@ -177,24 +184,27 @@ def fit_rates(members: DataFrame, model: DomainModel, targets: Mapping[str, floa
     steps: list[list[float]] = []
     now = have
     # With errors relative to what a domain holds, a step of one never overshoots.
-    while len(steps) < max_steps:
+    squares = math.inf
+    while True:
         error = [(now[i] - wanted[i]) / have[i] if have[i] else 0.0 for i in width]
-        if max(map(abs, error)) <= tolerance:
-            break
+        worst, before, squares = max(map(abs, error)), squares, sum(x * x for x in error)
+        if worst <= tolerance:
+            return steps
+        if squares > before * (1 - LEAST_PROGRESS):
+            warnings.warn(f"no rates meet the targets: domain totals are off by up to {worst:.1%}", stacklevel=2)
+            return steps
         steps.append(error)
         now = totals(steps)
-    return steps
 
 
-def copies_of(rate: Column, key: Column, snap: float = 0.05) -> Column:
+def copies_of(rate: Column, key: Column) -> Column:
     """A whole number of uses whose mean is ``rate``, drawn by a hash of ``key``.
 
-    A rate within ``snap`` of one or more whole uses counts as that number, so documents
-    that are wanted as they are aren't thinned by small errors of the fit. Rates near zero
-    are drawn like others: together, many such documents can hold a domain's whole share.
+    A rate as close to a whole number as the fit is exact counts as that number, so that
+    documents wanted as they are aren't thinned by its last errors.
     """
     draw = F.pmod(F.xxhash64(key, F.lit("copies")), F.lit(SCALE)) / F.lit(float(SCALE))
-    return (F.when((F.round(rate) > 0) & (F.abs(rate - F.round(rate)) <= snap), F.round(rate))
+    return (F.when((F.round(rate) > 0) & (F.abs(rate - F.round(rate)) <= TOLERANCE), F.round(rate))
             .otherwise(F.floor(rate + draw))).cast("int")
 
 

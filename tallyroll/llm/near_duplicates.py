@@ -155,7 +155,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int
     def split(rows: DataFrame, listed: DataFrame, how: str) -> DataFrame:
         return rows.join(listed, rows[id_col] == listed["_id"], how)
 
-    kept = split(docs, ids.filter("_id != component_id"), "left_anti")
+    # An id with two texts may lead one group and follow in another: its rows stay.
+    leaders = ids.filter("_id = component_id").select("_id")
+    kept = split(docs, ids.filter("_id != component_id").join(leaders, "_id", "left_anti"), "left_anti")
     repeated = ids.filter("_id = component_id AND count > 1")
     if repeated.isEmpty():
         return kept

@@ -29,6 +29,20 @@ def test_article_without_its_surroundings(model):
         ["Ships & nights", f"{line} Second line", line, "one", "two"])
 
 
+@pytest.mark.parametrize("part, text", [
+    (f"<p>{TEXT}<svg viewBox='0'/>{TEXT}</p>", f"{TEXT}{TEXT}"),
+    (f"<p>{TEXT}<svg><path d='0'/><text>label</text></svg>{TEXT}</p>", f"{TEXT}{TEXT}"),
+    (f"<p>{TEXT}<button>Copy</button>{TEXT}</p>", f"{TEXT}{TEXT}"),
+    (f"<p>{TEXT}</p><h2>Sources</h2><ul><li><a href='/a'>The log of the keeper</a><li><a href='/b'>A map</a></ul>",
+     f"{TEXT.strip()}\n\nSources\n\nThe log of the keeper\n\nA map")])
+@pytest.mark.parametrize("head", ["<head><title>T</title></head><body>", "<head><title>T</title><body>",
+                                  "<head><meta charset=utf-8><title>T</title>", ""])
+def test_whole_article_of_common_pages(model, head, part, text):
+    html = (f"<!doctype html><html>{head}<nav><ul><li><a href='/'>Home</a><li><a href='/n'>News</a></ul></nav>"
+            f"<article><h1>Ships</h1><p>{TEXT * 2}</p>{part}</article><footer>us</footer>")
+    assert model.main_text(html) == f"Ships\n\n{(TEXT * 2).strip()}\n\n{text.strip()}"
+
+
 @pytest.mark.parametrize("html, text", [
     (None, ""), ("", ""), ("just text", "just text"), (f"<p>{TEXT}</p>", TEXT.strip()),
     ("<script>x()</script>", ""), ("<", "<")])

@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tallyroll.llm.mixing import mix, mixed
+from tallyroll.llm.mixing import copies_of, mix, mixed
 
 TOPICS = {"law": "court judge appeal statute verdict", "sea": "harbour vessel anchor tide captain"}
 SHARED = "the of and to in was with from".split()
@@ -76,3 +76,19 @@ def test_copies_of_a_dominant_unwanted_domain_meet_its_target(spark):
         law, sea = rated.agg(*[F.sum(F.col("n_tokens") * F.col(uses) * F.col("membership")[i])
                                for i in (0, 1)]).first()
         assert sea / (law + sea) == pytest.approx(0.1, rel=0.02 if uses == "rate" else 0.2)
+
+
+def test_targets_out_of_reach_end_with_a_warning(spark):
+    """All texts look alike, so no rates can tell the domains apart."""
+    docs = spark.createDataFrame([(i, "the same words") for i in range(60)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, "law" if i % 3 else "sea") for i in range(60)], "doc_id long, domain string")
+    with pytest.warns(UserWarning, match="off by up to"):
+        rated, _ = mix(docs, labels, {"law": 0.1, "sea": 0.9})
+    assert rated.select("rate").distinct().count() == 1
+
+
+def test_mean_copies_equal_the_rate(spark):
+    ids = spark.range(40000)
+    for rate in (0.03, 0.97, 1.0, 1.04, 2.5):
+        mean = ids.select(F.avg(copies_of(F.lit(rate), F.col("id")))).first()[0]
+        assert mean == pytest.approx(rate, abs=0.006)

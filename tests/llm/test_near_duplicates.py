@@ -75,3 +75,9 @@ def test_copies_and_texts_without_words(spark):
     assert kept.columns == docs.columns
     assert near_duplicate_groups(docs.limit(0)).count() == 0
     assert drop_near_duplicates(docs.withColumn("doc_id", F.lit(None).cast("long"))).count() == 6
+
+
+def test_every_group_keeps_a_document_when_an_id_has_two_texts(spark):
+    one, two = (" ".join(f"{word}{i}" for i in range(40)) for word in ("river", "stone"))
+    docs = spark.createDataFrame([(1, one), (5, one), (5, two), (9, two)], "doc_id long, text string")
+    assert {r["text"] for r in drop_near_duplicates(docs).collect()} == {one, two}
