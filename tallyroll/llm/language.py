@@ -101,7 +101,7 @@ def train(labelled: DataFrame, rows_per_language: int = 4000, id_col: str = "doc
     """Fit the model on ``labelled``; rows with a null text or language are ignored.
 
     Every language is learned, from about ``rows_per_language`` of its texts. The model
-    takes 64 KB per language.
+    takes 64 KB per language, far more than the row per language that is sent along with it.
     """
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
                            F.col(lang_col).alias("lang")).filter("lang IS NOT NULL")
@@ -132,7 +132,7 @@ def train(labelled: DataFrame, rows_per_language: int = 4000, id_col: str = "doc
             [pa.array(lang.astype(np.int32)), pa.array(bucket.astype(np.int32)),
              pa.array(counts[lang, bucket])], ["lang", "bucket", "seen"])
 
-    counted = (rows.filter("text IS NOT NULL").join(shares, "lang").filter(chosen).select("lang", "text")
+    counted = (rows.filter("text IS NOT NULL").join(F.broadcast(shares), "lang").filter(chosen).select("lang", "text")
                .mapInArrow(count, "lang int, bucket int, seen double")
                .groupBy("lang", "bucket").agg(F.sum("seen").alias("seen")).toPandas())
     counts = np.ones((len(languages), BUCKETS + 1))

@@ -151,14 +151,16 @@ def rate_of(membership: Column, steps: list[list[float]]) -> Column:
 
 
 def fit_rates(members: DataFrame, model: DomainModel, targets: Mapping[str, float],
-              total_tokens: float | None = None, tolerance: float = TOLERANCE) -> list[list[float]]:
+              total_tokens: float | None = None, tolerance: float = TOLERANCE,
+              most_steps: int = 60) -> list[list[float]]:
     """The steps of the descent that bring the domains' totals to their targets.
 
     ``targets`` are relative weights. ``total_tokens`` is the size of the mix; by default
     the domain with the largest weight is used once, and the others follow.
 
-    If no rates meet the targets, the descent ends where the squared errors stop falling,
-    and a warning tells how far the totals are off.
+    If no rates meet the targets, the descent ends where the squared errors stop falling, or
+    fall too slowly to matter within ``most_steps``; a warning then tells how far the totals
+    are off. Each step is part of the expression of every rate.
     """
     width = range(len(model.domains))
     known = sum(targets.get(domain, 0.0) for domain in model.domains)
@@ -190,7 +192,7 @@ def fit_rates(members: DataFrame, model: DomainModel, targets: Mapping[str, floa
         worst, before, squares = max(map(abs, error)), squares, sum(x * x for x in error)
         if worst <= tolerance:
             return steps
-        if squares > before * (1 - LEAST_PROGRESS):
+        if squares > before * (1 - LEAST_PROGRESS) or len(steps) == most_steps:
             warnings.warn(f"no rates meet the targets: domain totals are off by up to {worst:.1%}", stacklevel=2)
             return steps
         steps.append(error)
