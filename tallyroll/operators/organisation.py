@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyroll.functions import clean
 from tallyroll.operators.graph import first_steps
+from tallyroll.operators.loads import TRIM_SQL
 from tallyroll.operators.reports import SUMMARY_ROWS_SQL
 from tallyroll.schemas import MONEY_SUM
 
@@ -154,8 +155,51 @@ def duplicate_candidates(employees: DataFrame) -> DataFrame:
             .select("employee_id", "other_employee_id", F.levenshtein("name", "other_name").alias("name_edits"), *same))
 
 
+def merged_departments(departments: DataFrame) -> DataFrame:
+    """Each department with the ``remaining_id`` that it merges into: the least id among those
+    whose names are equal up to case and surrounding white space. One without a name stays."""
+    name = F.coalesce(clean("department_name"), F.concat(F.lit("\x00"), F.col("department_id")))
+    named = departments.withColumn("_name", name)
+    first = named.groupBy("_name").agg(F.min("department_id").alias("remaining_id"))
+    return named.join(first, "_name").drop("_name")
+
+
+def with_remaining_department(employees: DataFrame, merged: DataFrame) -> DataFrame:
+    """``employees`` with the department that theirs merged into; unknown ids stay as they are."""
+    moved = merged.select("department_id", "remaining_id").distinct()
+    return employees.join(moved, "department_id", "left").withColumn(
+        "department_id", F.coalesce("remaining_id", "department_id")).select(*employees.columns)
+
+
+def remaining_departments(merged: DataFrame, moved_employees: DataFrame) -> DataFrame:
+    """One row per department that remains, with the first known manager and location of those
+    merged into it, their number, and the employees of all of them."""
+    def first_known(column: str) -> Column:
+        return F.min_by(column, F.when(F.col(column).isNotNull(), F.col("department_id"))).alias(column)
+
+    own = [F.min_by(column, "department_id").alias(column) for column in ("department_name", "created_at")]
+    people = moved_employees.groupBy("department_id").agg(F.count("*").alias("employees"))
+    return (merged.groupBy("remaining_id")
+            .agg(*own, first_known("manager_id"), first_known("location"),
+                 F.countDistinct("department_id").alias("merged_departments"))
+            .withColumnRenamed("remaining_id", "department_id").join(people, "department_id", "left")
+            .select("department_id", "department_name", "manager_id", "location", "created_at",
+                    "merged_departments", F.coalesce("employees", F.lit(0)).alias("employees")))
+
+
 # ---------------------------------------------------------------- reference SQL
 
+DEPARTMENT_MERGE_SQL = f"""WITH grouped AS (
+  SELECT *, min(department_id) OVER (PARTITION BY lower(trim(department_name, {TRIM_SQL}))) AS remaining_id
+  FROM departments)
+SELECT remaining_id AS department_id, arg_min(department_name, department_id) AS department_name,
+       arg_min(manager_id, department_id) FILTER (WHERE manager_id IS NOT NULL) AS manager_id,
+       arg_min(location, department_id) FILTER (WHERE location IS NOT NULL) AS location,
+       arg_min(created_at, department_id) AS created_at, count(*) AS merged_departments,
+       (SELECT count(*) FROM employees e JOIN grouped m USING (department_id)
+        WHERE m.remaining_id = g.remaining_id) AS employees
+FROM grouped g GROUP BY remaining_id"""
+
 PAID_HEADCOUNT_SQL = f"""WITH {SUMMARY_ROWS_SQL},
 periods AS (
   SELECT 'month' AS period_type, pay_year, pay_month AS period_number, * EXCLUDE (pay_year) FROM summary

@@ -146,21 +146,28 @@ def priced_period_rows(payable: DataFrame, kept_attendance: DataFrame, processed
                      .select("*", "_p.pay_year", "_p.pay_month").drop("_p"))
     todo = fanned.join(processed.select("employee_id", "pay_year", "pay_month"),
                        ["employee_id", "pay_year", "pay_month"], "left_anti")
+    return ledger_rows(todo, kept_attendance, periods, as_of, policy, wd, pen).select(*LEDGER_COLUMNS)
+
+
+def ledger_rows(todo: DataFrame, kept_attendance: DataFrame, periods: Sequence[tuple[int, int]],
+                as_of: dt.datetime, policy: PayrollPolicy, working_days: int,
+                penalty: Decimal) -> DataFrame:
+    """``todo``, one row per employee and period with basic, allowances and gross, priced with
+    the attendance of its period. Adds every column of a ledger row; the id is NULL."""
     start, end = periods_span(periods)
     att = attendance_rollup(kept_attendance.where((F.col("attendance_date") >= F.lit(start))
                                                   & (F.col("attendance_date") < F.lit(end))))
     rows = todo.join(att, ["employee_id", "pay_year", "pay_month"], "left")
     for c in ("days_worked", "days_absent", "total_late_minutes"):
         rows = rows.withColumn(c, F.coalesce(F.col(c), F.lit(0)))
-    rows = priced_rows(rows, wd, pen, policy)
-    rows = (rows.withColumn("days_worked", F.col("days_worked").cast("int"))
-                .withColumn("days_absent", F.col("days_absent").cast("int"))
-                .withColumn("processed_on", timestamp_literal(as_of))
-                .withColumn("payment_status",
-                            F.when(attendance_hold("days_worked", "days_absent", policy),
-                                   F.lit("On-Hold")).otherwise(F.lit("Pending")))
-                .withColumn("payroll_id", F.lit(None).cast("long")))
-    return rows.select(*LEDGER_COLUMNS)
+    rows = priced_rows(rows, working_days, penalty, policy)
+    return (rows.withColumn("days_worked", F.col("days_worked").cast("int"))
+            .withColumn("days_absent", F.col("days_absent").cast("int"))
+            .withColumn("processed_on", timestamp_literal(as_of))
+            .withColumn("payment_status",
+                        F.when(attendance_hold("days_worked", "days_absent", policy),
+                               F.lit("On-Hold")).otherwise(F.lit("Pending")))
+            .withColumn("payroll_id", F.lit(None).cast("long")))
 
 
 def rejected_periods(rows: DataFrame) -> DataFrame:
@@ -371,7 +378,10 @@ todo AS (
   SELECT p.*, per.pay_year, per.pay_month FROM payable p CROSS JOIN periods per
   WHERE NOT EXISTS (SELECT 1 FROM payroll_records r WHERE r.employee_id = p.employee_id
                     AND r.pay_year = per.pay_year AND r.pay_month = per.pay_month)),
-counted AS (
+{RUN_ROWS_OF_TODO_SQL}"""
+
+
+RUN_ROWS_OF_TODO_SQL = f"""counted AS (
   SELECT t.*, coalesce(c.days_worked, 0) AS worked, coalesce(c.days_absent, 0) AS absent,
          coalesce(c.total_late_minutes, 0) AS late
   FROM todo t LEFT JOIN month_counts c USING (employee_id, pay_year, pay_month)),

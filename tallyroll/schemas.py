@@ -82,6 +82,19 @@ SCHEMAS: dict[str, T.StructType] = {
         [_f("entitlement_id", L), _f("leave_type", S), _f("employment_type", S),
          _f("days_per_year", I)]
     ),
+    "salary_history": T.StructType(
+        [_f("structure_id", L), _f("employee_id", L), _f("basic_salary", MONEY),
+         _f("house_allowance", MONEY), _f("transport_allowance", MONEY),
+         _f("medical_allowance", MONEY), _f("other_allowance", MONEY),
+         _f("effective_date", D), _f("entered_at", TS)]
+    ),
+    "work_schedules": T.StructType(
+        [_f("schedule_id", L), _f("employee_id", L), _f("valid_from", D), _f("valid_to", D),
+         _f("weekdays", T.ArrayType(I))]
+    ),
+    "company_holidays": T.StructType(
+        [_f("holiday_id", L), _f("holiday_date", D), _f("holiday_name", S)]
+    ),
 }
 
 # What an omitted column holds. NOW stands for the time of the load.

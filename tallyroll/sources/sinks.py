@@ -29,6 +29,12 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
     writer.parquet(path)
 
 
+def create_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a new table and return it as read back; fail if there is something at ``path``."""
+    _balanced(df, partition_by).write.partitionBy(*partition_by).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def append_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Add the rows of ``df`` to the table at ``path``."""
     writer = _balanced(df, partition_by).write.mode("append")

@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = ("departments", "employees", "salaries", "attendance", "attendance_corrections",
           "leave_requests", "payroll_records", "payroll_adjustments", "removal_requests",
-          "tax_brackets")
+          "tax_brackets", "salary_history", "work_schedules", "company_holidays")
 
 
 def connect(sf_dir: str) -> duckdb.DuckDBPyConnection:
