@@ -2,21 +2,19 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by
 their form. Removing them is not enough if other words of the text name their owner.
-A term's disclosure of an identifier is the information that the term carries
-about it, as a share of all there is to learn:
+What a term leaves unknown about an identifier is, in bits,
 
-    PMI(identifier; term) / information content of the identifier
+    -log2 P(a text holds the identifier | it holds the term)
 
-estimated over all texts of the corpus, with or without identifiers, so words in
-common use disclose nothing. It nears one if the term stands only in texts that
-hold this identifier. Smoothing lowers it for terms seen in few texts, and texts that
-repeat word for word count once. Terms at or above the threshold are generalised to
-their first letter, or removed where the letter alone discloses as much, wherever
+estimated over all texts of the corpus, with or without identifiers. A word in common use
+leaves much unknown, a name that stands only beside one address nothing, and texts
+without either change neither. Smoothing adds to it for terms seen in few texts, and texts
+that repeat word for word count once. Terms that leave ``missing_bits`` or less are
+generalised to their first letter, or removed where the letter alone says as much, wherever
 they stand in a text that holds the identifier.
 
 Everything is built from Spark's own functions. Null and empty texts hold
-nothing. Rows that repeat an id share the terms found for it; a null id keeps
-its identifiers but gets no terms.
+nothing. A null id keeps its identifiers but gets no terms.
 """
 
 from __future__ import annotations
@@ -66,7 +64,7 @@ KINDS: dict[str, tuple[str, Callable[[Column], Column]]] = {
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: F.length(digits(value)).between(9, 15)),
 }
 TERM = r"\p{L}[\p{L}\p{N}]*+"
-# A term's link to an identifier starts from no link, worth this many texts.
+# Each term is taken to stand in this many more texts, which lack the identifier.
 SMOOTHING = 0.5
 
 
@@ -138,52 +136,57 @@ def general(term: Column) -> Column:
 
 
 def judged_forms(terms: Column) -> Column:
-    """The distinct terms, what they are generalised to, and a blank that counts the texts."""
+    """The distinct terms, and what they are generalised to."""
     distinct = F.array_distinct(terms)
-    return F.concat(F.array(F.lit("")), distinct, F.array_distinct(F.transform(distinct, general)))
-
-
-def telling_terms(texts: DataFrame, holding: DataFrame, threshold: float) -> DataFrame:
-    """(circle, term, replacement) of the terms that disclose a circle's identifiers.
-
-    ``texts`` has every text once, ``holding`` the ``key``, ``circles`` and ``terms`` of those
-    with identifiers.
-    """
-    words = F.transform(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)), F.lower)
-    in_texts = (texts.select(F.explode(judged_forms(words)).alias("term"))
-                .groupBy("term").agg(F.count("*").alias("with_term")))
-    together = (holding.select(F.explode("circles").alias("one"), "terms")
-                .select("one.*", F.explode(judged_forms(F.col("terms"))).alias("term"))
-                .groupBy("circle", "with_entity", "term").agg(F.count("*").alias("together")))
-    pairs = checkpointed(together.join(in_texts, "term"))
-    blank = pairs.filter("term = ''").first()
-    total = float(blank["with_term"]) if blank else 0.0
-    share = F.col("with_entity") / F.lit(total)
-    given_term = (F.col("together") + SMOOTHING * share) / (F.col("with_term") + SMOOTHING)
-    telling = (pairs.filter(F.col("with_entity") < total)
-               .filter(F.log(given_term / share) >= threshold * -F.log(share))
-               .select("circle", "term"))
-    letters = telling.filter(F.col("term").endswith(".")).select(
-        "circle", F.col("term").alias("letter"), F.lit("").alias("removed"))
-    return (telling.filter(~F.col("term").endswith("."))
-            .withColumn("letter", general(F.col("term")))
-            .join(letters, ["circle", "letter"], "left")
-            .select("circle", "term", F.coalesce("removed", "letter").alias("replacement")))
+    return F.concat(distinct, F.array_distinct(F.transform(distinct, general)))
 
 
 def circles_of(holders: DataFrame) -> DataFrame:
-    """``key`` and ``circles``: the identifiers of a text, those in exactly the same texts as one.
+    """(key, circle, with_entity): the identifiers of each text, and in how many texts they are.
 
-    They have equal counts with every term, so a long list of addresses costs no more than one.
+    Those in exactly the same texts are one circle. They have equal counts with every term, so
+    a long list of addresses costs no more than one.
     """
     held = holders.select("key", F.explode("entities").alias("entity")).distinct()
     of_entity = held.groupBy("entity").agg(F.bit_xor("key").alias("circle"),
                                            F.count("*").alias("with_entity"))
-    return held.join(of_entity, "entity").groupBy("key").agg(
-        F.collect_set(F.struct("circle", "with_entity")).alias("circles"))
+    return held.join(of_entity, "entity").select("key", "circle", "with_entity").distinct()
+
 
+def telling_terms(texts: DataFrame, holders: DataFrame, missing_bits: float) -> DataFrame:
+    """(key, term, replacement) of the terms that disclose an identifier of their text.
 
-def find_personal_data(docs: DataFrame, threshold: float = 0.8, id_col: str = "doc_id",
+    ``texts`` has every text once. Terms in too many texts for any identifier beside them go
+    before terms meet identifiers, so few words of a text are paired with its identifiers.
+    """
+    words = F.transform(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)), F.lower)
+    # Stored, so that both sides of the join come from a shuffle and Spark can split common words.
+    in_texts = checkpointed(texts.select(F.explode(judged_forms(words)).alias("term"))
+                            .groupBy("term").agg(F.count("*").alias("with_term")))
+    circles = checkpointed(circles_of(holders))
+    most = circles.groupBy("key").agg(F.max("with_entity").alias("most"))
+    beside = (holders.select("key", F.transform("words", lambda word: word["term"]).alias("terms"))
+              .dropDuplicates(["key"]).join(most, "key")
+              .select("key", "most", F.explode(judged_forms(F.col("terms"))).alias("term")))
+    needed = 2.0 ** -missing_bits * (F.col("with_term") + SMOOTHING)
+    rare = checkpointed(beside.join(in_texts, "term").where(F.col("most") >= needed)
+                        .select("key", "term", "with_term"))
+    # A term of one text says the same of all identifiers there.
+    single = rare.where("with_term = 1").where(needed <= 1)
+    pairs = rare.where("with_term > 1").join(circles, "key").where(F.col("with_entity") >= needed)
+    together = (pairs.groupBy("circle", "term", "with_term").agg(F.count("*").alias("together"))
+                .where(F.col("together") >= needed))
+    telling = checkpointed(single.select("key", "term").union(
+        pairs.join(together, ["circle", "term"], "left_semi").select("key", "term").distinct()))
+    letters = telling.where(F.col("term").endswith(".")).select(
+        "key", F.col("term").alias("letter"), F.lit("").alias("removed"))
+    return checkpointed(telling.where(~F.col("term").endswith("."))
+                        .withColumn("letter", general(F.col("term")))
+                        .join(letters, ["key", "letter"], "left")
+                        .select("key", "term", F.coalesce("removed", "letter").alias("replacement")))
+
+
+def find_personal_data(docs: DataFrame, missing_bits: float = 1.0, id_col: str = "doc_id",
                        text_col: str = "text") -> DataFrame:
     """One row per document: id and ``spans`` (kind, start, end, replacement), by kind, then start.
 
@@ -192,24 +195,19 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.8, id_col: str = "d
     found = identifiers(docs, id_col, text_col)
     # Of the texts, only the words of those with identifiers are stored.
     holders = checkpointed(mentions(found))
-    circles = circles_of(holders)
-    holding = holders.select("key", F.array_distinct(F.transform(
-        "words", lambda word: word["term"])).alias("terms")).dropDuplicates(["key"]).join(circles, "key")
-    replaced = telling_terms(docs.select(readable(text_col).alias("text")).distinct(),
-                             holding, threshold)
-    terms = (holders.join(circles, "key").select("id", "circles", F.explode("words").alias("one"))
-             .select("id", "one.*", F.explode("circles.circle").alias("circle"))
-             .join(replaced, ["circle", "term"])
-             .groupBy("id", "start", "end").agg(F.min("replacement").alias("replacement"))
-             .groupBy(F.col("id").alias("of")).agg(F.array_sort(F.collect_list(F.struct(
+    replaced = telling_terms(docs.select(readable(text_col).alias("text")).distinct(), holders, missing_bits)
+    terms = (holders.select("id", "key", F.explode("words").alias("one")).select("id", "key", "one.*")
+             .join(replaced, ["key", "term"])
+             .groupBy(F.col("id").alias("of"), F.col("key").alias("text_key"))
+             .agg(F.array_sort(F.collect_set(F.struct(
                  F.lit("term").alias("kind"), "start", "end", "replacement"))).alias("terms")))
-    plain = found.select("id", F.transform("identifiers", lambda one: F.struct(
+    plain = found.select("id", F.xxhash64("text").alias("key"), F.transform("identifiers", lambda one: F.struct(
         one["kind"].alias("kind"), one["start"].alias("start"), one["end"].alias("end"),
         F.concat(F.lit("<"), one["kind"], F.lit(">")).alias("replacement"))).alias("spans"))
     # Parts of identifiers are no terms.
     apart = F.filter("terms", lambda term: ~F.exists("spans", lambda one: (
         (one["start"] < term["end"]) & (one["end"] > term["start"]))))
-    return plain.join(terms, F.col("id") == F.col("of"), "left").select(
+    return plain.join(terms, (F.col("id") == F.col("of")) & (F.col("key") == F.col("text_key")), "left").select(
         F.col("id").alias(id_col),
         F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.concat("spans", apart))
         .alias("spans"))

@@ -95,12 +95,13 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 def personal_data_scan(spark: SparkSession, root: str) -> DataFrame:
     """E-mail and IP addresses, cards and phone numbers of every document, and the words
-    that give them away: counts, a digest of the identifiers, and all spans."""
+    that give them away: counts, a digest of the identifiers, all spans, and what to put there."""
     found = personal_data.find_personal_data(read(spark, root, "documents"))
     spans, kinds = F.col("spans"), list(personal_data.KINDS)
     return found.select("doc_id", *[count_kind(spans, kind).alias(f"n_{kind}") for kind in kinds],
                         base_digest(spans, kinds).alias("base_sha256"),
-                        secrets.span_text(spans).alias("spans"))
+                        secrets.span_text(spans).alias("spans"),
+                        F.col("spans.replacement").alias("replacements"))
 
 
 def page_main_text(spark: SparkSession, root: str) -> DataFrame:

@@ -94,3 +94,21 @@ def test_names_are_replaced_in_the_whole_text(spark):
     texts = [f"Zebulon wrote. {filler} Mail zeb@example.com. {filler} Yours, Zebulon"]
     found = replaced_terms(documents(spark, texts + [f"{filler} Mail visitor {i}. Yours, wrote" for i in range(60)]))
     assert found[0] == ["Zebulon", "Zebulon"]
+
+
+def test_unrelated_texts_change_no_verdict(spark):
+    """A word of several texts stays, however large the corpus around them is."""
+    texts = ["ask Zebulon at zeb@example.com today"] + [f"ask the keeper{i % 3} today" for i in range(9)]
+    texts += ["ask keeper1 at k@example.com today"]
+    small = replaced_terms(documents(spark, texts))
+    large = replaced_terms(documents(spark, texts + [f"nothing{i} of interest{i}" for i in range(3000)]))
+    assert small[0] == ["Zebulon"] and small[10] == []
+    assert {i: large[i] for i in small} == small
+
+
+def test_rows_of_one_id_keep_their_own_positions(spark):
+    rows = [(1, "ask Zebulon at zeb@example.com today"), (1, "today you ask at info@example.com for Quentin")]
+    docs = spark.createDataFrame(rows + [(i, "today you ask at the gate for nobody") for i in range(2, 30)],
+                                 "doc_id long, text string")
+    found = find_personal_data(docs).where("doc_id = 1").collect()
+    assert sorted([(s["start"], s["end"]) for s in r["spans"]] for r in found) == [[(15, 30), (4, 11)], [(17, 33), (38, 45)]]
