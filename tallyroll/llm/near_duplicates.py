@@ -8,16 +8,16 @@ To find the links, the fingerprint's bits are cut into a ring of
 ``2 * max_bits + 1`` segments. If two fingerprints differ in at most
 ``max_bits`` bits, some chain of consecutive segments exists whose first l
 segments together differ in at most ``l * max_bits / segments`` bits, for every
-l. That budget is below one for the first two segments, so a pair must agree on
+l. That budget is below one for the first two segments, so a pair agrees on
 two neighbouring segments, and fingerprints that share no such pair of segments
-with another are dropped at once. (The budgets of the longer prefixes would only
-drop pairs that another chain finds.)
+with another are dropped at once.
 
-The full Hamming check then never lists the pairs of a crowded chain. Two
-fingerprints are within ``max_bits`` bits exactly if some value lies within half
-of that from both. So each candidate is sent to all such values, and whatever
-meets at a value is linked to the least document there. At most a few dozen
-distinct fingerprints can meet at one value, however many documents there are.
+The rest never meets as all pairs of a crowded chain. Two fingerprints within
+``max_bits`` bits have a value halfway between them, so each candidate is sent to all
+values within half of ``max_bits`` of it, and is paired with the least document there.
+A pair must then keep the budgets of its chain's longer prefixes, which leaves it to one
+or few chains, and pass the full Hamming check. A pair without a link of its own is still
+connected: through the lesser document that both met, at this chain or another.
 
 Words are runs of characters other than the six ASCII blanks, with A-Z in lower
 case. A text with fewer words than a shingle is one shingle; null texts and
@@ -27,13 +27,13 @@ copies share a fingerprint and are linked through one representative.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import accumulate, combinations
+from collections.abc import Iterable, Iterator
+from itertools import accumulate, chain, combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyroll.llm.components import components
@@ -86,42 +86,58 @@ def signed(value: int) -> int:
     return value - (1 << BITS) if value >> (BITS - 1) else value
 
 
-def ring_chains(max_bits: int) -> list[tuple[int, list[int]]]:
-    """Per chain: the mask of its two leading segments, and every change of at most
-    ``max_bits / 2`` bits outside them."""
+def mask_of(bits: Iterable[int]) -> int:
+    """The bits as a signed 64-bit integer."""
+    return signed(sum(1 << bit for bit in bits))
+
+
+def ring_chains(max_bits: int) -> list[tuple[list[int], list[int]]]:
+    """Per chain: the masks of its first 1, 2, ... segments, and every change of at most
+    ``max_bits / 2`` bits outside the first two."""
     segments = 2 * max_bits + 1
     bounds = [round(i * BITS / segments) for i in range(segments + 1)]
     chains = []
     for first in range(segments):
-        lead = {bit for segment in (first, (first + 1) % segments)
-                for bit in range(bounds[segment], bounds[segment + 1])}
-        free = sorted(set(range(BITS)) - lead)
-        changes = [signed(sum(1 << bit for bit in bits)) for r in range(max_bits // 2 + 1)
-                   for bits in combinations(free, r)]
-        chains.append((signed(sum(1 << bit for bit in lead)), changes))
+        ring = [range(bounds[i % segments], bounds[i % segments + 1]) for i in range(first, first + segments)]
+        prefixes = [mask_of(chain.from_iterable(ring[:size])) for size in range(1, segments + 1)]
+        changes = [mask_of(bits) for r in range(max_bits // 2 + 1)
+                   for bits in combinations(sorted(chain.from_iterable(ring[2:])), r)]
+        chains.append((prefixes, changes))
     return chains
 
 
 def close_links(distinct: DataFrame, max_bits: int) -> DataFrame:
     """Links (id, other) that connect all rows whose fingerprints are within ``max_bits``.
 
-    ``distinct`` has columns id and fingerprint, no fingerprint twice. Within one
-    value's meeting all rows are linked to the least id.
+    ``distinct`` has columns id and fingerprint, no fingerprint twice. Rows without an id are
+    left out.
     """
     if max_bits < 2 or max_bits % 2:
         raise ValueError("max_bits must be an even number from 2")
-    keys, changes = zip(*ring_chains(max_bits))
-    chains = distinct.select("id", "fingerprint", F.posexplode(F.array(
-        *[F.col("fingerprint").bitwiseAND(F.lit(mask)) for mask in keys])).alias("chain", "lead"))
+    prefixes, changes = zip(*ring_chains(max_bits))
+
+    def of_chain(values: Iterable) -> Column:
+        return F.element_at(F.lit(list(values)), F.col("chain") + 1)
+
+    chains = distinct.filter("id IS NOT NULL").select("id", "fingerprint", F.posexplode(F.array(
+        *[F.col("fingerprint").bitwiseAND(F.lit(masks[1])) for masks in prefixes])).alias("chain", "lead"))
     shared = chains.groupBy("chain", "lead").count().filter("count > 1").drop("count")
     candidates = chains.join(shared, ["chain", "lead"], "left_semi")
-    of_chain = F.element_at(F.lit([list(c) for c in changes]), F.col("chain") + 1)
-    between = candidates.select("id", "fingerprint", F.explode(of_chain).alias("change")).select(
-        "id", F.col("fingerprint").bitwiseXOR(F.col("change")).alias("value"))
-    met = (between.groupBy("value").agg(F.array_sort(F.collect_set("id")).alias("ids"))
-           .filter(F.size("ids") > 1))
-    return met.select(F.col("ids")[0].alias("id"),
-                      F.explode(F.slice("ids", 2, F.size("ids") - 1)).alias("other")).distinct()
+    between = candidates.select("id", "fingerprint", "chain", F.explode(of_chain(changes)).alias("change")).select(
+        "chain", F.col("fingerprint").bitwiseXOR(F.col("change")).alias("value"), F.struct("id", "fingerprint").alias("one"))
+    # Few distinct fingerprints lie within half of max_bits of a value, however many documents there are.
+    met = (between.groupBy("chain", "value").agg(F.array_sort(F.collect_list("one")).alias("all"))
+           .filter(F.size("all") > 1))
+    pairs = met.select("chain", F.col("all")[0].alias("least"), F.explode("all").alias("one")).select(
+        "chain", F.col("least.id").alias("id"), F.col("one.id").alias("other"),
+        F.col("least.fingerprint").bitwiseXOR(F.col("one.fingerprint")).alias("differing"))
+    segments = len(prefixes)
+    within_budgets = F.lit(True)
+    for size in range(3, segments):
+        differing = F.bit_count(F.col("differing").bitwiseAND(of_chain(masks[size - 1] for masks in prefixes)))
+        within_budgets &= differing <= size * max_bits // segments
+    return (pairs.filter("id != other").filter(within_budgets)
+            .filter(F.bit_count("differing") <= max_bits).select("id", "other").distinct())
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2,

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pytest
 import xxhash
 from pyspark.sql import functions as F
 from rows import documents
@@ -44,18 +45,19 @@ def test_fingerprint_counts_every_shingle():
     assert simhash(None, 3) == simhash(" \n", 3) == 0
 
 
-def test_links_connect_what_all_pairs_connect(spark):
-    draw = random.Random(7)
+@pytest.mark.parametrize("max_bits", [2, 4])
+def test_links_connect_what_all_pairs_connect(spark, max_bits):
+    draw = random.Random(max_bits)
     prints = set()
     while len(prints) < 600:
         value = draw.choice(sorted(prints)) if prints and draw.random() < 0.8 else draw.getrandbits(64)
-        for _ in range(draw.randint(1, 4)):
+        for _ in range(draw.randint(1, 2 * max_bits)):
             value ^= 1 << draw.randrange(64)
         prints.add(value)
     of = dict(enumerate(sorted(prints)))
     rows = spark.createDataFrame([(i, signed(v)) for i, v in of.items()], "id long, fingerprint long")
-    found = {r["node"]: r["root"] for r in components(close_links(rows, 2), "id", "other").collect()}
-    expected = slow_groups(list(of), lambda a, b: (of[a] ^ of[b]).bit_count() <= 2)
+    found = {r["node"]: r["root"] for r in components(close_links(rows, max_bits), "id", "other").collect()}
+    expected = slow_groups(list(of), lambda a, b: (of[a] ^ of[b]).bit_count() <= max_bits)
     assert {i: found.get(i, i) for i in of} == expected
 
 
