@@ -159,15 +159,16 @@ def telling_terms(texts: DataFrame, holders: DataFrame, missing_bits: float) ->
     ``texts`` has every text once. Terms in too many texts for any identifier beside them go
     before terms meet identifiers, so few words of a text are paired with its identifiers.
     """
-    words = F.transform(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)), F.lower)
-    # Stored, so that both sides of the join come from a shuffle and Spark can split common words.
-    in_texts = checkpointed(texts.select(F.explode(judged_forms(words)).alias("term"))
-                            .groupBy("term").agg(F.count("*").alias("with_term")))
     circles = checkpointed(circles_of(holders))
     most = circles.groupBy("key").agg(F.max("with_entity").alias("most"))
     beside = (holders.select("key", F.transform("words", lambda word: word["term"]).alias("terms"))
               .dropDuplicates(["key"]).join(most, "key")
               .select("key", "most", F.explode(judged_forms(F.col("terms"))).alias("term")))
+    words = F.transform(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)), F.lower)
+    # Stored, so that both sides of the next join come from a shuffle and Spark can split common words.
+    in_texts = checkpointed(texts.select(F.explode(judged_forms(words)).alias("term"))
+                            .groupBy("term").agg(F.count("*").alias("with_term"))
+                            .join(beside.select("term").distinct(), "term", "left_semi"))
     needed = 2.0 ** -missing_bits * (F.col("with_term") + SMOOTHING)
     rare = checkpointed(beside.join(in_texts, "term").where(F.col("most") >= needed)
                         .select("key", "term", "with_term"))
