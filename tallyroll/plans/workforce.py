@@ -10,7 +10,7 @@ from tallyroll.operators.loads import _finish_postings
 from tallyroll.operators.payroll import payable_employees
 from tallyroll.plans.common import kept_attendance_of, kept_ledger_of, summary_of, table
 from tallyroll.policy import DEFAULT_POLICY
-from tallyroll.schemas import LEDGER_SCHEMA
+from tallyroll.schemas import LEDGER_COLUMNS, LEDGER_SCHEMA
 from tallyroll.session import new_run_dir
 from tallyroll.sources import append_table, read_if_exists, write_table
 
@@ -29,7 +29,8 @@ def audited_ledger_append(spark: SparkSession, root: str, out_dir: str | None =
     refused = judged.where(F.col("rule").isNotNull())
     accepted = (judged.join(refused.select("batch").distinct(), "batch", "left_anti")
                 .join(stored.select("payroll_id"), "payroll_id", "left_anti").checkpoint())
-    append_table(_finish_postings(accepted, DEFAULT_POLICY), f"{out}/ledger", ["pay_year", "pay_month"])
+    append_table(_finish_postings(accepted, DEFAULT_POLICY).select(*LEDGER_COLUMNS), f"{out}/ledger",
+                 ["pay_year", "pay_month"])
     write_table(refused, f"{out}/broken_postings", ["rule"])
     return ledger.batch_report(judged)
 
