@@ -296,3 +296,17 @@ def test_unpaid_month_is_redone_and_paid_rows_stay(spark, scratch):
             for r in row] == [(1, 1, 1, D("1985.00"), D("990.00"))]
     nets = {r["payroll_id"]: r["net_salary"] for r in spark.read.parquet(f"{scratch}/out/ledger").collect()}
     assert nets == {1: D("1985.00"), 2: D("1000.00"), 3: D("1000.00")}
+
+
+def test_rejected_rows_are_found_without_shuffling_the_feed(spark):
+    day = dt.date(2024, 5, 2)
+    feed = frame(spark, "attendance", [attendance(1, 1, day), attendance(2, 1, day), attendance(3, 9, day)])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        _, rejected = loads.attendance_batch_load(feed, frame(spark, "employees", [employee(1)]))
+        plan = rejected._jdf.queryExecution().executedPlan().toString()
+        assert {(r["attendance_id"], r["rule"]) for r in rejected.collect()} == {(2, "repeated_key"), (3, "employee_id")}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.count("BroadcastHashJoin") == 2
