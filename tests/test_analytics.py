@@ -7,7 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from builders import employee, frame
+from builders import attendance, employee, frame
 from tallyroll.operators import analytics, graph, models, sketches
 from tallyroll.plans import analysis, common
 
@@ -150,3 +150,13 @@ def test_merged_leave_periods_match_covered_day_runs(spark):
              status=st, requested_on=dt.datetime(2024, 1, 1)) for i, e, s, t, st in rows])
     got = {tuple(r) for r in analytics.merged_leave_periods(leave).collect()}
     assert got == _brute_leave_periods(rows)
+
+
+def test_few_repeated_days_are_found_without_shuffling_the_feed(spark):
+    day = dt.date(2024, 5, 2)
+    rows = [attendance(1, 1, day), attendance(1, 1, day), attendance(2, 2, day), attendance(3, 2, day, "Absent"),
+            attendance(4, None, day), attendance(5, None, day)]
+    found = analytics.duplicate_attendance_groups(frame(spark, "attendance", rows))
+    assert [tuple(r) for r in found.collect()] == [(2, day, 2, 2, 3, 2)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
