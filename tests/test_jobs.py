@@ -16,7 +16,8 @@ from tallyroll.operators.tax import with_bracket_tax
 from tallyroll.plans import analysis, changes, loading, payroll_runs, reporting, streams
 from tallyroll.plans import settlements as jobs
 from tallyroll.policy import STANDARD_AS_OF
-from tallyroll.sources import write_table
+from tallyroll.schemas import SCHEMAS
+from tallyroll.sources import keyed, write_table
 from tallyroll.sources.tables import default_tax_brackets, with_defaults
 from tallyroll.streaming import ingest, outputs
 
@@ -310,3 +311,19 @@ def test_rejected_rows_are_found_without_shuffling_the_feed(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert plan.count("BroadcastHashJoin") == 2
+
+
+def test_an_upsert_reads_the_table_without_shuffling_it(spark, scratch):
+    day = dt.date(2024, 5, 2)
+    schema, key, path = SCHEMAS["attendance"], ["attendance_id"], f"{scratch}/keyed"
+    keyed.write_base(frame(spark, "attendance", [attendance(i, 1, day) for i in (1, 2)]), path)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        changed = frame(spark, "attendance", [attendance(1, 1, day), attendance(2, 1, day, "Absent")])
+        assert keyed.upsert_keyed(changed, path, schema, key, 1) == 1
+        now = keyed.read_keyed(spark, path, schema, key)
+        assert {r["attendance_id"]: r["status"] for r in now.collect()} == {1: "Present", 2: "Absent"}
+        assert "BroadcastHashJoin" in now._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
