@@ -72,15 +72,31 @@ def scheduled_days(schedules: DataFrame, holidays: DataFrame, start: dt.date, en
         .alias("weekdays"),
         F.greatest("valid_from", F.lit(start)).alias("first"),
         F.least("valid_to", last).alias("last"))
-    days = covering.where("valid_from IS NOT NULL AND first <= last").withColumn(
-        "day", F.explode(F.sequence("first", "last")))
-    # A schedule covers a year of days at most here, so both groupings are bounded by the calendar.
-    planned = (days.groupBy("employee_id", "day")
-               .agg(F.max_by("weekdays", F.struct("valid_from", "schedule_id")).alias("weekdays"))
-               .where(F.getbit("weekdays", F.weekday("day")) == 1)
-               .join(holidays.select(F.col("holiday_date").alias("day")).distinct(), "day", "left_anti"))
-    return planned.groupBy("employee_id", F.year("day").alias("pay_year"), F.month("day").alias("pay_month")).agg(
-        F.bit_or(bit(F.dayofmonth("day"))).alias("scheduled"))
+    # A row per month, not per day, goes to the shuffle.
+    months = covering.where("valid_from IS NOT NULL AND first <= last").withColumn(
+        "month", F.explode(F.sequence(F.trunc("first", "month"), "last", F.expr("INTERVAL 1 MONTH")))).withColumn(
+        "days", F.sequence(F.dayofmonth(F.greatest("first", "month")),
+                           F.dayofmonth(F.least("last", F.last_day("month")))))
+
+    def bits_of_days(planned: Column | None = None) -> Column:
+        days = F.col("days") if planned is None else F.filter("days", lambda day: F.getbit(
+            planned, (F.weekday("month") + day - 1) % 7) == 1)
+        return F.aggregate(days, F.lit(0), lambda bits, day: bits.bitwiseOR(bit(day)))
+
+    began_later = (Window.partitionBy("employee_id", "month").orderBy(F.desc("valid_from"), F.desc("schedule_id"))
+                   .rowsBetween(Window.unboundedPreceding, -1))
+    free = holidays.groupBy(F.trunc("holiday_date", "month").alias("month")).agg(
+        F.bit_or(bit(F.dayofmonth("holiday_date"))).alias("free"))
+    planned = (months.select("employee_id", "month", "valid_from", "schedule_id", bits_of_days().alias("covered"),
+                             bits_of_days(F.col("weekdays")).alias("planned"))
+               .withColumn("taken", F.coalesce(F.bit_or("covered").over(began_later), F.lit(0)))
+               .groupBy("employee_id", "month")
+               .agg(F.bit_or(F.col("planned").bitwiseAND(F.bitwise_not("taken"))).alias("planned"))
+               .join(F.broadcast(free), "month", "left"))
+    return planned.select(
+        "employee_id", F.year("month").alias("pay_year"), F.month("month").alias("pay_month"),
+        F.col("planned").bitwiseAND(F.bitwise_not(F.coalesce("free", F.lit(0)))).alias("scheduled")
+    ).where("scheduled != 0")
 
 
 def scheduled_absence(payable: DataFrame, kept_attendance: DataFrame, schedules: DataFrame,

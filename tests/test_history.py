@@ -104,3 +104,19 @@ def test_merging_departments_again_changes_nothing(spark, data_dir, scratch):
     moved = spark.read.parquet(f"{scratch}/1/employees.parquet")
     assert moved.exceptAll(spark.read.parquet(f"{scratch}/2/employees.parquet")).isEmpty()
     assert moved.agg(F.count("*")).first()[0] == spark.read.parquet(f"{data_dir}/odd/employees.parquet").count()
+
+
+def test_schedules_are_not_shuffled_day_by_day(spark):
+    def schedule(sid, first, last, weekdays):
+        return dict(schedule_id=sid, employee_id=1, valid_from=first, valid_to=last, weekdays=weekdays)
+
+    start, end = dt.date(2024, 1, 1), dt.date(2024, 3, 1)
+    schedules = B.frame(spark, "work_schedules", [
+        schedule(1, dt.date(2023, 5, 1), None, [1, 2, 3, 4, 5]), schedule(2, dt.date(2024, 1, 30), dt.date(2024, 2, 4), [6])])
+    holidays = B.frame(spark, "company_holidays", [dict(holiday_id=1, holiday_date=dt.date(2024, 1, 1))])
+    found = H.scheduled_days(schedules, holidays, start, end)
+    days = {r["pay_month"]: [d for d in range(1, 32) if r["scheduled"] >> (d - 1) & 1] for r in found.collect()}
+    assert days == {1: [d for d in range(2, 30) if dt.date(2024, 1, d).weekday() < 5],
+                    2: [3, *[d for d in range(5, 30) if dt.date(2024, 2, d).weekday() < 5]]}
+    # Sorting a row per schedule and day took most of a task's memory.
+    assert "SortAggregate" not in found._jdf.queryExecution().executedPlan().toString()
