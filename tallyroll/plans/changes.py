@@ -19,7 +19,7 @@ from tallyroll.operators.reports import (
     department_salary_summary,
     payroll_summary,
 )
-from tallyroll.plans.common import kept_attendance_of, kept_ledger_of, table
+from tallyroll.plans.common import attendance_to_store, kept_attendance_of, kept_ledger_of, table
 from tallyroll.schemas import ATTENDANCE_COLUMNS, LEDGER_COLUMNS
 from tallyroll.session import new_run_dir
 from tallyroll.sources import overwrite_partitions, write_table
@@ -34,7 +34,7 @@ def attendance_correction_merge(spark: SparkSession, root: str, out_dir: str | N
     """Corrected attendance as a new snapshot; rejected corrections quarantined."""
     out = out_dir or new_run_dir(spark, "correction-merge")
     corrected, rejected = M.attendance_correction_merge(
-        kept_attendance_of(spark, root), table(spark, root, "attendance_corrections"))
+        attendance_to_store(spark, root), table(spark, root, "attendance_corrections"))
     write_table(corrected.withColumn("attendance_year", F.year("attendance_date"))
                          .withColumn("attendance_month", F.month("attendance_date")),
                 f"{out}/attendance", ["attendance_year", "attendance_month"])
