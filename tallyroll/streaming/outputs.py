@@ -150,9 +150,10 @@ def absence_case_hook(path: str) -> BatchHook:
     def hook(spark: SparkSession, kept: DataFrame, displaced: DataFrame, batch_id: int) -> None:
         changes = (_signed(kept, displaced).where(F.col("status") == "Absent")
                    .select("employee_id", "attendance_date", "_w"))
-        _write_delta(changes, f"{path}/days", batch_id)
-        touched = changes.select("employee_id").distinct()
-        days = (read_if_exists(spark, f"{path}/days", ABSENT_DAYS_SCHEMA).where(F.col(BATCH) <= batch_id)
+        _write_delta(changes.hint("rebalance"), f"{path}/days", batch_id)
+        stored = read_if_exists(spark, f"{path}/days", ABSENT_DAYS_SCHEMA)
+        touched = stored.where(F.col(BATCH) == batch_id).select("employee_id").distinct()
+        days = (stored.where(F.col(BATCH) <= batch_id)
                 .join(touched, "employee_id", "left_semi").groupBy("employee_id", "attendance_date")
                 .agg(F.sum("_w").alias("_w")).where(F.col("_w") > 0))
         # An employee without any case left gets a row without days.
